@@ -244,3 +244,109 @@ BIGGEST_UPSETS_SQL = (
     "CASE WHEN score1 > score2 THEN score2 ELSE score1 END AS loser_goals "
     "FROM fixtures WHERE score1 IS NOT NULL AND score2 IS NOT NULL AND score1 <> score2 "
     "AND prob1 IS NOT NULL AND prob2 IS NOT NULL ORDER BY winner_prob, match_id LIMIT 100")
+
+WINNING_STREAKS_SQL = _WITH + (
+    ", runs AS (SELECT league, season, team, match_result, "
+    "SUM(CASE WHEN match_result = 'win' THEN 0 ELSE 1 END) OVER w AS win_run, "
+    "SUM(CASE WHEN match_result IN ('win', 'tie') THEN 0 ELSE 1 END) OVER w AS unb_run FROM played "
+    "WINDOW w AS (PARTITION BY league, season, team ORDER BY date, match_id "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)), "
+    "wr AS (SELECT league, season, team, win_run, COUNT(*) AS n FROM runs WHERE match_result = 'win' "
+    "GROUP BY ALL), "
+    "ur AS (SELECT league, season, team, unb_run, COUNT(*) AS n FROM runs "
+    "WHERE match_result IN ('win', 'tie') GROUP BY ALL) "
+    "SELECT g.league, g.season, g.team, COUNT(*) AS games, "
+    "COALESCE((SELECT MAX(n) FROM wr WHERE wr.league = g.league AND wr.season IS NOT DISTINCT FROM g.season "
+    "AND wr.team = g.team), 0) AS longest_win_streak, "
+    "COALESCE((SELECT MAX(n) FROM ur WHERE ur.league = g.league AND ur.season IS NOT DISTINCT FROM g.season "
+    "AND ur.team = g.team), 0) AS unbeaten_streak FROM played g GROUP BY g.league, g.season, g.team")
+XG_LUCK_BY_TEAM_SQL = _WITH + (
+    "SELECT league, season, team, COUNT(*) AS matches, CAST(SUM(diff_score) AS BIGINT) AS goal_diff, "
+    "CAST(SUM(CAST(ROUND(diff_xg * 1e4) AS BIGINT)) AS DOUBLE) / 1e4 AS xg_diff, "
+    "SUM(diff_score) - CAST(SUM(CAST(ROUND(diff_xg * 1e4) AS BIGINT)) AS DOUBLE) / 1e4 AS luck "
+    "FROM played WHERE score IS NOT NULL AND opp_score IS NOT NULL AND xg IS NOT NULL "
+    "AND opp_xg IS NOT NULL GROUP BY league, season, team")
+REST_DAYS_BY_TEAM_MATCH_SQL = _WITH + (
+    "SELECT match_id, home, team, date, CAST(date - lag(date) OVER "
+    "(PARTITION BY team ORDER BY date, match_id) AS INTEGER) AS rest_days FROM played")
+REST_DAYS_WIN_RATE_SQL = _WITH + (
+    ", r AS (SELECT match_id, home, date - lag(date) OVER (PARTITION BY team ORDER BY date, match_id) "
+    "AS rest_days FROM played) "
+    "SELECT CAST(least(r.rest_days, 15) AS INTEGER) AS rest, COUNT(*) AS n, "
+    "AVG(CASE WHEN p.match_result = 'win' THEN 1.0 ELSE 0.0 END) AS win_rate, "
+    "AVG(CAST(p.match_points AS DOUBLE)) AS points_per_game "
+    "FROM r JOIN played p USING (match_id, home) WHERE r.rest_days IS NOT NULL GROUP BY 1")
+TEAM_FORM_LAST5_SQL = _WITH + (
+    "SELECT match_id, home, team, CAST(COUNT(*) OVER w AS INTEGER) AS form_games, "
+    "CASE WHEN COUNT(*) OVER w > 0 THEN CAST(SUM(match_points) OVER w AS BIGINT) END AS form_points "
+    "FROM played WINDOW w AS (PARTITION BY league, team ORDER BY date, match_id "
+    "ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)")
+HEAD_TO_HEAD_RECORDS_SQL = (
+    "WITH s AS (SELECT team1 AS t, team2 AS o, score1 AS gt, score2 AS go FROM fixtures "
+    "WHERE score1 IS NOT NULL AND score2 IS NOT NULL AND team1 <> team2 UNION ALL "
+    "SELECT team2, team1, score2, score1 FROM fixtures "
+    "WHERE score1 IS NOT NULL AND score2 IS NOT NULL AND team1 <> team2) "
+    "SELECT t AS team_a, o AS team_b, COUNT(*) AS matches, COUNT(*) FILTER (WHERE gt > go) AS a_wins, "
+    "COUNT(*) FILTER (WHERE gt < go) AS b_wins, COUNT(*) FILTER (WHERE gt = go) AS draws, "
+    "CAST(SUM(gt) AS BIGINT) AS a_goals, CAST(SUM(go) AS BIGINT) AS b_goals "
+    "FROM s WHERE t < o GROUP BY t, o")
+TEAM_HOME_AWAY_SPLIT_SQL = _WITH + (
+    "SELECT league, season, team, home, COUNT(*) AS games, CAST(SUM(match_points) AS BIGINT) AS points, "
+    "SUM(match_points) / COUNT(*) AS points_per_game, CAST(SUM(score) AS BIGINT) AS goals_for, "
+    "CAST(COALESCE(SUM(opp_score), 0) AS BIGINT) AS goals_against FROM played "
+    "GROUP BY league, season, team, home")
+RATING_CHANGE_BY_TEAM_SEASON_SQL = _WITH + (
+    "SELECT league, season, team, COUNT(*) AS fixtures, "
+    "first(spi ORDER BY date, match_id) AS first_spi, last(spi ORDER BY date, match_id) AS last_spi, "
+    "last(spi ORDER BY date, match_id) - first(spi ORDER BY date, match_id) AS spi_change, "
+    "MAX(spi) AS max_spi, MIN(spi) AS min_spi FROM tidy GROUP BY league, season, team")
+RESULTS_AGAINST_TOP_TEAMS_SQL = _WITH + (
+    "SELECT league, season, team, opp_spi >= 80 AS vs_top, COUNT(*) AS games, "
+    "AVG(CAST(match_points AS DOUBLE)) AS points_per_game, "
+    "AVG(CASE WHEN match_result = 'win' THEN 1.0 ELSE 0.0 END) AS win_rate, "
+    "AVG(CAST(diff_score AS DOUBLE)) AS mean_diff_score FROM played WHERE opp_spi IS NOT NULL "
+    "GROUP BY league, season, team, opp_spi >= 80")
+
+FIXTURE_QUALITY_CHECKS_SQL = (
+    "SELECT match_id, 'half_scored' AS failed_check FROM fixtures WHERE (score1 IS NULL) <> (score2 IS NULL) "
+    "UNION ALL SELECT match_id, 'null_probability' FROM fixtures "
+    "WHERE prob1 IS NULL OR prob2 IS NULL OR probtie IS NULL "
+    "UNION ALL SELECT match_id, 'probability_sum' FROM fixtures WHERE abs(prob1 + prob2 + probtie - 1) > 0.001 "
+    "UNION ALL SELECT match_id, 'self_match' FROM fixtures WHERE team1 = team2 "
+    "UNION ALL SELECT match_id, 'no_season' FROM fixtures "
+    "WHERE date < DATE '2014-08-01' OR date >= DATE '2022-08-01' "
+    "UNION ALL SELECT f.match_id, 'repeated_fixture' FROM fixtures f WHERE EXISTS (SELECT 1 FROM fixtures g "
+    "WHERE g.date = f.date AND g.league_id = f.league_id AND g.team1 = f.team1 AND g.team2 = f.team2 "
+    "AND g.match_id < f.match_id)")
+DEDUPE_FIXTURES_SQL = (
+    "SELECT * FROM fixtures f WHERE NOT EXISTS (SELECT 1 FROM fixtures g WHERE g.date = f.date "
+    "AND g.league_id = f.league_id AND g.team1 = f.team1 AND g.team2 = f.team2 AND g.match_id < f.match_id)")
+CLUB_RATING_COVERAGE_SQL = (
+    "WITH n AS (SELECT team1 AS name FROM fixtures UNION SELECT team2 FROM fixtures) "
+    "SELECT n.name, 'no_rating' AS issue, (SELECT COUNT(*) FROM fixtures f "
+    "WHERE f.team1 = n.name OR f.team2 = n.name) AS fixtures_count FROM n "
+    "WHERE n.name NOT IN (SELECT name FROM club_ratings) "
+    "UNION ALL SELECT name, 'no_fixtures', 0 FROM club_ratings WHERE name NOT IN (SELECT name FROM n)")
+SPI_VS_CLUB_RATING_SQL = (
+    "WITH s AS (SELECT team1 AS name, date, match_id, spi1 AS spi FROM fixtures UNION ALL "
+    "SELECT team2, date, match_id, spi2 FROM fixtures), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY date DESC, match_id DESC) AS rn FROM s) "
+    "SELECT c.name, r.date AS latest_date, r.spi AS latest_spi, c.spi AS list_spi, "
+    "c.spi - r.spi AS difference FROM club_ratings c JOIN r ON r.name = c.name AND r.rn = 1")
+LEAGUE_STRENGTH_FROM_RATINGS_SQL = (
+    "WITH a AS (SELECT league, COUNT(*) AS clubs, " + _exact_mean("spi", 4) + " AS mean_spi, "
+    + _exact_mean("off", 4) + " AS mean_off, " + _exact_mean('"def"', 4) + " AS mean_def, "
+    "arg_min(name, (-spi, name)) AS best_club FROM club_ratings WHERE league IS NOT NULL GROUP BY league) "
+    "SELECT *, CAST(row_number() OVER (ORDER BY mean_spi DESC, league) AS INTEGER) AS strength_rank FROM a")
+RANK_MOVERS_SQL = (
+    "WITH m AS (SELECT name, rank, prev_rank, prev_rank - rank AS movement FROM club_ratings "
+    "WHERE prev_rank IS NOT NULL) "
+    "(SELECT 'up' AS direction, * FROM m ORDER BY movement DESC, name LIMIT 20) UNION ALL "
+    "(SELECT 'down', * FROM m ORDER BY movement, name LIMIT 20)")
+NATION_RATINGS_BY_CONFED_SQL = (
+    "SELECT confed, COUNT(*) AS nations, " + _exact_mean("spi", 4) + " AS mean_spi, "
+    "arg_min(name, (-spi, rank, name)) AS best_nation, arg_min(rank, (-spi, rank, name)) AS best_rank, "
+    "COUNT(*) FILTER (WHERE rank <= 50) AS in_top_50 FROM nation_ratings GROUP BY confed")
+WRITE_MATCH_SNAPSHOT_SQL = f"SELECT *, DATE '{AS_OF}' AS snapshot_date FROM fixtures"
+INGEST_CLUB_RANKINGS_SQL = f"SELECT *, DATE '{AS_OF}' AS snapshot_date FROM club_ratings"
+INGEST_NATION_RANKINGS_SQL = f"SELECT *, DATE '{AS_OF}' AS snapshot_date FROM nation_ratings"
