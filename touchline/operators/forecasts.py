@@ -76,22 +76,25 @@ def calibration_histogram(calibration: DataFrame, bins: int = 20,
     ``w = (M - m) / (bins - 1)`` and the origin ``o = w/2 + floor((m - w/2) / w) * w``;
     value ``x`` falls in bin ``max(ceil((x - o) / w) - 1, 0)``. Every bin from 0
     to the largest reached gets a row, empty ones with ``n = 0``. When all
-    values are equal there is one bin. The bounds are scalar subqueries, which
-    Spark evaluates once and ships to every task.
+    values are equal there is one bin. The bounds come from one scalar
+    subquery, evaluated once and attached to each value, so no join of the
+    values with a one-row table is needed.
     """
     values = calibration.select(F.col(value_col).alias("x")).filter(F.col("x").isNotNull())
-    bounds = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    m = bounds.select("lo").scalar()
-    w = (bounds.select("hi").scalar() - m) / F.lit(float(bins - 1))
-    origin = w / 2 + F.floor((m - w / 2) / w) * w
+    bounds = values.agg(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi")).alias("b")).scalar()
+    tagged = values.select("x", bounds.alias("_b"))
+    lo = F.col("_b.lo")
+    w = (F.col("_b.hi") - lo) / F.lit(float(bins - 1))
+    origin = w / 2 + F.floor((lo - w / 2) / w) * w
     bin_expr = F.when(w == 0, F.lit(0)).otherwise(
         F.greatest(F.ceil((F.col("x") - origin) / w) - 1, F.lit(0))).cast("int")
-    counts = values.groupBy(bin_expr.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    all_bins = counts.agg(F.max("bin").alias("top")).select(
-        F.explode(F.sequence(F.lit(0), F.col("top"))).alias("bin"))
-    lower = F.when(w == 0, m).otherwise(origin + F.col("bin") * w)
-    upper = F.when(w == 0, m).otherwise(origin + F.col("bin") * w + w)
-    return (all_bins.join(counts, "bin", "left")
+    counts = tagged.groupBy(bin_expr.alias("bin")).agg(F.count(F.lit(1)).alias("n"),
+                                                       F.first("_b").alias("_b"))
+    all_bins = counts.agg(F.max("bin").alias("top"), F.first("_b").alias("_b")).select(
+        F.explode(F.sequence(F.lit(0), F.col("top"))).alias("bin"), "_b")
+    lower = F.when(w == 0, lo).otherwise(origin + F.col("bin") * w)
+    upper = F.when(w == 0, lo).otherwise(origin + F.col("bin") * w + w)
+    return (all_bins.join(counts.select("bin", "n"), "bin", "left")
             .select(F.col("bin").cast("int").alias("bin"), lower.alias("lower"), upper.alias("upper"),
                     F.coalesce(F.col("n"), F.lit(0).cast("long")).alias("n")))
 

@@ -62,35 +62,41 @@ def parse_match_lines(lines: DataFrame) -> DataFrame:
     22 comma-separated fields (double-quote quoting), each either null (empty
     or NA after trimming) or parseable for its column; scores must not be
     negative.
+
+    The work is staged in projections (split, unquote, check, decide) that
+    each reference the previous stage's columns, so every field is unquoted
+    and parsed once and each stage stays small enough for code generation.
     """
+    base = ["file_name", "line_no", "line"]
     text = F.regexp_replace(F.col("line"), "^\ufeff", "")
     kind = (F.when(F.trim(text) == "", F.lit("blank"))
             .when(text == HEADER, F.lit("header"))
             .otherwise(F.lit("data")))
-    fields = F.split(text, _FIELD_SEPARATOR, -1)
-    n = F.size(fields)
-    staged = lines.withColumn("kind", kind).withColumn("_n", n).withColumn("_f", fields)
-
-    values: dict[str, Column] = {}
-    problems: list[tuple[Column, Column]] = [
-        (F.col("_n") != N_FIELDS,
-         F.format_string("expected %d fields, found %d", F.lit(N_FIELDS), F.col("_n")))]
+    split = lines.select(*base, kind.alias("kind"),
+                         F.split(text, _FIELD_SEPARATOR, -1).alias("_f"))
+    texts = split.select(*base, "kind", F.size("_f").alias("_n"),
+                         *[_unquote(F.get(F.col("_f"), i)).alias(f"_t{i}") for i in range(N_FIELDS)])
+
+    checks = []
+    notes = [(F.col("_n") != N_FIELDS,
+              F.format_string("expected %d fields, found %d", F.lit(N_FIELDS), F.col("_n")))]
     for i, name in enumerate(RAW_FIXTURE_COLUMNS):
-        raw = _unquote(F.get(F.col("_f"), i))
-        present = ~raw.isin(*_NULL_TOKENS)
+        raw = F.col(f"_t{i}")
+        present = raw.isNotNull() & ~raw.isin(*_NULL_TOKENS)
         value, ok, problem = _field_checks(name, raw)
-        values[name] = F.when(present, value)
-        problems.append((present & ~ok,
-                         F.concat(F.lit(f"{name}: {problem}: "), raw)))
+        checks += [F.when(present, value).alias(f"_v{i}"), (present & ~ok).alias(f"_b{i}")]
+        notes.append((F.col(f"_b{i}"), F.concat(F.lit(f"{name}: {problem}: "), raw)))
+    checked = texts.select(*base, "kind", "_n", *[f"_t{i}" for i in range(N_FIELDS)], *checks)
 
     reason = F.lit(None).cast("string")
-    for bad, note in reversed(problems):
+    for bad, note in reversed(notes):
         reason = F.when(bad, note).otherwise(reason)
-    reason = F.when(F.col("kind") == "data", reason)
-    valid = (F.col("kind") == "data") & reason.isNull()
-    typed = [F.when(valid, values[c]).cast(RAW_FIXTURE_SCHEMA[c].dataType).alias(c)
-             for c in RAW_FIXTURE_COLUMNS]
-    return staged.select("file_name", "line_no", "line", "kind", reason.alias("reason"), *typed)
+    decided = checked.select(*base, "kind", F.when(F.col("kind") == "data", reason).alias("reason"),
+                             *[f"_v{i}" for i in range(N_FIELDS)])
+    valid = (F.col("kind") == "data") & F.col("reason").isNull()
+    typed = [F.when(valid, F.col(f"_v{i}")).cast(RAW_FIXTURE_SCHEMA[c].dataType).alias(c)
+             for i, c in enumerate(RAW_FIXTURE_COLUMNS)]
+    return decided.select(*base, "kind", "reason", *typed)
 
 
 def number_in_order(df: DataFrame, order_cols: tuple[str, str] = ("file_name", "line_no"),
@@ -130,8 +136,15 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
 
 
 def ingest_match_lines(lines: DataFrame, load_date) -> tuple[DataFrame, DataFrame]:
-    """Typed fixture rows (with ``snapshot_date``) and quarantined lines."""
-    parsed = parse_match_lines(lines)
+    """Typed fixture rows (with ``snapshot_date``) and quarantined lines.
+
+    The parsed lines are checkpointed once into the session's checkpoint
+    folder (a job runs here). Both outputs then read that copy: each line is
+    parsed once, and the filters that split valid from invalid lines cannot
+    be pushed back into the parser, which would repeat the field checks per
+    filter term.
+    """
+    parsed = parse_match_lines(lines).checkpoint(eager=True)
     rows = typed_match_rows(parsed).withColumn("snapshot_date", F.lit(str(load_date)).cast("date"))
     return rows, quarantined_lines(parsed)
 
