@@ -104,3 +104,26 @@ def test_tidy_store_round_trip(spark, scratch):
     back = snapshots.read_tidy(spark, path, tidy.schema).select(*tidy.columns)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, tidy.collect()), key=str)
     assert back.filter(F.col("season").isNull()).count() == 2
+
+
+def test_read_matches_from_csv_files(spark, scratch):
+    from fixtures_data import REAL_CSV
+    from touchline.sources.csv_files import read_matches
+    for name, body in (("m1.csv", REAL_CSV), ("m2.csv", REAL_CSV + "bad,line\n")):
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as fh:
+            fh.write(body)
+    rows, bad = read_matches(spark, scratch)
+    got = rows.orderBy("match_id").collect()
+    assert [r.match_id for r in got] == list(range(1, 13))
+    assert bad.count() == 1
+
+
+def test_read_rankings_infers_types(spark, scratch):
+    from touchline.sources.csv_files import read_rankings
+    path = os.path.join(scratch, "rank.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("rank,prev_rank,name,league,off,def,spi\n1,2,Club A,L1,2.5,0.4,88.1\n2,NA,Club B,,1.9,0.7,80.0\n")
+    df = read_rankings(spark, path)
+    rows = {r.name: r for r in df.collect()}
+    assert dict(df.dtypes)["spi"] == "double" and rows["Club B"].prev_rank is None
+    assert rows["Club B"].league is None
