@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.status import as_of_date
 
 
+def is_cup(fixtures: Column, teams: Column) -> Column:
+    """A knockout cup has fewer fixtures in a season than clubs; a round robin
+    has many more."""
+    return fixtures < teams
+
+
 def league_or_cup(fixtures_with_season: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
     """Mark each competition season as 'league' or 'cup' and as finished.
 
@@ -36,5 +42,5 @@ def league_or_cup(fixtures_with_season: DataFrame, as_of: str | dt.date | None =
     return joined.select(
         "league", "season", "teams", "fixtures", "max_team_games",
         (F.col("pairs") / (F.col("teams") * (F.col("teams") - 1))).alias("pair_coverage"),
-        F.when(F.col("fixtures") < F.col("teams"), F.lit("cup")).otherwise(F.lit("league")).alias("kind"),
+        F.when(is_cup(F.col("fixtures"), F.col("teams")), F.lit("cup")).otherwise(F.lit("league")).alias("kind"),
         (F.col("upcoming") == 0).alias("finished"))

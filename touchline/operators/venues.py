@@ -1,0 +1,74 @@
+"""Neutral grounds: fixtures whose forecast gives the first-named side no
+home edge.
+
+The forecasts carry the venue. At a club's own ground the forecast goal
+margin of the home side is its rating edge plus a home bonus; at a neutral
+ground the bonus is missing. Per competition, a least-squares line of the
+forecast margin ``proj_score1 - proj_score2`` on the rating gap
+``spi1 - spi2`` gives the bonus (intercept) and the goals per rating point
+(slope). A fixture whose margin, less the rating part, lies nearer 0 than
+the bonus and far below the competition's spread is flagged.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def home_edge_fit(fixtures: DataFrame) -> DataFrame:
+    """Per ``league_id``: fixtures, the home bonus (intercept) and slope of the
+    forecast margin on the rating gap, and the spread of residuals around the
+    line.
+
+    Everything follows from six sums, combined map-side before the shuffle,
+    so a competition holding a large share of rows costs one partial row per
+    partition.
+    """
+    x = F.col("spi1") - F.col("spi2")
+    y = F.col("proj_score1") - F.col("proj_score2")
+    sums = fixtures.groupBy("league_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
+        F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"), F.sum(y * y).alias("syy"))
+    n, sx, sy, sxx, sxy, syy = (F.col(c) for c in ("n", "sx", "sy", "sxx", "sxy", "syy"))
+    vx = sxx - sx * sx / n
+    cxy = sxy - sx * sy / n
+    vy = syy - sy * sy / n
+    slope = F.when(vx > 0, cxy / vx).otherwise(F.lit(0.0))
+    fitted = sums.select("league_id", "n", slope.alias("slope"), vx.alias("_vx"), cxy.alias("_cxy"),
+                         vy.alias("_vy"), (sy / n).alias("_my"), (sx / n).alias("_mx"))
+    residual_ss = F.greatest(F.col("_vy") - F.col("slope") * F.col("_cxy"), F.lit(0.0))
+    dof = F.col("n") - F.lit(2)
+    return fitted.select(
+        "league_id", F.col("n").alias("fixtures"),
+        (F.col("_my") - F.col("slope") * F.col("_mx")).alias("home_edge"),
+        "slope",
+        F.when(dof > 0, F.sqrt(residual_ss / dof)).alias("spread"))
+
+
+def neutral_venues(fixtures: DataFrame, min_fixtures: int = 30, z_limit: float = 3.0) -> DataFrame:
+    """Fixtures that look neutral, with the evidence.
+
+    A fixture is flagged when its competition has at least ``min_fixtures``
+    fixtures and a clear home bonus (over ``z_limit`` spreads), and the
+    fixture's own edge (forecast margin less the rating part) is nearer 0
+    than the bonus and more than ``z_limit`` spreads below it.
+
+    The fit table has one row per competition; it is joined back without a
+    hint and adaptive execution broadcasts it when it is small.
+    """
+    fit = home_edge_fit(fixtures)
+    own_edge = (F.col("proj_score1") - F.col("proj_score2")
+                - F.col("slope") * (F.col("spi1") - F.col("spi2")))
+    rows = fixtures.join(fit, "league_id", "inner").select(
+        "match_id", "date", "league_id", "league", "team1", "team2",
+        (F.col("spi1") - F.col("spi2")).alias("rating_gap"),
+        (F.col("proj_score1") - F.col("proj_score2")).alias("forecast_margin"),
+        "home_edge", "spread", "fixtures",
+        own_edge.alias("own_edge"))
+    z = (F.col("own_edge") - F.col("home_edge")) / F.col("spread")
+    clear_bonus = (F.col("fixtures") >= min_fixtures) & (F.col("spread") > 0) \
+        & (F.col("home_edge") > F.lit(z_limit) * F.col("spread"))
+    flagged = clear_bonus & (F.col("own_edge") < F.col("home_edge") / 2) & (z < -z_limit)
+    return rows.select("match_id", "date", "league_id", "league", "team1", "team2", "rating_gap",
+                       "forecast_margin", "home_edge", "own_edge", z.alias("z")).filter(flagged)
