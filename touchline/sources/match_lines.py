@@ -28,11 +28,12 @@ _SCORES = ("score1", "score2")
 
 def _unquote(field: Column) -> Column:
     """Trim spaces, remove enclosing double quotes (undoubling inner ones) and
-    trim again."""
+    trim again. Plain string functions, no regular expressions: this runs
+    once per field of every line."""
     t = F.trim(field)
-    quoted = t.rlike('^".*"$') & (F.length(t) >= 2)
-    inner = F.regexp_replace(F.substring(t, 2, 2147483647), '"$', "")
-    return F.trim(F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(t))
+    quoted = F.startswith(t, F.lit('"')) & F.endswith(t, F.lit('"')) & (F.length(t) >= 2)
+    inner = F.substring(t, F.lit(2), F.length(t) - 2)
+    return F.when(quoted, F.trim(F.replace(inner, F.lit('""'), F.lit('"')))).otherwise(t)
 
 
 def _field_checks(name: str, text: Column) -> tuple[Column, Column, str]:
@@ -72,8 +73,11 @@ def parse_match_lines(lines: DataFrame) -> DataFrame:
     kind = (F.when(F.trim(text) == "", F.lit("blank"))
             .when(text == HEADER, F.lit("header"))
             .otherwise(F.lit("data")))
-    split = lines.select(*base, kind.alias("kind"),
-                         F.split(text, _FIELD_SEPARATOR, -1).alias("_f"))
+    # A line without quotes splits at every comma, which is what the
+    # quote-aware pattern gives it too, in a fraction of the time.
+    fields = F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)) \
+        .otherwise(F.split(text, _FIELD_SEPARATOR, -1))
+    split = lines.select(*base, kind.alias("kind"), fields.alias("_f"))
     texts = split.select(*base, "kind", F.size("_f").alias("_n"),
                          *[_unquote(F.get(F.col("_f"), i)).alias(f"_t{i}") for i in range(N_FIELDS)])
 
