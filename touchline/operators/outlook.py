@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from touchline.operators.competitions import is_cup
 from touchline.operators.standings import team_season_totals
 from touchline.operators.status import as_of_date
+from touchline.sources.workspace import shared_dir
 
 OUTLOOK_KEYS = ["league", "season", "team"]
 
@@ -61,7 +62,8 @@ def _simulated_points(p_home: Column, p_tie: Column, draw: Column, home: Column)
 
 
 def season_outlook(tidy: DataFrame, as_of: str | dt.date | None = None,
-                   simulations: int = 1000, places: int = 3, seed: int = 20220313) -> DataFrame:
+                   simulations: int = 1000, places: int = 3, seed: int = 20220313,
+                   seasons: DataFrame | None = None) -> DataFrame:
     """Projected final table of every league season still open on ``as_of``.
 
     ``tidy`` holds team-match rows with ``season``. A competition season is
@@ -70,6 +72,8 @@ def season_outlook(tidy: DataFrame, as_of: str | dt.date | None = None,
     fixture dated after ``as_of``; results dated on or before it count as
     taken, and every fixture dated after it is simulated, whatever its
     stored score. Unscored fixtures dated on or before ``as_of`` are neither.
+    ``seasons`` (``league, season`` columns), when given, limits the outlook
+    to those league seasons.
 
     Returns one row per team of an open league season: games and points so
     far, games left, expected final points (points so far plus three times
@@ -80,12 +84,15 @@ def season_outlook(tidy: DataFrame, as_of: str | dt.date | None = None,
     Positions in each simulation order equal points by team name, the
     league-table rule.
 
-    Work grows with remaining team-match rows times ``simulations``: draws
+    The per-team totals are checkpointed when the plan is built (a job runs
+    here). Work grows with remaining team-match rows times ``simulations``: draws
     are generated next to the rows, points are summed map-side per (team,
     simulation) before the shuffle, and ranking windows hold one league's
     teams of one simulation.
     """
     day = as_of_date(as_of)
+    if seasons is not None:
+        tidy = tidy.join(seasons.select("league", "season"), ["league", "season"], "left_semi")
     later = F.col("date") > day
     taken = (F.col("date") <= day) & F.col("score").isNotNull()
     p_home, p_tie = home_outcome_chances(F.col("prob"), F.col("opp_prob"), F.col("home"))
@@ -100,6 +107,11 @@ def season_outlook(tidy: DataFrame, as_of: str | dt.date | None = None,
         F.count(F.when(later, 1)).alias("games_left"),
         F.coalesce(F.sum(F.when(later, F.lit(3.0) * won + F.col("p_tie"))), F.lit(0.0))
         .alias("_gain"))
+    # One row per team and season, read by every later branch: stored once in
+    # the shared checkpoint folder so that the branches do not each rescan
+    # and re-aggregate the team-match rows.
+    shared_dir(per_team.sparkSession)
+    per_team = per_team.checkpoint(eager=True)
     per_season = per_team.groupBy("league", "season").agg(
         F.count(F.lit(1)).alias("teams"), F.sum("_rows").alias("_team_rows"),
         F.max("games_left").alias("_left"))
