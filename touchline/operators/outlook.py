@@ -61,6 +61,15 @@ def _simulated_points(p_home: Column, p_tie: Column, draw: Column, home: Column)
             .otherwise(F.when(home == 1, 0).otherwise(3)))
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    """The session's shuffle partition count, or its default parallelism when
+    the setting is not a number."""
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "")
+    if setting.isdigit():
+        return int(setting)
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
 def season_outlook(tidy: DataFrame, as_of: str | dt.date | None = None,
                    simulations: int = 1000, places: int = 3, seed: int = 20220313,
                    seasons: DataFrame | None = None) -> DataFrame:
@@ -72,7 +81,8 @@ def season_outlook(tidy: DataFrame, as_of: str | dt.date | None = None,
     fixture dated after ``as_of``; results dated on or before it count as
     taken, and every fixture dated after it is simulated, whatever its
     stored score. Unscored fixtures dated on or before ``as_of`` are neither.
-    ``seasons`` (``league, season`` columns), when given, limits the outlook
+    Rows without a season label belong to no season that ends and are left
+    out. ``seasons`` (``league, season`` columns), when given, limits the outlook
     to those league seasons.
 
     Returns one row per team of an open league season: games and points so
@@ -85,8 +95,9 @@ def season_outlook(tidy: DataFrame, as_of: str | dt.date | None = None,
     league-table rule.
 
     The per-team totals are checkpointed when the plan is built (a job runs
-    here). Work grows with remaining team-match rows times ``simulations``: draws
-    are generated next to the rows, points are summed map-side per (team,
+    here). Work grows with remaining team-match rows times ``simulations``: the
+    remaining rows are spread over the shuffle partitions, draws are generated
+    next to them, points are summed map-side per (team,
     simulation) before the shuffle, and ranking windows hold one league's
     teams of one simulation.
     """
@@ -96,7 +107,7 @@ def season_outlook(tidy: DataFrame, as_of: str | dt.date | None = None,
     later = F.col("date") > day
     taken = (F.col("date") <= day) & F.col("score").isNotNull()
     p_home, p_tie = home_outcome_chances(F.col("prob"), F.col("opp_prob"), F.col("home"))
-    rows = tidy.select(*OUTLOOK_KEYS, "match_id", "home", "date", "score", "match_points",
+    rows = tidy.filter(F.col("season").isNotNull()).select(*OUTLOOK_KEYS, "match_id", "home", "date", "score", "match_points",
                        p_home.alias("p_home"), p_tie.alias("p_tie"))
     won = F.when(F.col("home") == 1, F.col("p_home")).otherwise(
         F.lit(1.0) - F.col("p_home") - F.col("p_tie"))
@@ -109,34 +120,43 @@ def season_outlook(tidy: DataFrame, as_of: str | dt.date | None = None,
         .alias("_gain"))
     # One row per team and season, read by every later branch: stored once in
     # the shared checkpoint folder so that the branches do not each rescan
-    # and re-aggregate the team-match rows.
+    # and re-aggregate the team-match rows. The stored copy also fixes a
+    # compact numeric key per team and season, which is all the simulated
+    # rows carry through their shuffles.
     shared_dir(per_team.sparkSession)
-    per_team = per_team.checkpoint(eager=True)
+    per_team = per_team.withColumn("_tkey", F.monotonically_increasing_id()).checkpoint(eager=True)
     per_season = per_team.groupBy("league", "season").agg(
         F.count(F.lit(1)).alias("teams"), F.sum("_rows").alias("_team_rows"),
-        F.max("games_left").alias("_left"))
+        F.max("games_left").alias("_left"), F.min("_tkey").alias("_skey"))
     scope = per_season.filter((F.col("_left") > 0) & ~is_cup(F.col("_team_rows") / 2, F.col("teams"))) \
-        .select("league", "season", "teams")
+        .select("league", "season", "teams", "_skey")
+    by_name = Window.partitionBy("league", "season").orderBy("team")
     base = per_team.join(scope, ["league", "season"], "inner").select(
-        *OUTLOOK_KEYS, "teams", "games_played", "points", "games_left",
+        *OUTLOOK_KEYS, "_tkey", "_skey", F.row_number().over(by_name).alias("_name_rank"),
+        "teams", "games_played", "points", "games_left",
         (F.col("points") + F.col("_gain")).alias("expected_points"))
+    keys = ["_skey", "_tkey", "_name_rank"]
 
     sims = F.explode(F.sequence(F.lit(0), F.lit(simulations - 1))).alias("sim")
-    simulated = (rows.filter(later).join(scope.select("league", "season"), ["league", "season"], "left_semi")
-                 .select(*OUTLOOK_KEYS, "match_id", "home", "p_home", "p_tie", sims)
-                 .select(*OUTLOOK_KEYS, "sim",
+    # Each remaining row becomes ``simulations`` rows, so the few remaining
+    # rows are spread over the session's shuffle partitions first; otherwise
+    # the multiplied work stays on the handful of tasks that read them.
+    remaining = rows.filter(later).join(base.select(*OUTLOOK_KEYS, *keys), OUTLOOK_KEYS, "inner") \
+        .repartition(_shuffle_partitions(tidy), "match_id")
+    simulated = (remaining.select(*keys, "match_id", "home", "p_home", "p_tie", sims)
+                 .select(*keys, "sim",
                          _simulated_points(F.col("p_home"), F.col("p_tie"),
                                            uniform_draw(seed, F.col("match_id"), F.col("sim")),
                                            F.col("home")).alias("gain")))
-    start = base.select(*OUTLOOK_KEYS, sims, F.col("points").alias("gain"))
-    finals = simulated.unionByName(start).groupBy(*OUTLOOK_KEYS, "sim").agg(
+    start = base.select(*keys, sims, F.col("points").alias("gain"))
+    finals = simulated.unionByName(start).groupBy(*keys, "sim").agg(
         F.sum("gain").alias("final_points"))
-    table = Window.partitionBy("league", "season", "sim")
+    table = Window.partitionBy("_skey", "sim")
     ranked = finals.select(
-        *OUTLOOK_KEYS,
-        F.row_number().over(table.orderBy(F.desc("final_points"), F.asc("team"))).alias("pos"),
+        "_tkey",
+        F.row_number().over(table.orderBy(F.desc("final_points"), F.asc("_name_rank"))).alias("pos"),
         F.count(F.lit(1)).over(table).alias("n_teams"))
-    chance = ranked.groupBy(*OUTLOOK_KEYS).agg(
+    chance = ranked.groupBy("_tkey").agg(
         F.avg((F.col("pos") <= places).cast("double")).alias("up_chance"),
         F.avg((F.col("pos") > F.col("n_teams") - places).cast("double")).alias("down_chance"),
         F.avg(F.col("pos").cast("double")).alias("mean_position"))
@@ -145,7 +165,7 @@ def season_outlook(tidy: DataFrame, as_of: str | dt.date | None = None,
     projected = base.withColumn("projected_position", F.row_number().over(by_expectation))
     move = (F.when(F.col("projected_position") <= places, F.lit("up"))
             .when(F.col("projected_position") > F.col("teams") - places, F.lit("down")))
-    return projected.join(chance, OUTLOOK_KEYS, "inner").select(
+    return projected.join(chance, "_tkey", "inner").select(
         *OUTLOOK_KEYS, "games_played", "points", "games_left", "expected_points",
         "projected_position", "teams", "up_chance", "down_chance", "mean_position",
         move.alias("predicted_move"))
