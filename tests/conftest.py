@@ -12,6 +12,7 @@ sys.path.insert(0, os.path.dirname(__file__))
 def spark():
     builder = (SparkSession.builder.master("local[8]").appName("touchline-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")

@@ -71,6 +71,7 @@ def test_outlook_matches_exact_enumeration(spark):
         assert r.points == TAKEN[team]
         assert r.expected_points == pytest.approx(expected[team], abs=1e-9)
         assert r.up_chance == pytest.approx(first[team], abs=0.015)
+        assert r.title_chance == r.up_chance
         assert r.down_chance == pytest.approx(last[team], abs=0.015)
     assert got["Ash"].games_left == 1 and got["Birch"].games_left == 2
     # The unscored fixture dated before AS_OF is neither taken nor left.

@@ -88,8 +88,8 @@ def season_outlook(tidy: DataFrame, as_of: str | dt.date | None = None,
     Returns one row per team of an open league season: games and points so
     far, games left, expected final points (points so far plus three times
     the win chance and once the draw chance of every remaining match), the
-    position by expected points (then name), the chance of a top-``places``
-    and a bottom-``places`` finish, the mean simulated position and
+    position by expected points (then name), the chance of finishing first,
+    of a top-``places`` and of a bottom-``places`` finish, the mean simulated position and
     ``predicted_move`` ('up', 'down' or null) from the projected position.
     Positions in each simulation order equal points by team name, the
     league-table rule.
@@ -157,6 +157,7 @@ def season_outlook(tidy: DataFrame, as_of: str | dt.date | None = None,
         F.row_number().over(table.orderBy(F.desc("final_points"), F.asc("_name_rank"))).alias("pos"),
         F.count(F.lit(1)).over(table).alias("n_teams"))
     chance = ranked.groupBy("_tkey").agg(
+        F.avg((F.col("pos") == 1).cast("double")).alias("title_chance"),
         F.avg((F.col("pos") <= places).cast("double")).alias("up_chance"),
         F.avg((F.col("pos") > F.col("n_teams") - places).cast("double")).alias("down_chance"),
         F.avg(F.col("pos").cast("double")).alias("mean_position"))
@@ -167,7 +168,7 @@ def season_outlook(tidy: DataFrame, as_of: str | dt.date | None = None,
             .when(F.col("projected_position") > F.col("teams") - places, F.lit("down")))
     return projected.join(chance, "_tkey", "inner").select(
         *OUTLOOK_KEYS, "games_played", "points", "games_left", "expected_points",
-        "projected_position", "teams", "up_chance", "down_chance", "mean_position",
+        "projected_position", "teams", "title_chance", "up_chance", "down_chance", "mean_position",
         move.alias("predicted_move"))
 
 
