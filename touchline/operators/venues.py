@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rating and goal gaps to four decimals, summed exactly.
+GAP_TYPE = "decimal(12,4)"
+
 
 def home_edge_fit(fixtures: DataFrame) -> DataFrame:
     """Per ``league_id``: fixtures, the home bonus (intercept) and slope of the
@@ -23,14 +26,15 @@ def home_edge_fit(fixtures: DataFrame) -> DataFrame:
 
     Everything follows from six sums, combined map-side before the shuffle,
     so a competition holding a large share of rows costs one partial row per
-    partition.
+    partition. Gaps are summed as exact decimals (ratings and forecast goals
+    are published to two decimals), so results do not depend on partitioning.
     """
-    x = F.col("spi1") - F.col("spi2")
-    y = F.col("proj_score1") - F.col("proj_score2")
+    x = (F.col("spi1") - F.col("spi2")).cast(GAP_TYPE)
+    y = (F.col("proj_score1") - F.col("proj_score2")).cast(GAP_TYPE)
     sums = fixtures.groupBy("league_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
         F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"), F.sum(y * y).alias("syy"))
-    n, sx, sy, sxx, sxy, syy = (F.col(c) for c in ("n", "sx", "sy", "sxx", "sxy", "syy"))
+    n, sx, sy, sxx, sxy, syy = (F.col(c).cast("double") for c in ("n", "sx", "sy", "sxx", "sxy", "syy"))
     vx = sxx - sx * sx / n
     cxy = sxy - sx * sy / n
     vy = syy - sy * sy / n
