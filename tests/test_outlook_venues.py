@@ -100,6 +100,9 @@ def test_backtest_beats_equal_chances(spark, medium_dir):
 
 
 def _venue_rows():
+    """Invented fixtures with ratings and forecast goals to two decimals, as
+    published: two competitions with a home bonus (one too small to judge),
+    one without, and two planted neutral fixtures in each."""
     rng = np.random.default_rng(7)
     rows, neutral = [], set()
     mid = 0
@@ -114,8 +117,9 @@ def _venue_rows():
                 neutral.add(mid)
             rows.append({"match_id": mid, "date": "2018-01-01", "league_id": league_id,
                          "league": f"L{league_id}", "team1": f"H{mid}", "team2": f"A{mid}",
-                         "spi1": 50.0 + gap / 2, "spi2": 50.0 - gap / 2,
-                         "proj_score1": 1.5 + margin / 2, "proj_score2": 1.5 - margin / 2})
+                         "spi1": round(50.0 + gap / 2, 2), "spi2": round(50.0 - gap / 2, 2),
+                         "proj_score1": round(1.5 + margin / 2, 2),
+                         "proj_score2": round(1.5 - margin / 2, 2)})
     return rows, neutral
 
 
