@@ -143,3 +143,23 @@ def test_neutral_venues_finds_planted_fixtures(spark):
     # Competition 8 has no home bonus and 9 too few fixtures: nothing there.
     assert {r.match_id for r in got} == neutral
     assert all(r.z < -3 for r in got)
+
+
+def test_outlook_chances_add_up_on_irregular_tables(spark, odd_dir):
+    # Every simulation has one champion and fills the top and bottom places.
+    rows = model_jobs.promotion_relegation_prediction(spark, odd_dir, simulations=200).collect()
+    assert rows
+    seasons = {}
+    for r in rows:
+        assert 0.0 <= r.title_chance <= r.up_chance <= 1.0 and 0.0 <= r.down_chance <= 1.0
+        assert r.expected_points >= r.points and r.season is not None
+        s = seasons.setdefault((r.league, r.season), [0, 0.0, 0.0, 0.0, r.teams])
+        s[0] += 1
+        s[1] += r.title_chance
+        s[2] += r.up_chance
+        s[3] += r.down_chance
+    for teams, title, up, down, listed in seasons.values():
+        assert teams == listed
+        assert title == pytest.approx(1.0, abs=1e-9)
+        assert up == pytest.approx(min(3, teams), abs=1e-9)
+        assert down == pytest.approx(min(3, teams), abs=1e-9)
