@@ -22,6 +22,9 @@ from touchline.llm.tokens import steps
 #: Words of the short prefixes.
 PREFIX_WORDS = 20
 
+#: Places over which the windows of one node are spread.
+SALTS = 32
+
 _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
 _BYTE_VALUES = np.random.default_rng(3).integers(0, 2 ** 63, 256, dtype=np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -116,12 +119,13 @@ def repeated_words(docs: DataFrame, window: int = 50) -> DataFrame:
     runs = docs.mapInPandas(split, f"{key}, prefix long, content long, start int, count int")
     # Prefixes found in two documents at least; all other text is done with here.
     shared = (runs.groupBy("prefix").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-              .where("low != high").select("prefix"))
+              .where("low != high").select("prefix").checkpoint())
     met = runs.join(shared, "prefix").checkpoint()
     # Runs with equal words below one prefix: all but the smallest document's are repeats.
-    branches = met.groupBy("prefix", "content").agg(F.min("id").alias("owner"))
-    forks = branches.groupBy("prefix").count().where("count > 1").select("prefix", F.lit(True).alias("forks"))
-    placed = met.join(branches.join(forks, "prefix", "left"), ["prefix", "content"]).checkpoint()
+    branches = met.groupBy("prefix", "content").agg(F.min("id").alias("owner")).checkpoint()
+    forks = (branches.groupBy("prefix").count().where("count > 1").select("prefix", F.lit(True).alias("forks"))
+             .checkpoint())
+    placed = met.join(branches.join(forks, "prefix", "left").checkpoint(), ["prefix", "content"]).checkpoint()
     whole = placed.where("id > owner").select("id", "version", "start", (F.col("count") + window - 1).alias("words"))
 
     # Owners' runs below a fork may still share some windows: those go down to full depth.
@@ -141,10 +145,13 @@ def repeated_words(docs: DataFrame, window: int = 50) -> DataFrame:
             yield pd.DataFrame({"id": batch["id"].array[text], "version": batch["version"].array[text],
                                 "node": node, "start": at})
 
-    deep = docs.join(open_runs, ["id", "version"]).mapInPandas(deepen, f"{key}, node long, start int").checkpoint()
+    deep = docs.join(open_runs, ["id", "version"]).mapInPandas(deepen, f"{key}, node long, start int")
+    # A passage can be in a third of all documents, so nodes are met in several places.
     nodes = (deep.groupBy("node").agg(F.min("id").alias("owner"), F.max("id").alias("high"))
-             .where("owner != high").select("node", "owner"))
-    rest = deep.join(nodes, "node").where("id > owner").select("id", "version", "start", F.lit(window).alias("words"))
+             .where("owner != high").select("node", "owner", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    rest = (deep.withColumn("salt", F.pmod(F.xxhash64("id", "start"), F.lit(SALTS)).cast("int"))
+            .join(nodes, ["node", "salt"]).where("id > owner")
+            .select("id", "version", "start", F.lit(window).alias("words")))
     return whole.unionByName(rest)
 
 
@@ -162,7 +169,9 @@ def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", t
         raise ValueError(f"windows must be longer than {PREFIX_WORDS} words")
     named = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     named = named.withColumn("version", F.xxhash64("text"))
-    repeats = (repeated_words(named.where(F.col("id").isNotNull()), window).groupBy("id", "version")
+    # Both joins with the texts are part of one plan, so the texts are shuffled once for both.
+    compared = named.where(F.col("id").isNotNull())
+    repeats = (repeated_words(compared, window).groupBy("id", "version")
                .agg(F.collect_set(F.struct("start", "words")).alias("cuts")))
     cuts = repeats.select("id", "version", F.col("cuts.start").alias("starts"), F.col("cuts.words").alias("lengths"))
 
@@ -186,4 +195,7 @@ def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", t
 
     id_type = docs.schema[id_col].dataType.simpleString()
     schema = f"id {id_type}, n_words long, n_removed long, kept_sha256 string" + ", kept_text string" * keep_text
-    return named.join(cuts, ["id", "version"], "left").mapInPandas(cut, schema).withColumnRenamed("id", id_col)
+    unchanged = named.where(F.col("id").isNull()).select(
+        "id", "version", "text", F.lit(None).cast("array<int>").alias("starts"), F.lit(None).cast("array<int>").alias("lengths"))
+    joined = compared.join(cuts, ["id", "version"], "left").unionByName(unchanged)
+    return joined.mapInPandas(cut, schema).withColumnRenamed("id", id_col)
