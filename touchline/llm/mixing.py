@@ -143,7 +143,8 @@ def draw_mix(docs: DataFrame, text_col: str = "text", source_col: str = "source"
               .withColumn("to", F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("length")))
               .select("number", "block", "row", (F.col("from") - F.col("start")).alias("first_word"),
                       (F.col("to") - F.col("from")).alias("words")))
-    mix = _slots(sources, shards, seed).join(pieces, ["number", "block"]).drop("number", "block")
+    # Slots come from one row per source, so their number is underestimated: never broadcast them.
+    mix = _slots(sources, shards, seed).hint("merge").join(pieces, ["number", "block"]).drop("number", "block")
     return placed.select("row", *[c for c in sized.columns if c not in ("row", "size", "_source")],
                          "size", "source_size", "target"), mix
 
