@@ -1,0 +1,102 @@
+"""Learned operators by held-out accuracy, vector search against brute force, and page texts."""
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from documents import no_documents, odd_documents, prose
+from touchline.llm import compression_quality, page_text, toxicity, vector_search
+
+
+def labelled(spark, first):
+    """Made-up documents: toxic ones hold an invented insult, bad ones shout in symbols."""
+    rows = []
+    for i in range(first, first + 160):
+        words = prose(i, 70).split()
+        toxic, bad = i % 4 == 0, i % 5 == 0
+        if toxic:
+            words[i % 60] = "zzgrumplet"
+        text = ". ".join(" ".join(words[k:k + 10]) for k in range(0, 70, 10))
+        rows.append((i, text.upper().replace(" ", "### ") if bad else text, int(not bad), int(toxic)))
+    return spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+
+
+@pytest.fixture(scope="module")
+def known(spark):
+    return labelled(spark, 0), labelled(spark, 1000)
+
+
+def test_toxic_documents_and_their_sentences_are_found(known):
+    train, held_out = known
+    model = toxicity.fit_toxicity(train.select("doc_id", "text"), train.select("doc_id", "toxic"))
+    scored = toxicity.score_toxicity(held_out, model).join(held_out, "doc_id").collect()
+    assert np.mean([(r["score"] >= 0.5) == r["toxic"] for r in scored]) > 0.95
+    for r in scored:
+        if r["toxic"] and r["score"] >= 0.5:
+            assert "zzgrumplet" in r["text"].lower().split(".")[r["toxic_sentences"][0]]
+
+
+def test_quality_is_told_by_compression(known):
+    train, held_out = known
+    model = compression_quality.fit_quality(train.select("doc_id", "text"), train.select("doc_id", "quality"))
+    scored = compression_quality.score_quality(held_out, model).join(held_out, "doc_id").collect()
+    assert np.mean([(r["score"] >= 0.5) == r["quality"] for r in scored]) > 0.95
+
+
+def test_scores_of_odd_documents_and_without_labels(spark):
+    docs = odd_documents(spark)
+    for labels in (docs.select("doc_id", F.lit(1).alias("label")), docs.select("doc_id", F.lit(None).cast("int").alias("label"))):
+        for fit, score in ((toxicity.fit_toxicity, toxicity.score_toxicity),
+                           (compression_quality.fit_quality, compression_quality.score_quality)):
+            model = fit(docs, labels, "label")
+            assert all(0 <= r["score"] <= 1 for r in score(docs, model).collect())
+            assert score(no_documents(spark), model).count() == 0
+
+
+def test_nearest_vectors_reach_the_true_ones(spark):
+    rng = np.random.default_rng(4)
+    vectors = [(i, v.tolist(), "x") for i, v in enumerate(rng.normal(size=(1500, 40)) * rng.uniform(0.5, 2, (1500, 1)))]
+    vectors += [(2000 + i, vectors[0][1], "copy") for i in range(60)]
+    odd = [(3000, None, ""), (3020, [0.0] * 40, ""), (3040, [float("nan")] * 40, ""), (3060, [1.0, None], ""), (3080, [], ""),
+           (3100, [1.0, 2.0], "")]
+    table = spark.createDataFrame(vectors + odd, "vec_id long, embedding array<double>, rank string")
+    found = vector_search.nearest_vectors(table, F.col("vec_id") % 20 == 0, k=20).collect()
+    ids, x = np.array([v[0] for v in vectors]), np.array([v[1] for v in vectors])
+    asked = [i for i in ids if i % 20 == 0]
+    assert {r["query_id"] for r in found} == set(asked) and len(found) == 20 * len(asked)
+    hits = 0
+    for query in asked:
+        scores = x @ x[ids == query][0]
+        order = [i for i in ids[np.lexsort((ids, -scores))] if i != query][:20]
+        mine = [r["vec_id"] for r in sorted((r for r in found if r["query_id"] == query), key=lambda r: r["rank"])]
+        hits += len(set(order) & set(mine))
+        if query >= 2000:  # copies tie, and smaller ids come first
+            assert mine == order
+    assert hits / len(found) > 0.9
+    assert vector_search.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
+
+
+# A page made up for the test.
+PAGE = """<html><head><title>t</title><script>if (a<b) "</p>"</script></head><body class="no-sidebar"><nav><a>Home</a></nav>
+<div class="cookie-notice">We use many cookies and would like you to accept all of them today.</div>
+<div class="content"><h1>Fish &amp; chips</h1><p>A <b>fai</b>r   text<br>of two lines.<ul><li>one<li>two</ul><p>The end.
+<form><p>mail me news</form></div><div id="comments"><p>I have a lot to say about this article and will say it.</p></div>
+<footer>&copy; us</footer>"""
+
+
+def test_main_text_leaves_everything_else_out(spark):
+    text = "Fish & chips A fair text of two lines. one two The end."
+    assert page_text.main_text(PAGE, page_text.PageWeights()) == text
+    pages = spark.createDataFrame([(1, PAGE, "old"), (2, None, None), (3, "", ""), (4, "just text", "")],
+                                  "page_id long, html string, text string")
+    weights = page_text.fit_page_weights(pages)
+    rows = page_text.extract_text(pages, weights).collect()
+    assert [(r["page_id"], r["text"]) for r in rows] == [(1, text), (2, ""), (3, ""), (4, "just text")]
+    assert page_text.extract_text(pages.limit(0), weights).count() == 0
+
+
+def test_weights_learned_from_marked_pages_find_the_marked_text():
+    pages = [f"<body><ul>{'<li><a>x</a>' * 9}</ul><div>see {prose(i, 4)}</div><article><h1>{prose(i, 5)}</h1><p>{prose(i, 60)}"
+             f"</p></article><div>{prose(i, 3)}</div></body>" for i in range(30)]
+    weights = page_text.learn_weights(pages)
+    assert page_text.main_text(pages[3], weights) == f"{prose(3, 5)} {prose(3, 60)}"
