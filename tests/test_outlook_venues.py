@@ -1,5 +1,4 @@
-"""Season outlook against an exact enumeration and a held-out season; the
-neutral-ground finder against a least-squares fit and planted fixtures."""
+"""Season outlook against an exact enumeration and a held-out season."""
 
 import itertools
 
@@ -7,7 +6,7 @@ import numpy as np
 import pytest
 
 from fixtures_data import fixture_frame
-from touchline.operators import outlook, sides, venues
+from touchline.operators import outlook, sides
 from touchline.plans import model_jobs
 
 AS_OF = "2018-01-01"
@@ -99,52 +98,6 @@ def test_backtest_beats_equal_chances(spark, medium_dir):
     assert brier < 0.2
 
 
-def _venue_rows():
-    """Invented fixtures with ratings and forecast goals to two decimals, as
-    published: two competitions with a home bonus (one too small to judge),
-    one without, and two planted neutral fixtures in each."""
-    rng = np.random.default_rng(7)
-    rows, neutral = [], set()
-    mid = 0
-    for league_id, bonus, count in ((7, 0.5, 40), (8, 0.0, 40), (9, 0.5, 10)):
-        for i in range(count + 2):
-            mid += 1
-            gap = float(rng.uniform(-30, 30))
-            planted = i >= count
-            edge = 0.0 if planted else bonus
-            margin = edge + 0.05 * gap + (0.0 if planted else float(rng.uniform(-0.05, 0.05)))
-            if planted and league_id == 7:
-                neutral.add(mid)
-            rows.append({"match_id": mid, "date": "2018-01-01", "league_id": league_id,
-                         "league": f"L{league_id}", "team1": f"H{mid}", "team2": f"A{mid}",
-                         "spi1": round(50.0 + gap / 2, 2), "spi2": round(50.0 - gap / 2, 2),
-                         "proj_score1": round(1.5 + margin / 2, 2),
-                         "proj_score2": round(1.5 - margin / 2, 2)})
-    return rows, neutral
-
-
-def test_home_edge_fit_matches_least_squares(spark):
-    rows, _ = _venue_rows()
-    got = {r.league_id: r for r in venues.home_edge_fit(fixture_frame(spark, rows)).collect()}
-    for league_id in (7, 8, 9):
-        sel = [r for r in rows if r["league_id"] == league_id]
-        x = np.array([r["spi1"] - r["spi2"] for r in sel])
-        y = np.array([r["proj_score1"] - r["proj_score2"] for r in sel])
-        slope, intercept = np.polyfit(x, y, 1)
-        spread = np.sqrt(np.sum((y - intercept - slope * x) ** 2) / (len(sel) - 2))
-        assert got[league_id].slope == pytest.approx(slope, abs=1e-9)
-        assert got[league_id].home_edge == pytest.approx(intercept, abs=1e-9)
-        assert got[league_id].spread == pytest.approx(spread, abs=1e-7)
-
-
-def test_neutral_venues_finds_planted_fixtures(spark):
-    rows, neutral = _venue_rows()
-    got = venues.neutral_venues(fixture_frame(spark, rows)).collect()
-    # Competition 8 has no home bonus and 9 too few fixtures: nothing there.
-    assert {r.match_id for r in got} == neutral
-    assert all(r.z < -3 for r in got)
-
-
 def test_outlook_chances_add_up_on_irregular_tables(spark, odd_dir):
     # Every simulation has one champion and fills the top and bottom places.
     rows = model_jobs.promotion_relegation_prediction(spark, odd_dir, simulations=200).collect()

@@ -127,3 +127,13 @@ def test_read_rankings_infers_types(spark, scratch):
     rows = {r.name: r for r in df.collect()}
     assert dict(df.dtypes)["spi"] == "double" and rows["Club B"].prev_rank is None
     assert rows["Club B"].league is None
+
+
+def test_an_empty_rerun_replaces_its_date_only(spark, scratch):
+    rows, schema = spark.range(4), spark.range(1).schema
+    root = f"{scratch}/quarantine"
+    for day in ("2018-01-01", "2018-02-01"):
+        snapshots.write_snapshot(rows, root, day)
+    snapshots.write_snapshot(rows.limit(0), root, "2018-02-01")
+    assert snapshots.read_snapshot(spark, root, "2018-02-01", schema).count() == 0
+    assert snapshots.read_snapshot(spark, root, "2018-01-01", schema).count() == 4

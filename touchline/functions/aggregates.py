@@ -25,14 +25,13 @@ def all_present(c: Column | str) -> Column:
 def exact_mean(c: Column | str, scale: int = 8) -> Column:
     """Mean of ``c`` rounded to ``scale`` decimals before summing.
 
-    The sum runs over 64-bit integers, so it is exact and independent of
-    summation order; the division happens once per group. Inputs must satisfy
-    ``abs(value) * 10**scale * rows < 9.2e18``, which holds for probabilities
-    and ratings with a handful of decimals.
+    The sum runs over whole decimals of up to 38 digits, so it is exact for
+    groups of any size and independent of summation order; the division
+    happens once per group.
     """
     x = _col(c)
     factor = 10 ** scale
-    total = F.sum(F.round(x * F.lit(float(factor))).cast("long"))
+    total = F.sum(F.round(x * F.lit(float(factor))).cast("decimal(28,0)"))
     return (total.cast("double") / F.lit(float(factor))) / F.count(x)
 
 

@@ -351,40 +351,28 @@ WRITE_MATCH_SNAPSHOT_SQL = f"SELECT *, DATE '{AS_OF}' AS snapshot_date FROM fixt
 INGEST_CLUB_RANKINGS_SQL = f"SELECT *, DATE '{AS_OF}' AS snapshot_date FROM club_ratings"
 INGEST_NATION_RANKINGS_SQL = f"SELECT *, DATE '{AS_OF}' AS snapshot_date FROM nation_ratings"
 
-# Neutral grounds: per competition, a least-squares line of forecast goal
-# margin on rating gap from exact decimal sums; fixtures with no home edge.
+# Fixtures away from the first side's own ground.
 NEUTRAL_VENUE_DETECTION_SQL = """
-WITH gaps AS (
-  SELECT league_id, CAST(spi1 - spi2 AS DECIMAL(12,4)) AS x,
-         CAST(proj_score1 - proj_score2 AS DECIMAL(12,4)) AS y
-  FROM fixtures),
-sums AS (
-  SELECT league_id, COUNT(*) AS n, CAST(COUNT(*) AS DOUBLE) AS dn,
-         CAST(SUM(x) AS DOUBLE) AS sx, CAST(SUM(y) AS DOUBLE) AS sy,
-         CAST(SUM(x * x) AS DOUBLE) AS sxx, CAST(SUM(x * y) AS DOUBLE) AS sxy,
-         CAST(SUM(y * y) AS DOUBLE) AS syy
-  FROM gaps GROUP BY league_id),
-centred AS (
-  SELECT league_id, n, sxx - sx * sx / dn AS vx, sxy - sx * sy / dn AS cxy,
-         syy - sy * sy / dn AS vy, sy / dn AS my, sx / dn AS mx
-  FROM sums),
-fit AS (
-  SELECT league_id, n, vx, cxy, vy, my, mx,
-         CASE WHEN vx > 0 THEN cxy / vx ELSE 0e0 END AS slope
-  FROM centred),
-edge AS (
-  SELECT league_id, n AS fixtures, slope, my - slope * mx AS home_edge,
-         CASE WHEN n - 2 > 0 THEN sqrt(greatest(vy - slope * cxy, 0e0) / (n - 2)) END AS spread
-  FROM fit),
-rows AS (
-  SELECT f.match_id, f.date, f.league_id, f.league, f.team1, f.team2,
-         f.spi1 - f.spi2 AS rating_gap, f.proj_score1 - f.proj_score2 AS forecast_margin,
-         e.home_edge, e.spread, e.fixtures,
-         f.proj_score1 - f.proj_score2 - e.slope * (f.spi1 - f.spi2) AS own_edge
-  FROM fixtures f JOIN edge e ON f.league_id = e.league_id)
-SELECT match_id, date, league_id, league, team1, team2, rating_gap, forecast_margin, home_edge,
-       own_edge, (own_edge - home_edge) / spread AS z
-FROM rows
-WHERE fixtures >= 30 AND spread > 0 AND home_edge > 3e0 * spread
-  AND own_edge < home_edge / 2 AND (own_edge - home_edge) / spread < -3e0
+SELECT f.match_id, f.date, f.league_id, f.league, f.team1, f.team2, v.ground_id, h.ground_id AS home_ground,
+       coalesce(v.ground_id = a.ground_id, false) AS away_at_home
+FROM fixtures f JOIN match_venues v ON v.match_id = f.match_id JOIN club_grounds h ON h.name = f.team1
+LEFT JOIN club_grounds a ON a.name = f.team2
+WHERE v.ground_id != h.ground_id
+"""
+
+# Points beyond the least-squares line of points on goal difference, both per game.
+EXPECTED_RECORD_FROM_GOAL_DIFF_SQL = f"""
+WITH s AS ({SEASON_STANDINGS_SQL}),
+line AS (SELECT coalesce(regr_slope(points / game_played, goal_diff / game_played), 0) AS b,
+                avg(points / game_played) AS my, avg(goal_diff / game_played) AS mx FROM s),
+e AS (SELECT s.*, game_played * (my - b * mx + b * goal_diff / game_played) AS expected_points FROM s, line)
+SELECT league, season, team, game_played, points, goal_diff, expected_points, points - expected_points AS luck FROM e
+"""
+
+PLAYER_DISTANCE_COVERED_SQL = """
+SELECT match_id, team, count(*) AS players, count(distance_km) AS tracked, sum(distance_km) AS total_km,
+       avg(distance_km) AS mean_km,
+       90 * sum(distance_km) / nullif(sum(minutes) FILTER (distance_km IS NOT NULL), 0) AS km_per_90,
+       max(distance_km) AS most_km
+FROM player_tracking GROUP BY match_id, team
 """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from touchline.sources import match_lines
+from touchline.sources.workspace import shared_dir
 
 
 def read_matches(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -15,6 +16,7 @@ def read_matches(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     Files are read as text so that each line keeps its file name and line
     number; the lines then go through the same validation as stored lines.
     """
+    shared_dir(spark)
     lines = match_lines.read_match_files(spark, path)
     parsed = match_lines.parse_match_lines(lines).checkpoint(eager=True)
     return match_lines.typed_match_rows(parsed), match_lines.quarantined_lines(parsed)

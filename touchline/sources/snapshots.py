@@ -1,9 +1,8 @@
 """Dated snapshots and the season-partitioned team-match store.
 
 A snapshot root holds one Parquet partition per load date
-(``snapshot_date=YYYY-MM-DD``). Writing uses dynamic partition overwrite, so a
-rerun for the same date replaces only that date's partition and other dates
-stay intact. Reading pins one date, which Spark prunes to that partition.
+(``snapshot_date=YYYY-MM-DD``). A rerun for the same date replaces that date's
+folder, and other dates stay intact. Reading pins one date, which Spark prunes to that partition.
 """
 
 from __future__ import annotations
@@ -20,18 +19,12 @@ def with_snapshot_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("snapshot_date", T.DateType())])
 
 
-def write_snapshot(df: DataFrame, root: str, as_of: str | dt.date,
-                   extra_partitions: list[str] | None = None) -> None:
+def write_snapshot(df: DataFrame, root: str, as_of: str | dt.date) -> None:
     """Store ``df`` as the snapshot of ``as_of`` under ``root``.
 
-    Only the partitions written by this call are replaced.
+    That date's folder is replaced, also by an empty snapshot; others stay.
     """
-    out = df.withColumn("snapshot_date", F.lit(str(as_of)).cast("date"))
-    parts = ["snapshot_date"] + list(extra_partitions or [])
-    (out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(root))
+    df.drop("snapshot_date").write.mode("overwrite").parquet(f"{root}/snapshot_date={as_of}")
 
 
 def read_snapshot(spark: SparkSession, root: str, as_of: str | dt.date,
