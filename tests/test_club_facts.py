@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from frames import duckdb_rows
 from touchline.functions.aggregates import exact_mean
 from touchline.operators import club_facts, elo, grounds
+from touchline.plans import model_jobs, reference_sql
 
 
 def test_luck_is_what_the_line_does_not_explain(spark):
@@ -15,6 +17,14 @@ def test_luck_is_what_the_line_does_not_explain(spark):
     assert found["a"] == pytest.approx((5.5, 0.5)) and found["b"] == pytest.approx((3.0, -1.0))
 
 
+def test_luck_matches_reference_sql(spark, odd_dir):
+    _, expected = duckdb_rows(odd_dir, reference_sql.POINTS_AGAINST_GOAL_DIFF_SQL)
+    found = {tuple(r)[:6]: tuple(r)[6:] for r in model_jobs.expected_record_from_goal_diff(spark, odd_dir).collect()}
+    assert len(found) == len(expected) > 0
+    for row in expected:
+        assert found[row[:6]] == pytest.approx(row[6:], abs=1e-9)
+
+
 def test_means_of_sums_beyond_64_bits(spark):
     assert spark.range(1000).agg(exact_mean(F.lit(1e9))).first()[0] == 1e9
 

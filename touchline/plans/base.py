@@ -8,8 +8,7 @@ from touchline.operators import sides, status
 from touchline.sources.tables import read_table
 
 # The day results of the stored snapshot are known up to. Fixtures dated after
-# it and still unscored are upcoming; the reference analysis used the day of
-# its run instead, which pass as ``as_of=None``.
+# it and still unscored are upcoming. Pass ``as_of=None`` to use today.
 DEFAULT_AS_OF = "2022-03-13"
 
 

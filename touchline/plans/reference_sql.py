@@ -361,7 +361,7 @@ WHERE v.ground_id != h.ground_id
 """
 
 # Points beyond the least-squares line of points on goal difference, both per game.
-EXPECTED_RECORD_FROM_GOAL_DIFF_SQL = f"""
+POINTS_AGAINST_GOAL_DIFF_SQL = f"""
 WITH s AS ({SEASON_STANDINGS_SQL}),
 line AS (SELECT coalesce(regr_slope(points / game_played, goal_diff / game_played), 0) AS b,
                 avg(points / game_played) AS my, avg(goal_diff / game_played) AS mx FROM s),
