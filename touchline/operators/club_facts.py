@@ -13,7 +13,7 @@ def spending_effect(played: DataFrame, club_spending: DataFrame) -> DataFrame:
     points per game with each kind of spending, and the points per game that 10 million more in wages
     go with. Figures are null where fewer than two clubs or only equal spending is known.
     """
-    record = played.groupBy("league", "season", "team").agg(F.avg("points").alias("ppg"))
+    record = played.groupBy("league", "season", "team").agg(F.avg("match_points").alias("ppg"))
     return (record.join(club_spending.withColumnRenamed("name", "team"), ["team", "season"])
             .groupBy("league", "season").agg(
                 F.count(F.lit(1)).alias("clubs"), F.corr("wages", "ppg").alias("wages_corr"),
