@@ -1,11 +1,11 @@
-"""Luck, means of large sums, clubs in long chains, and travel on small made-up tables."""
+"""Luck, means of large sums, and travel on small made-up tables."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from frames import duckdb_rows
 from touchline.functions.aggregates import exact_mean
-from touchline.operators import club_facts, elo, grounds
+from touchline.operators import club_facts, grounds
 from touchline.plans import model_jobs, reference_sql
 
 
@@ -29,11 +29,6 @@ def test_means_of_sums_beyond_64_bits(spark):
     assert spark.range(1000).agg(exact_mean(F.lit(1e9))).first()[0] == 1e9
 
 
-def test_a_long_chain_of_clubs_is_one_component(spark):
-    chain = spark.createDataFrame([(f"c{i:03}", f"c{i + 1:03}") for i in range(60)], "a string, b string")
-    assert {tuple(r) for r in elo.club_components(chain).collect()} == {(f"c{i:03}", "c000") for i in range(61)}
-
-
 def test_distance_between_two_cities(spark):
     km = grounds.distance_km(F.lit(51.5074), F.lit(-0.1278), F.lit(48.8566), F.lit(2.3522))
     assert spark.range(1).select(km).first()[0] == pytest.approx(343.6, abs=1)

@@ -1,16 +1,23 @@
 """Elo against a plain sequential loop; the result model's validity and quality."""
 
+import datetime as dt
+
 import duckdb
 import pytest
 
+from fixtures_data import fixture_frame
+from touchline.operators import elo
 from touchline.plans import model_jobs
 from touchline.sources.tables import table_path
 
 
-def _elo_loop(data_dir):
-    rows = duckdb.sql(
+def _stored_results(data_dir):
+    return duckdb.sql(
         f"SELECT team1, team2, score1, score2, date FROM read_parquet('{table_path(data_dir, 'fixtures')}') "
         "WHERE score1 IS NOT NULL AND score2 IS NOT NULL ORDER BY date, match_id").fetchall()
+
+
+def _elo_loop(rows):
     rating, games, last = {}, {}, {}
     for a, b, s1, s2, d in rows:
         ra, rb = rating.get(a, 1500.0), rating.get(b, 1500.0)
@@ -26,7 +33,7 @@ def _elo_loop(data_dir):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_elo_matches_sequential_loop(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
-    rating, games, last = _elo_loop(data_dir)
+    rating, games, last = _elo_loop(_stored_results(data_dir))
     got = model_jobs.elo_ratings(spark, data_dir).collect()
     assert len(got) == len(rating)
     for r in got:
@@ -34,6 +41,23 @@ def test_elo_matches_sequential_loop(spark, data_root, folder):
         assert (r.matches, r.last_date) == (games[r.team], last[r.team])
 
 
+@pytest.mark.parametrize("group_matches", [5, 40, 10_000])
+def test_elo_is_the_same_for_groups_of_any_size(spark, group_matches):
+    # Invented results: a chain of 70 clubs in two leagues, each club meeting the next one twice.
+    rows = [(f"Club {i:02}", f"Club {i + 1:02}", i % 3, (i * 7) % 4, dt.date(2016, 1, 1) + dt.timedelta(days=i // 2))
+            for i in range(69)]
+    rows += [(b, a, s, t, d + dt.timedelta(days=40)) for a, b, s, t, d in rows]
+    rows.sort(key=lambda r: r[4])
+    frame = fixture_frame(spark, [
+        {"match_id": i, "date": str(d), "league": "East" if a < "Club 35" else "West", "league_id": 1, "team1": a,
+         "team2": b, "score1": s, "score2": t} for i, (a, b, s, t, d) in enumerate(rows)])
+    rating, games, last = _elo_loop(rows)
+    got = {r.team: r for r in elo.elo_ratings(frame, group_matches=group_matches).collect()}
+    assert set(got) == set(rating)
+    for team in rating:
+        assert (got[team].rating, got[team].matches, got[team].last_date) == (rating[team], games[team], last[team])
+
+
 def test_result_model_probabilities_and_quality(spark, medium_dir):
     preds = model_jobs.result_probability_model(spark, medium_dir)
     worst = preds.selectExpr("max(abs(p_home + p_draw + p_away - 1)) AS e",
