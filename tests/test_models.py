@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from fixtures_data import fixture_frame
-from touchline.operators import elo
+from touchline.operators import competitions, elo, sides
 from touchline.plans import model_jobs
 from touchline.sources.tables import table_path
 
@@ -68,8 +68,30 @@ def test_result_model_probabilities_and_quality(spark, medium_dir):
     assert report.model_log_loss <= report.forecast_log_loss + 0.05
 
 
-def test_league_or_cup_marks_cups(spark, small_dir):
-    rows = model_jobs.league_or_cup_lookup(spark, small_dir).collect()
-    kinds = {r.kind for r in rows}
-    assert kinds <= {"league", "cup"} and "league" in kinds
-    assert all(r.kind == "cup" for r in rows if r.fixtures < r.teams)
+def test_league_or_cup_agrees_with_the_ladder(spark, medium_dir):
+    # The ladder lists leagues only.
+    ids = dict(duckdb.sql(f"SELECT DISTINCT league, league_id FROM '{table_path(medium_dir, 'fixtures')}'").fetchall())
+    listed = {i for i, in duckdb.sql(f"SELECT league_id FROM '{table_path(medium_dir, 'league_ladder')}'").fetchall()}
+    rows = model_jobs.league_or_cup_lookup(spark, medium_dir).collect()
+    assert {r.kind for r in rows} == {"league", "cup"}
+    assert all((r.kind == "league") == (ids[r.league] in listed) for r in rows)
+
+
+def test_tournaments_with_groups_are_cups_and_half_seasons_are_leagues(spark):
+    # Invented competitions: eight groups of four with a knockout of sixteen, a plain knockout, and the
+    # first half of a league season.
+    def knockout(clubs):
+        rounds = []
+        while len(clubs) > 1:
+            rounds += list(zip(clubs[::2], clubs[1::2]))
+            clubs = clubs[::2]
+        return rounds
+
+    groups = [(4 * g + a, 4 * g + b) for g in range(8) for a in range(4) for b in range(4) if a != b]
+    pairs = {"Groups": groups + knockout(list(range(0, 32, 2))), "Knockout": knockout(list(range(32))),
+             "Half": [(a, b) for a in range(20) for b in range(a)]}
+    rows = [{"date": "2016-10-01", "league": name, "league_id": 1, "team1": f"Club {a}", "team2": f"Club {b}",
+             "score1": 1, "score2": 0} for name, met in pairs.items() for a, b in met]
+    frame = fixture_frame(spark, [{"match_id": i, **row} for i, row in enumerate(rows)])
+    found = competitions.league_or_cup(sides.with_season(frame), "2017-01-01").collect()
+    assert {r.league: r.kind for r in found} == {"Groups": "cup", "Knockout": "cup", "Half": "league"}

@@ -5,9 +5,12 @@ import itertools
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from fixtures_data import fixture_frame
-from touchline.operators import outlook, sides
+from touchline.operators import model, outlook, sides
 from touchline.plans import model_jobs
+from touchline.sources.tables import read_table
 
 AS_OF = "2018-01-01"
 
@@ -98,21 +101,36 @@ def test_backtest_beats_equal_chances(spark, medium_dir):
     assert brier < 0.2
 
 
+def test_backtest_forecasts_use_nothing_from_later_days(spark, small_dir):
+    fixtures = read_table(spark, small_dir, "fixtures")
+    later = F.col("date") > F.lit("2021-03-13").cast("date")
+    changed = fixtures.withColumns({c: F.when(later, F.lit(0.9)).otherwise(F.col(c)) for c in ("prob1", "prob2", "spi1", "spi2")})
+    found = [{r.match_id: (r.prob1, r.prob2) for r in model.forecasts_from_ratings(f, "2021-03-13").where(later).collect()}
+             for f in (fixtures, changed)]
+    assert found[0] == found[1] and len(found[0]) > 0
+    known = [p for p in found[0].values() if p[0] is not None]
+    assert known and all(0 < home < 1 and 0 < away < 1 - home for home, away in known)
+
+
 def test_outlook_chances_add_up_on_irregular_tables(spark, odd_dir):
     # Every simulation has one champion and fills the top and bottom places.
     rows = model_jobs.promotion_relegation_prediction(spark, odd_dir, simulations=200).collect()
     assert rows
+    moving = {r.league: (r.clubs_up, r.clubs_down) for r in read_table(spark, odd_dir, "fixtures").select("league", "league_id")
+              .distinct().join(read_table(spark, odd_dir, "league_ladder"), "league_id").collect()}
     seasons = {}
     for r in rows:
-        assert 0.0 <= r.title_chance <= r.up_chance <= 1.0 and 0.0 <= r.down_chance <= 1.0
+        assert all(0.0 <= chance <= 1.0 for chance in (r.title_chance, r.up_chance, r.down_chance))
+        # Champions move up, unless theirs is a top division.
+        assert r.title_chance <= r.up_chance or moving[r.league][0] == 0
         assert r.expected_points >= r.points and r.season is not None
         s = seasons.setdefault((r.league, r.season), [0, 0.0, 0.0, 0.0, r.teams])
         s[0] += 1
         s[1] += r.title_chance
         s[2] += r.up_chance
         s[3] += r.down_chance
-    for teams, title, up, down, listed in seasons.values():
+    for (league, _), (teams, title, up, down, listed) in seasons.items():
         assert teams == listed
         assert title == pytest.approx(1.0, abs=1e-9)
-        assert up == pytest.approx(min(3, teams), abs=1e-9)
-        assert down == pytest.approx(min(3, teams), abs=1e-9)
+        assert up == pytest.approx(min(moving[league][0], teams), abs=1e-9)
+        assert down == pytest.approx(min(moving[league][1], teams), abs=1e-9)

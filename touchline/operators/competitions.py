@@ -4,23 +4,28 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.status import as_of_date
 
 
+#: Share of all home-and-away pairings that a league plays at least, even with half a season listed.
+LEAGUE_COVERAGE = 0.25
+
+
 def is_cup(fixtures: Column, teams: Column) -> Column:
-    """A knockout cup has fewer fixtures in a season than clubs; a round robin
-    has many more."""
-    return fixtures < teams
+    """Whether a season has too few fixtures for a round robin: fewer than clubs, as in a knockout cup,
+    or a small share of all pairings, as in a tournament with groups."""
+    return (fixtures < teams) | (fixtures < F.lit(LEAGUE_COVERAGE) * teams * (teams - 1))
 
 
 def league_or_cup(fixtures_with_season: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
     """Mark each competition season as 'league' or 'cup' and as finished.
 
-    In a knockout cup most clubs play once or twice, so a season has fewer
-    fixtures than clubs; in a round robin every club plays many matches. A
+    In a league every club meets most others, in a cup or tournament only a few
+    (``is_cup``). A competition that is a league in its fullest season is one in all,
+    so seasons of which only a few fixtures are listed are labelled right. A
     season is finished when it has no unplayed fixture dated after ``as_of``.
     Evidence columns (clubs, fixtures, most games by one club, share of
     ordered club pairs that met) are returned with the label.
@@ -39,8 +44,10 @@ def league_or_cup(fixtures_with_season: DataFrame, as_of: str | dt.date | None =
     cond = (teams["league"] == pairs["league"]) & teams["season"].eqNullSafe(pairs["season"])
     joined = teams.join(pairs, cond).select(teams["league"], teams["season"], "teams", "fixtures",
                                             "max_team_games", "pairs", "upcoming")
+    fullest = Window.partitionBy("league")
+    cup = F.min(is_cup(F.col("pairs"), F.col("teams"))).over(fullest)
     return joined.select(
         "league", "season", "teams", "fixtures", "max_team_games",
         (F.col("pairs") / (F.col("teams") * (F.col("teams") - 1))).alias("pair_coverage"),
-        F.when(is_cup(F.col("fixtures"), F.col("teams")), F.lit("cup")).otherwise(F.lit("league")).alias("kind"),
+        F.when(cup, F.lit("cup")).otherwise(F.lit("league")).alias("kind"),
         (F.col("upcoming") == 0).alias("finished"))

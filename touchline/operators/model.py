@@ -65,3 +65,26 @@ def log_loss_report(predictions: DataFrame) -> DataFrame:
     return predictions.agg(F.count(F.lit(1)).alias("test_rows"),
                            F.avg(model_ll).alias("model_log_loss"),
                            F.avg(given_ll).alias("forecast_log_loss"))
+
+
+def forecasts_from_ratings(fixtures: DataFrame, as_of: str) -> DataFrame:
+    """``fixtures`` with ``prob1`` and ``prob2`` of those dated after ``as_of`` as that day could give them.
+
+    Every club keeps its last rating up to the day. How chances follow from the gap between two ratings is
+    learned from results up to the day. Both are null for a club without a rating by then.
+    """
+    day = F.lit(as_of).cast("date")
+    known = fixtures.where(F.col("date") <= day)
+    rows = VectorAssembler(inputCols=["spi_gap"], outputCol="features").transform(model_rows(known))
+    fitted = LogisticRegression(family="multinomial", maxIter=100, regParam=1e-4).fit(rows)
+    last = (known.select(F.explode(F.array(F.struct(F.col("team1").alias("team"), F.col("spi1").alias("spi"), "date", "match_id"),
+                                           F.struct(F.col("team2").alias("team"), F.col("spi2").alias("spi"), "date", "match_id")))
+                         .alias("side")).select("side.*").where("spi is not null")
+            .groupBy("team").agg(F.max_by("spi", F.struct("date", "match_id")).alias("spi")))
+    gap = F.col("_spi1") - F.col("_spi2")
+    home, draw, away = (F.exp(gap * float(slope) + float(start))
+                        for (slope,), start in zip(fitted.coefficientMatrix.toArray(), fitted.interceptVector))
+    later = (fixtures.where(F.col("date") > day).join(last.toDF("team1", "_spi1"), "team1", "left")
+             .join(last.toDF("team2", "_spi2"), "team2", "left")
+             .withColumns({"prob1": home / (home + draw + away), "prob2": away / (home + draw + away)}))
+    return known.unionByName(later.select(*fixtures.columns))

@@ -70,14 +70,23 @@ def _shuffle_partitions(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
+def _with_places(seasons: DataFrame, places: int, ladder: DataFrame | None) -> DataFrame:
+    """Add ``_up`` and ``_down``, the places that move at season end; with a ladder, its leagues only."""
+    if ladder is None:
+        return seasons.withColumns({"_up": F.lit(places), "_down": F.lit(places)})
+    return seasons.join(ladder.select("league_id", F.col("clubs_up").alias("_up"), F.col("clubs_down").alias("_down")),
+                        "league_id")
+
+
 def season_outlook(tidy: DataFrame, as_of: str | dt.date | None = None,
                    simulations: int = 1000, places: int = 3, seed: int = 20220313,
-                   seasons: DataFrame | None = None) -> DataFrame:
+                   seasons: DataFrame | None = None, ladder: DataFrame | None = None) -> DataFrame:
     """Projected final table of every league season still open on ``as_of``.
 
-    ``tidy`` holds team-match rows with ``season``. A competition season is
-    a league, not a knockout cup, when it has at least as many fixtures as
-    clubs (the rule of the league-or-cup lookup). It is open when it has a
+    ``tidy`` holds team-match rows with ``season``. ``ladder`` (``league_id``,
+    ``clubs_up``, ``clubs_down``) lists the leagues and how many places move at
+    season end. Without it, ``places`` move at either end of every competition
+    that isn't a cup by the rule of the league-or-cup lookup. A season is open when it has a
     fixture dated after ``as_of``; results dated on or before it count as
     taken, and every fixture dated after it is simulated, whatever its
     stored score. Unscored fixtures dated on or before ``as_of`` are neither.
@@ -89,7 +98,7 @@ def season_outlook(tidy: DataFrame, as_of: str | dt.date | None = None,
     far, games left, expected final points (points so far plus three times
     the win chance and once the draw chance of every remaining match), the
     position by expected points (then name), the chance of finishing first,
-    of a top-``places`` and of a bottom-``places`` finish, the mean simulated position and
+    of a place that moves up and of one that moves down, the mean simulated position and
     ``predicted_move`` ('up', 'down' or null) from the projected position.
     Positions in each simulation order equal points by team name, the
     league-table rule.
@@ -107,12 +116,12 @@ def season_outlook(tidy: DataFrame, as_of: str | dt.date | None = None,
     later = F.col("date") > day
     taken = (F.col("date") <= day) & F.col("score").isNotNull()
     p_home, p_tie = home_outcome_chances(F.col("prob"), F.col("opp_prob"), F.col("home"))
-    rows = tidy.filter(F.col("season").isNotNull()).select(*OUTLOOK_KEYS, "match_id", "home", "date", "score", "match_points",
+    rows = tidy.filter(F.col("season").isNotNull()).select(*OUTLOOK_KEYS, "league_id", "match_id", "home", "date", "score", "match_points",
                        p_home.alias("p_home"), p_tie.alias("p_tie"))
     won = F.when(F.col("home") == 1, F.col("p_home")).otherwise(
         F.lit(1.0) - F.col("p_home") - F.col("p_tie"))
     per_team = rows.groupBy(*OUTLOOK_KEYS).agg(
-        F.count(F.lit(1)).alias("_rows"),
+        F.count(F.lit(1)).alias("_rows"), F.max("league_id").alias("league_id"),
         F.count(F.when(taken, 1)).alias("games_played"),
         F.coalesce(F.sum(F.when(taken, F.col("match_points"))), F.lit(0)).cast("long").alias("points"),
         F.count(F.when(later, 1)).alias("games_left"),
@@ -127,15 +136,17 @@ def season_outlook(tidy: DataFrame, as_of: str | dt.date | None = None,
     per_team = per_team.withColumn("_tkey", F.monotonically_increasing_id()).checkpoint(eager=True)
     per_season = per_team.groupBy("league", "season").agg(
         F.count(F.lit(1)).alias("teams"), F.sum("_rows").alias("_team_rows"),
-        F.max("games_left").alias("_left"), F.min("_tkey").alias("_skey"))
-    scope = per_season.filter((F.col("_left") > 0) & ~is_cup(F.col("_team_rows") / 2, F.col("teams"))) \
-        .select("league", "season", "teams", "_skey")
+        F.max("games_left").alias("_left"), F.min("_tkey").alias("_skey"), F.max("league_id").alias("league_id"))
+    leagues = per_season if ladder is not None else \
+        per_season.filter(~is_cup(F.col("_team_rows") / 2, F.col("teams")))
+    scope = _with_places(leagues.filter(F.col("_left") > 0), places, ladder) \
+        .select("league", "season", "teams", "_skey", "_up", "_down")
     by_name = Window.partitionBy("league", "season").orderBy("team")
     base = per_team.join(scope, ["league", "season"], "inner").select(
-        *OUTLOOK_KEYS, "_tkey", "_skey", F.row_number().over(by_name).alias("_name_rank"),
+        *OUTLOOK_KEYS, "_tkey", "_skey", "_up", "_down", F.row_number().over(by_name).alias("_name_rank"),
         "teams", "games_played", "points", "games_left",
         (F.col("points") + F.col("_gain")).alias("expected_points"))
-    keys = ["_skey", "_tkey", "_name_rank"]
+    keys = ["_skey", "_tkey", "_name_rank", "_up", "_down"]
 
     sims = F.explode(F.sequence(F.lit(0), F.lit(simulations - 1))).alias("sim")
     # Each remaining row becomes ``simulations`` rows, so the few remaining
@@ -153,19 +164,19 @@ def season_outlook(tidy: DataFrame, as_of: str | dt.date | None = None,
         F.sum("gain").alias("final_points"))
     table = Window.partitionBy("_skey", "sim")
     ranked = finals.select(
-        "_tkey",
+        "_tkey", "_up", "_down",
         F.row_number().over(table.orderBy(F.desc("final_points"), F.asc("_name_rank"))).alias("pos"),
         F.count(F.lit(1)).over(table).alias("n_teams"))
     chance = ranked.groupBy("_tkey").agg(
         F.avg((F.col("pos") == 1).cast("double")).alias("title_chance"),
-        F.avg((F.col("pos") <= places).cast("double")).alias("up_chance"),
-        F.avg((F.col("pos") > F.col("n_teams") - places).cast("double")).alias("down_chance"),
+        F.avg((F.col("pos") <= F.col("_up")).cast("double")).alias("up_chance"),
+        F.avg((F.col("pos") > F.col("n_teams") - F.col("_down")).cast("double")).alias("down_chance"),
         F.avg(F.col("pos").cast("double")).alias("mean_position"))
 
     by_expectation = Window.partitionBy("league", "season").orderBy(F.desc("expected_points"), F.asc("team"))
     projected = base.withColumn("projected_position", F.row_number().over(by_expectation))
-    move = (F.when(F.col("projected_position") <= places, F.lit("up"))
-            .when(F.col("projected_position") > F.col("teams") - places, F.lit("down")))
+    move = (F.when(F.col("projected_position") <= F.col("_up"), F.lit("up"))
+            .when(F.col("projected_position") > F.col("teams") - F.col("_down"), F.lit("down")))
     return projected.join(chance, "_tkey", "inner").select(
         *OUTLOOK_KEYS, "games_played", "points", "games_left", "expected_points",
         "projected_position", "teams", "title_chance", "up_chance", "down_chance", "mean_position",
@@ -178,22 +189,23 @@ def finished_seasons(tidy: DataFrame, as_of: str | dt.date | None = None) -> Dat
         .filter(F.col("_last") <= as_of_date(as_of)).select("league", "season")
 
 
-def final_places(tidy: DataFrame, seasons: DataFrame, places: int = 3) -> DataFrame:
+def final_places(tidy: DataFrame, seasons: DataFrame, places: int = 3, ladder: DataFrame | None = None) -> DataFrame:
     """Actual final moves of the league seasons in ``seasons``: every
-    played row counted, positions by points then name, 'up' for the top
-    ``places``, 'down' for the bottom ``places``."""
+    played row counted, positions by points then name, 'up' and 'down' for the
+    places that move (``places`` at either end, or by the ``ladder``)."""
     played = tidy.filter(F.col("score").isNotNull()) \
         .join(seasons.select("league", "season"), ["league", "season"], "left_semi")
-    totals = team_season_totals(played)
+    moving = _with_places(played.groupBy("league", "season").agg(F.max("league_id").alias("league_id")), places, ladder)
+    totals = team_season_totals(played).join(moving, ["league", "season"])
     table = Window.partitionBy("league", "season")
     ranked = totals.select(
-        *OUTLOOK_KEYS, "points",
+        *OUTLOOK_KEYS, "points", "_up", "_down",
         F.row_number().over(table.orderBy(F.desc("points"), F.asc("team"))).alias("final_position"),
         F.count(F.lit(1)).over(table).alias("teams"))
     return ranked.select(
         *OUTLOOK_KEYS, "points", "final_position",
-        F.when(F.col("final_position") <= places, F.lit("up"))
-        .when(F.col("final_position") > F.col("teams") - places, F.lit("down")).alias("actual_move"))
+        F.when(F.col("final_position") <= F.col("_up"), F.lit("up"))
+        .when(F.col("final_position") > F.col("teams") - F.col("_down"), F.lit("down")).alias("actual_move"))
 
 
 def outlook_accuracy(outlook: DataFrame, actual: DataFrame) -> DataFrame:
