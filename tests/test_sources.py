@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixtures_data import EDGE_ROWS, fixture_frame
-from touchline.schema import FIXTURE_SCHEMA, RAW_FIXTURE_COLUMNS
+from touchline.operators import sides, standings, status
+from touchline.plans import ingest_jobs
+from touchline.schema import CLUB_RATING_SCHEMA, FIXTURE_SCHEMA, RAW_FIXTURE_COLUMNS
 from touchline.sources import match_lines, snapshots
 
 HEADER = ",".join(RAW_FIXTURE_COLUMNS)
@@ -97,7 +99,6 @@ def test_snapshot_read_prunes_partitions(spark, scratch):
 
 
 def test_tidy_store_round_trip(spark, scratch):
-    from touchline.operators import sides
     tidy = sides.tidy_team_matches(fixture_frame(spark, EDGE_ROWS))
     path = os.path.join(scratch, "tidy")
     snapshots.write_tidy(tidy, path)
@@ -137,3 +138,35 @@ def test_an_empty_rerun_replaces_its_date_only(spark, scratch):
     snapshots.write_snapshot(rows.limit(0), root, "2018-02-01")
     assert snapshots.read_snapshot(spark, root, "2018-02-01", schema).count() == 0
     assert snapshots.read_snapshot(spark, root, "2018-01-01", schema).count() == 4
+
+
+def test_downloads_become_league_tables_by_date(spark, scratch):
+    # Edge-case fixtures as a download, with one line that isn't valid.
+    day, root = "2018-09-22", f"{scratch}/loaded"
+    frame = fixture_frame(spark, EDGE_ROWS)
+    names = frame.columns[1:]
+    lines = [",".join("NA" if v is None else str(v) for v in row) for row in frame.select(*names).collect()]
+    for folder, body in {"matches": [",".join(names), *lines, "2018-08-01,too,short"],
+                         "clubs": ["name,rank,prev_rank,league,off,def,spi", '"Ash ""A"", United",1,,Alpha,2.5,0.5,80.0'],
+                         "nations": ["name,rank,confed,off,def,spi", "Land,1,North,2.5,0.5,80.0"]}.items():
+        os.makedirs(f"{scratch}/{folder}")
+        with open(f"{scratch}/{folder}/file.csv", "w", encoding="utf-8") as file:
+            file.write("\n".join(body) + "\n")
+    sources = [f"{scratch}/{folder}" for folder in ("matches", "clubs", "nations")]
+    ingest_jobs.load_downloads(spark, *sources, root, day)
+    ingest_jobs.load_downloads(spark, f"{scratch}/clubs", *sources[1:], root, "2018-10-01")  # no valid match line
+    tidy = sides.tidy_team_matches(frame)
+    expected = standings.season_standings(
+        status.completed_season_matches(status.played_matches(tidy), status.upcoming_matches(tidy, day))).collect()
+    found = ingest_jobs.stored_season_standings(spark, root, day).collect()
+    assert sorted(map(str, found)) == sorted(map(str, expected)) and found
+    assert ingest_jobs.stored_season_standings(spark, root, "2018-10-01").count() == 0
+    club = snapshots.read_snapshot(spark, f"{root}/club_ratings", day, CLUB_RATING_SCHEMA).first()
+    assert (club.name, club.prev_rank, club.spi) == ('Ash "A", United', None, 80.0)
+
+
+def test_numbering_over_many_blocks_and_files(spark):
+    lines = [(f"f{i % 7}", i * 3) for i in range(500)]
+    rows = match_lines.number_in_order(spark.createDataFrame(lines, "file_name string, line_no long"), block_lines=50)
+    assert [(r.file_name, r.line_no) for r in rows.orderBy("match_id").collect()] == sorted(lines)
+    assert sorted(r.match_id for r in rows.collect()) == list(range(1, 501))

@@ -70,5 +70,5 @@ def team_match_count(twin_kept: Column | None = None) -> Column:
     which fits inputs filtered to played rows.
     """
     kept = F.col("opp_score").isNotNull() if twin_kept is None else twin_kept
-    twin = (F.col("home") == 0) & (F.col("team") == F.col("opp_team")) & kept
+    twin = (F.col("home") == 0) & F.col("team").eqNullSafe(F.col("opp_team")) & kept
     return F.count(F.lit(1)) - F.count(F.when(twin, F.lit(1)))

@@ -32,7 +32,7 @@ def _position_window(tiebreak: str) -> Window:
         order.append(F.desc("goal_diff"))
     elif tiebreak != "name":
         raise ValueError("tiebreak must be 'name' or 'goal_diff'")
-    order.append(F.asc("team"))
+    order.append(F.asc_nulls_last("team"))
     return Window.partitionBy("league", "season").orderBy(*order)
 
 

@@ -16,7 +16,8 @@ from touchline.schema import (
     FIXTURE_SCHEMA,
     NATION_RATING_SCHEMA,
 )
-from touchline.sources import match_lines, snapshots, workspace
+from touchline.operators import sides, standings, status
+from touchline.sources import csv_files, match_lines, snapshots, workspace
 from touchline.sources.tables import read_table
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -73,3 +74,21 @@ def ingest_nation_rankings(spark: SparkSession, data_dir: str, as_of=base.DEFAUL
     out = root or workspace.run_dir(spark, "nation-ratings")
     snapshots.write_snapshot(read_table(spark, data_dir, "nation_ratings"), out, as_of)
     return snapshots.read_snapshot(spark, out, as_of, NATION_RATING_SCHEMA)
+
+
+def load_downloads(spark: SparkSession, matches: str, clubs: str, nations: str, root: str, load_date) -> None:
+    """Load downloaded CSV files into snapshots of ``load_date`` under ``root``: match files (with their
+    quarantine) and the club and national rating lists. A rerun replaces that date only."""
+    rows, bad = csv_files.read_matches(spark, matches)
+    for name, table in {"fixtures": rows, "quarantine": bad,
+                        "club_ratings": csv_files.read_rankings(spark, clubs, CLUB_RATING_SCHEMA),
+                        "nation_ratings": csv_files.read_rankings(spark, nations, NATION_RATING_SCHEMA)}.items():
+        snapshots.write_snapshot(table, f"{root}/{name}", load_date)
+
+
+def stored_season_standings(spark: SparkSession, root: str, load_date) -> DataFrame:
+    """Final tables of the league seasons completed by ``load_date``, from the fixtures stored that day."""
+    stored = snapshots.read_snapshot(spark, f"{root}/fixtures", load_date, FIXTURE_SCHEMA)
+    tidy = sides.tidy_team_matches(stored)
+    return standings.season_standings(
+        status.completed_season_matches(status.played_matches(tidy), status.upcoming_matches(tidy, load_date)))

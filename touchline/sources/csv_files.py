@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from touchline.sources import match_lines
-from touchline.sources.workspace import shared_dir
 
 
 def read_matches(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -16,9 +15,7 @@ def read_matches(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     Files are read as text so that each line keeps its file name and line
     number; the lines then go through the same validation as stored lines.
     """
-    shared_dir(spark)
-    lines = match_lines.read_match_files(spark, path)
-    parsed = match_lines.parse_match_lines(lines).checkpoint(eager=True)
+    parsed = match_lines.stored_parse(match_lines.read_match_files(spark, path))
     return match_lines.typed_match_rows(parsed), match_lines.quarantined_lines(parsed)
 
 
@@ -28,6 +25,6 @@ def read_rankings(spark: SparkSession, path: str, schema: T.StructType | None =
     Without a schema the column types are inferred, which costs one extra pass
     over the files.
     """
-    reader = spark.read.option("header", True).option("nullValue", "NA").option("emptyValue", None)
+    reader = spark.read.option("header", True).option("nullValue", "NA").option("emptyValue", None).option("escape", '"')
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)

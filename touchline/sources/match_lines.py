@@ -2,16 +2,19 @@
 
 Each line is handled on its own, so parsing is a narrow projection that runs
 wherever the lines are. Only numbering rows in file order needs a global view,
-and that is done with per-block counts rather than one global window.
+and that is done with per-block counts.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.schema import RAW_FIXTURE_COLUMNS, RAW_FIXTURE_SCHEMA
 from touchline.sources.snapshots import write_snapshot
+from touchline.sources.workspace import run_dir, shared_dir
 
 # The header line of a match download, in file order.
 HEADER = ",".join(RAW_FIXTURE_COLUMNS)
@@ -103,6 +106,21 @@ def parse_match_lines(lines: DataFrame) -> DataFrame:
     return decided.select(*base, "kind", "reason", *typed)
 
 
+def _block_offsets(sizes: DataFrame, file_col: str) -> DataFrame:
+    """Add ``_off``, the rows in all earlier blocks, to a table of block sizes ``_n``.
+
+    Blocks are put in ranges, and sizes summed within each; only one total per range, as many as there
+    are shuffle partitions, passes through the driver.
+    """
+    shared_dir(sizes.sparkSession)
+    ranged = (sizes.repartitionByRange(file_col, "_blk").withColumn("_range", F.spark_partition_id()).checkpoint())
+    totals = dict(ranged.groupBy("_range").agg(F.sum("_n")).collect())
+    starts = [0, *accumulate(totals.get(i, 0) for i in range(max(totals, default=0)))]
+    earlier = Window.partitionBy("_range").orderBy(file_col, "_blk").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.get(F.lit(starts), F.col("_range"))
+    return ranged.select(file_col, "_blk", (start + F.coalesce(F.sum("_n").over(earlier), F.lit(0))).alias("_off"))
+
+
 def number_in_order(df: DataFrame, order_cols: tuple[str, str] = ("file_name", "line_no"),
                     id_col: str = "match_id", block_lines: int = 1 << 20) -> DataFrame:
     """Add ``id_col``: 1-based position of each row when ordered by
@@ -117,8 +135,7 @@ def number_in_order(df: DataFrame, order_cols: tuple[str, str] = ("file_name", "
     file_col, line_col = order_cols
     keyed = df.withColumn("_blk", F.floor(F.col(line_col) / F.lit(block_lines)))
     sizes = keyed.groupBy(file_col, "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy(file_col, "_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(file_col, "_blk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    offsets = _block_offsets(sizes, file_col)
     within = Window.partitionBy(file_col, "_blk").orderBy(line_col)
     numbered = keyed.join(offsets, [file_col, "_blk"], "inner") \
         .withColumn(id_col, (F.col("_off") + F.row_number().over(within)).cast("long"))
@@ -139,16 +156,26 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
         .select("file_name", "line_no", "line", "reason")
 
 
+def stored_parse(lines: DataFrame) -> DataFrame:
+    """``parse_match_lines``, stored as Parquet in the shared folder and read back.
+
+    Each line is parsed once, later steps read only the columns they need, and the filters that split
+    valid from invalid lines can't be pushed into the parser, which would repeat the field checks. The
+    text of valid lines isn't kept.
+    """
+    path = run_dir(lines.sparkSession, "parsed-lines")
+    parsed = parse_match_lines(lines)
+    parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).write.parquet(path)
+    return lines.sparkSession.read.schema(parsed.schema).parquet(path)
+
+
 def ingest_match_lines(lines: DataFrame, load_date) -> tuple[DataFrame, DataFrame]:
     """Typed fixture rows (with ``snapshot_date``) and quarantined lines.
 
-    The parsed lines are checkpointed once into the session's checkpoint
-    folder (a job runs here). Both outputs then read that copy: each line is
-    parsed once, and the filters that split valid from invalid lines cannot
-    be pushed back into the parser, which would repeat the field checks per
-    filter term.
+    The parsed lines are stored once (see ``stored_parse``; a job runs here)
+    and both outputs read that copy.
     """
-    parsed = parse_match_lines(lines).checkpoint(eager=True)
+    parsed = stored_parse(lines)
     rows = typed_match_rows(parsed).withColumn("snapshot_date", F.lit(str(load_date)).cast("date"))
     return rows, quarantined_lines(parsed)
 
