@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack all texts into token sequences; one row per piece with its place."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Pack all texts into token sequences; one row per piece with its place and token ids."""
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), keep_ids=True)
 
 
 STAGES = [
@@ -54,7 +54,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``data_dir``; returns the packed pieces."""
+    """Apply all stages to the documents in ``data_dir``; returns the packed pieces,
+    each with its token ids."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
         path = run_dir(spark, f"corpus-{name.replace(' ', '-')}")
