@@ -16,15 +16,23 @@ from touchline.sources.workspace import run_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the current quality policy, and those without an id."""
+    """Drop documents that fail the current quality policy."""
     return quality_rules.accepted_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once if it is repeated."""
-    groups = simhash.near_duplicate_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each near-duplicate group: the one with the smallest id, if any has one.
+
+    Rows are told apart by a number, since ids can be missing or shared by different texts. The numbers
+    are stored with the rows, because numbering them again could give others.
+    """
+    path = run_dir(spark, "numbered-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")
+    first = (simhash.near_duplicate_groups(numbered, "_row").join(numbered.select("_row", "doc_id"), "_row")
+             .groupBy("component_id").agg(F.min(order).alias("first")).select("first._row"))
+    return numbered.join(first, "_row", "left_semi").drop("_row")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -24,3 +24,14 @@ def test_packed_pieces_hold_the_text_of_every_copy(spark):
         ids.setdefault(r["doc_id"], []).append(np.frombuffer(r["ids"], "<u4").tolist())
     assert sorted(tokenizer.decode(own[:-1]) for own in ids[1]) == sorted([texts[0], texts[2]])
     assert tokenizer.decode(sum(ids[2], [])[:-1]) == texts[1]
+
+
+def test_missing_and_shared_ids_lose_no_text(spark):
+    texts = [prose(seed, 90) for seed in range(4)]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (5, texts[3]), (4, texts[3]), (None, texts[3])]
+    good = corpus_pipeline.keep_good(spark, documents(spark, rows), "")
+    assert good.count() == len(rows)
+    kept = corpus_pipeline.drop_near_duplicates(spark, good, "")
+    assert kept.columns == good.columns
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {
+        (None, texts[0]), (None, texts[1]), (5, texts[2]), (4, texts[3])} and kept.count() == 4

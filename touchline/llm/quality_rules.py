@@ -115,13 +115,13 @@ def ablations(ledger: DataFrame, policies: Mapping[str, Sequence[str]] = POLICIE
                  F.sum(F.when(failed == F.col("bit"), F.col("count")).otherwise(0)).alias("only_this")))
 
 
-def accepted_documents(docs: DataFrame, policy: Sequence[str] = POLICIES["v2"], id_col: str = "doc_id",
+def accepted_documents(docs: DataFrame, policy: Sequence[str] = POLICIES["v2"],
                        text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that a policy leaves in, all columns unchanged. Rows without an id go."""
+    """The rows of ``docs`` that a policy leaves in, all columns unchanged."""
     measured = docs.select(*[F.col(f"`{c}`") for c in docs.columns],
                            measurements(F.col(text_col)).alias("_measured"))
     failed = reduce(Column.__or__, [F.expr(_on_struct(RULES[name])) for name in policy])
-    return measured.where(F.col(id_col).isNotNull() & ~failed).drop("_measured")
+    return measured.where(~failed).drop("_measured")
 
 
 def _on_struct(condition: str) -> str:
