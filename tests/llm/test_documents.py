@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from documents import no_documents, odd_documents
 from touchline.llm import mixing, packing, passages, personal_data, quality_rules, simhash
@@ -55,6 +56,14 @@ def test_accepted_documents_keep_their_columns(docs):
     assert {r["doc_id"] for r in kept.collect()} == {3, 4, 5, 6, 7, 11}
 
 
+def test_accepted_documents_follow_the_ledger(docs):
+    rules = {**quality_rules.RULES, "long_text": "n_words > 100"}  # a rule of one's own is a bit like the others
+    for policy in (*quality_rules.POLICIES.values(), ("long_text",), ()):
+        ledger = quality_rules.rule_ledger(docs, rules=rules)
+        expected = ledger.where(quality_rules.passes(F.col("failed"), policy, rules)).select("doc_id").collect()
+        assert sorted(quality_rules.accepted_documents(docs, policy, rules=rules).select("doc_id").collect()) == sorted(expected)
+
+
 def test_near_duplicates_match_comparing_all_pairs(spark, docs, texts):
     def plain(text):
         words = re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), text))

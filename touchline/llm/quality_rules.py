@@ -6,7 +6,7 @@ a new policy, or the question what one rule costs, needs no second pass over the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -83,8 +83,13 @@ def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """One row per document: its id, the measurements, and ``failed`` with a bit per failed rule
     (the first rule is bit 0; 63 rules at most). Repeated rows stay repeated."""
     measured = docs.select(F.col(id_col), measurements(F.col(text_col)).alias("_m")).select(id_col, "_m.*")
-    bits = [F.expr(f"shiftleft(cast({condition} as long), {bit})") for bit, condition in enumerate(rules.values())]
-    return measured.withColumn("failed", reduce(Column.bitwiseOR, bits))
+    return measured.withColumn("failed", _failed_bits(rules.values()))
+
+
+def _failed_bits(conditions: Iterable[str]) -> Column:
+    """A number with a bit for each condition, in order, that holds."""
+    return reduce(Column.bitwiseOR, [F.expr(f"shiftleft(cast({condition} as long), {bit})")
+                                     for bit, condition in enumerate(conditions)])
 
 
 def policy_mask(policy: Sequence[str], rules: Mapping[str, str] = RULES) -> int:
@@ -115,13 +120,13 @@ def ablations(ledger: DataFrame, policies: Mapping[str, Sequence[str]] = POLICIE
                  F.sum(F.when(failed == F.col("bit"), F.col("count")).otherwise(0)).alias("only_this")))
 
 
-def accepted_documents(docs: DataFrame, policy: Sequence[str] = POLICIES["v2"],
-                       text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that a policy leaves in, all columns unchanged."""
+def accepted_documents(docs: DataFrame, policy: Sequence[str] = POLICIES["v2"], text_col: str = "text",
+                       rules: Mapping[str, str] = RULES) -> DataFrame:
+    """The rows of ``docs`` whose failure bits a policy leaves in, all columns unchanged."""
     measured = docs.select(*[F.col(f"`{c}`") for c in docs.columns],
                            measurements(F.col(text_col)).alias("_measured"))
-    failed = reduce(Column.__or__, [F.expr(_on_struct(RULES[name])) for name in policy])
-    return measured.where(~failed).drop("_measured")
+    failed = _failed_bits(map(_on_struct, rules.values()))
+    return measured.where(passes(failed, policy, rules)).drop("_measured")
 
 
 def _on_struct(condition: str) -> str:
