@@ -95,6 +95,17 @@ def test_main_text_leaves_everything_else_out(spark):
     assert page_text.extract_text(pages.limit(0), weights).count() == 0
 
 
+@pytest.mark.parametrize("html", [
+    '<p class="notice">Mind the gap<p>{0}<p>{1}',
+    '<ul><li class="share">Tell all<li>{0}<li>{1}</ul>',
+    '<table><tr><td class="ad">Buy now<td>{0}<tr><td>{1}</table>',
+    '<dl><dt class="promo">Buy<dd>{0}<dd>{1}</dl>',
+    '<div><div><span class="ad">Buy now</div>{0}</div><p>{1}'])
+def test_side_elements_without_end_tags_end_where_html_ends_them(html):
+    texts = prose(1, 40), prose(2, 40)
+    assert page_text.main_text(f"<body>{html.format(*texts)}</body>", page_text.PageWeights()) == " ".join(texts)
+
+
 def test_weights_learned_from_marked_pages_find_the_marked_text():
     pages = [f"<body><ul>{'<li><a>x</a>' * 9}</ul><div>see {prose(i, 4)}</div><article><h1>{prose(i, 5)}</h1><p>{prose(i, 60)}"
              f"</p></article><div>{prose(i, 3)}</div></body>" for i in range(30)]

@@ -6,7 +6,6 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -35,11 +34,26 @@ MAIN_ELEMENTS = ("article", "main")
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s
     samp small span strike strong sub sup time tt u var wbr""".split())
+_IN_HEAD = frozenset("base head link meta noscript script style template title".split())
+_ENDS_P = frozenset("""address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure
+    footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section table ul""".split())
+_CELLS, _ROWS = ("td", "th", "caption"), ("tbody", "thead", "tfoot")
+#: Elements whose end tag can be omitted: those that a start tag ends, and those it doesn't look beyond.
+_ENDED_BY = {
+    **dict.fromkeys(_ENDS_P, (("p",), ("button", "object", "table", *_CELLS))),
+    "li": (("li", "p"), ("ul", "ol", "menu", "table", *_CELLS)),
+    **dict.fromkeys(("dd", "dt"), (("dd", "dt", "p"), ("dl", "table", *_CELLS))),
+    **dict.fromkeys(("td", "th"), (_CELLS, ("table",))),
+    "tr": (("tr", *_CELLS), ("table",)),
+    **dict.fromkeys(_ROWS, ((*_ROWS, "tr", *_CELLS), ("table",))),
+    **dict.fromkeys(("option", "optgroup"), (("option",), ("select",))),
+}
+_TABLE_PARTS = frozenset(("table", "tr", *_CELLS, *_ROWS))
 _RAW = "script|style|noscript|template|textarea|title|svg|iframe"
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_RAW})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_NAMED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _NAME_PART = re.compile(r"(?<!has-)(?<!no-)(?<!with-)(?<!without-)\b[a-z]+(?=\b|_|\d)")
 
 
@@ -56,59 +70,128 @@ class PageWeights:
         return -30.0 if name in MAIN_ELEMENTS else self.tags.get(name, self.other)
 
 
-def _is_side(name: str, attributes: str) -> bool:
-    if name in SIDE_ELEMENTS:
-        return True
+def _is_named_side(name: str, attributes: str) -> bool:
+    """Whether an element's class, id or role has a side name."""
     if not attributes or name in ("html", "body", *MAIN_ELEMENTS) and "comment" not in attributes:
         return False
-    values = " ".join("".join(m) for m in _NAMED.findall(attributes)).lower()
+    values = " ".join("".join(m[1:]) for m in _NAMED.findall(attributes)).lower()
     return any(part in SIDE_NAMES for part in _NAME_PART.findall(values))
 
 
-def page_tokens(html: str) -> Iterator[tuple[str, str]]:
+class _OpenElements:
+    """Elements open at a point of a page, each with the part of the page that its text belongs to
+    (None if it holds no main text)."""
+
+    def __init__(self):
+        self.names: list[str] = []
+        self.parts: list[int | None] = []
+        self.count: Counter = Counter()
+
+    @property
+    def part(self) -> int | None:
+        return self.parts[-1] if self.parts else 0
+
+    def push(self, name: str, part: int | None) -> None:
+        self.names.append(name)
+        self.parts.append(part)
+        self.count[name] += 1
+
+    def _cut(self, at: int) -> None:
+        self.count.subtract(self.names[at:])
+        del self.names[at:], self.parts[at:]
+
+    def _last(self, wanted: tuple[str, ...], bounds: tuple[str, ...]) -> int | None:
+        if any(self.count[name] for name in wanted):
+            for at in range(len(self.names) - 1, -1, -1):
+                if self.names[at] in wanted:
+                    return at
+                if self.names[at] in bounds:
+                    break
+        return None
+
+    def start(self, name: str) -> None:
+        """End what the start tag of ``name`` ends."""
+        if self.count["head"] and name not in _IN_HEAD:
+            self._cut(self.names.index("head"))
+        ended, bounds = _ENDED_BY.get(name, ((), ()))
+        while (at := self._last(ended, bounds)) is not None:
+            self._cut(at)
+
+    def end(self, name: str) -> None:
+        """End the last open ``name`` and all within it; inline elements end alone."""
+        bounds = () if name in _TABLE_PARTS else ("ul", "ol", *_CELLS) if name == "li" else _CELLS
+        at = self._last((name,), ("table",) if name in _TABLE_PARTS else bounds)
+        if at is None:
+            return
+        if name not in _INLINE:
+            self._cut(at)
+            return
+        own, around = self.parts[at], self.parts[at - 1] if at else 0
+        self.parts[at:] = [around if part == own else part for part in self.parts[at:]]
+        del self.names[at], self.parts[at]
+        self.count[name] -= 1
+
+
+def page_parts(html: str) -> list[tuple[float, list[tuple[str, str]]]]:
     """A page's tags (kind "tag", names in lower case) and stretches of text (kind "text") in order,
     without comments, scripts and elements that hold no main text."""
-    side, depth, at = "", 0, 0  # the side element that we are in, and how many of its name are open
+    parts: list[tuple[float, list[tuple[str, str]]]] = [(1.0, [])]
+    opened, at = _OpenElements(), 0
+
+    def add(kind: str, value: str) -> None:
+        if opened.part is not None:
+            parts[opened.part][1].append((kind, value))
+
     for m in _TOKEN.finditer(html):
-        if not side and m.start() > at:
-            yield "text", unescape(html[at:m.start()])
+        if m.start() > at:
+            add("text", unescape(html[at:m.start()]))
         at = m.end()
         name = (m[3] or "").lower()
         if not name:
             continue
-        closes = bool(m[2])
-        if side:
-            if name == side and not m[4].endswith("/"):
-                depth += -1 if closes else 1
-                side = side if depth else ""
-            elif name in MAIN_ELEMENTS and not closes and side != "head" and "comment" not in m[4]:
-                side = ""  # the side element was never closed
-                yield "tag", name
-            elif side == "head" and name == "body":
-                side = ""
-        elif not closes and name not in _VOID and _is_side(name, m[4]):
-            side, depth = name, 1
+        if m[2]:
+            before = opened.part
+            opened.end(name)
+            if opened.part == before:
+                add("tag", name)
+            continue
+        opened.start(name)
+        if name in MAIN_ELEMENTS and "comment" not in m[4]:
+            opened.parts = [0] * len(opened.parts)  # side elements around it were never closed
+        inside = opened.part
+        if name in _VOID or m[4].endswith("/"):
+            add("tag", name)
+            continue
+        if name in SIDE_ELEMENTS or _is_named_side(name, m[4]):
+            part = None
         else:
-            yield "tag", name
-    if not side and at < len(html):
-        yield "text", unescape(html[at:])
+            part = inside
+            add("tag", name)
+        if part != inside and name not in _INLINE:
+            add("text", " ")
+        opened.push(name, part)
+    if at < len(html):
+        add("text", unescape(html[at:]))
+    return parts
 
 
 def main_text(html: str, weights: PageWeights) -> str:
     """The text of the best-scoring contiguous stretch, its blocks joined by one space.
 
-    One scan keeps the best stretch that ends at each token (the first one among equals).
+    One scan of each part keeps the best stretch that ends at each token (the first one among equals).
     """
-    best, best_range, score, start = 0.0, (0, 0), 0.0, 0
-    tokens = list(page_tokens(html))
-    for i, (kind, value) in enumerate(tokens):
-        if score <= 0:
-            score, start = 0.0, i
-        score += weights.word * len(value.split()) if kind == "text" else weights.tag(value)
-        if score > best:
-            best, best_range = score, (start, i + 1)
-    parts = [value if kind == "text" else "" if value in _INLINE else " "
-             for kind, value in tokens[slice(*best_range)]]
+    best, found = 0.0, []
+    for share, tokens in page_parts(html):
+        top, best_range, score, start = best / share, None, 0.0, 0
+        for i, (kind, value) in enumerate(tokens):
+            if score <= 0:
+                score, start = 0.0, i
+            score += weights.word * len(value.split()) if kind == "text" else weights.tag(value)
+            if score > top:
+                top, best_range = score, (start, i + 1)
+        if best_range:
+            best, found = top * share, tokens[slice(*best_range)]
+    parts = [value if kind == "text" else "" if value in _INLINE else " " for kind, value in found]
     return " ".join("".join(parts).split())
 
 
