@@ -106,6 +106,16 @@ def test_side_elements_without_end_tags_end_where_html_ends_them(html):
     assert page_text.main_text(f"<body>{html.format(*texts)}</body>", page_text.PageWeights()) == " ".join(texts)
 
 
+@pytest.mark.parametrize("html", [
+    '<article><section id="search-methods"><p>{0}</section><h2 id="related">{1}</h2></article>',
+    '<h2 id="related-work">{0}</h2><div id="legal-history">{1}</div>',
+    '<div class="layout sidebar-right"><p>{0}<div class="ad">Buy now</div><p>{1}</div><div>Call us</div>',
+    '<form action="/"><p>{0}<p>{1}</form>'])
+def test_a_side_name_alone_loses_no_main_text(html):
+    texts = prose(1, 40), prose(2, 40)
+    assert page_text.main_text(f"<body>{html.format(*texts)}</body>", page_text.PageWeights()) == " ".join(texts)
+
+
 def test_weights_learned_from_marked_pages_find_the_marked_text():
     pages = [f"<body><ul>{'<li><a>x</a>' * 9}</ul><div>see {prose(i, 4)}</div><article><h1>{prose(i, 5)}</h1><p>{prose(i, 60)}"
              f"</p></article><div>{prose(i, 3)}</div></body>" for i in range(30)]

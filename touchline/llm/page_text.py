@@ -28,12 +28,21 @@ SIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertising sponso
     signup login search share sharing social related recommended recommendations toolbar pagination pager skip
     form""".split())
 
+#: Words of compound ids that say where an element stands, not what it holds.
+PLACE_NAMES = frozenset("""area bar block bottom box container content inner left list main outer page right section
+    site top wrap wrapper""".split())
+
+#: What the score of a stretch inside an element named as no main text counts, against text outside it.
+#: Such an element is left out of the text around it, but wins if it holds nearly all of the page.
+SIDE_SHARE = 0.1
+
 #: Elements that mark the main text, where an author used one.
 MAIN_ELEMENTS = ("article", "main")
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s
     samp small span strike strong sub sup time tt u var wbr""".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _IN_HEAD = frozenset("base head link meta noscript script style template title".split())
 _ENDS_P = frozenset("""address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section table ul""".split())
@@ -70,12 +79,22 @@ class PageWeights:
         return -30.0 if name in MAIN_ELEMENTS else self.tags.get(name, self.other)
 
 
-def _is_named_side(name: str, attributes: str) -> bool:
-    """Whether an element's class, id or role has a side name."""
+def _is_named_side(name: str, attributes: str, in_main: bool) -> bool:
+    """Whether an element's class or role has a side name, or its id consists mostly of them.
+
+    Ids of headings and sections within a marked main text are the author's anchors, and don't count."""
     if not attributes or name in ("html", "body", *MAIN_ELEMENTS) and "comment" not in attributes:
         return False
-    values = " ".join("".join(m[1:]) for m in _NAMED.findall(attributes)).lower()
-    return any(part in SIDE_NAMES for part in _NAME_PART.findall(values))
+    for kind, *values in _NAMED.findall(attributes):
+        parts = _NAME_PART.findall("".join(values).lower())
+        found = sum(part in SIDE_NAMES for part in parts)
+        if kind.lower() != "id":
+            if found:
+                return True
+        elif not (name in _HEADINGS or in_main and name == "section"):
+            if 2 * found > sum(part not in PLACE_NAMES for part in parts):
+                return True
+    return False
 
 
 class _OpenElements:
@@ -134,7 +153,10 @@ class _OpenElements:
 
 def page_parts(html: str) -> list[tuple[float, list[tuple[str, str]]]]:
     """A page's tags (kind "tag", names in lower case) and stretches of text (kind "text") in order,
-    without comments, scripts and elements that hold no main text."""
+    without comments, scripts and elements that hold no main text.
+
+    The first part is the page without elements named as no main text; each of those is a part of
+    its own, with the share that its score counts."""
     parts: list[tuple[float, list[tuple[str, str]]]] = [(1.0, [])]
     opened, at = _OpenElements(), 0
 
@@ -162,8 +184,12 @@ def page_parts(html: str) -> list[tuple[float, list[tuple[str, str]]]]:
         if name in _VOID or m[4].endswith("/"):
             add("tag", name)
             continue
-        if name in SIDE_ELEMENTS or _is_named_side(name, m[4]):
+        if name in SIDE_ELEMENTS and name != "form":
             part = None
+        elif inside is not None and (name == "form" or _is_named_side(
+                name, m[4], any(opened.count[main] for main in MAIN_ELEMENTS))):
+            part = len(parts)
+            parts.append((parts[inside][0] * SIDE_SHARE, []))
         else:
             part = inside
             add("tag", name)
