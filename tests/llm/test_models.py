@@ -36,6 +36,15 @@ def test_toxic_documents_and_their_sentences_are_found(known):
             assert "zzgrumplet" in r["text"].lower().split(".")[r["toxic_sentences"][0]]
 
 
+def test_clean_texts_stay_clean_at_any_length(known):
+    train, _ = known
+    clean = "abc de fgh. " * 100_000
+    model = toxicity.fit_toxicity(train.select("doc_id", "text"), train.select("doc_id", "toxic"))
+    assert model.chance(clean)[0] < 0.01 and model.chance(clean + "zzgrumplet")[0] > 0.5
+    unmarked = toxicity.fit_noisy_or(["abc", "de"], np.array([0, 0]))
+    assert unmarked.chance(clean)[0] < 0.01
+
+
 def test_quality_is_told_by_compression(known):
     train, held_out = known
     model = compression_quality.fit_quality(train.select("doc_id", "text"), train.select("doc_id", "quality"))

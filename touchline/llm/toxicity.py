@@ -49,7 +49,10 @@ class _WordWeights(dict):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of words and word beginnings, and the intercept of a sentence's logit."""
+    """Weights of words and word beginnings, and the intercept of a sentence's logit.
+
+    Sentences without a weighed word say nothing, so a clean text stays clean at any length. A model
+    without weights gives every document the chance of its intercept."""
 
     weights: dict[str, float]
     intercept: float
@@ -66,12 +69,15 @@ class ToxicityModel:
         found = np.array([*map(self._words.__getitem__, tokens), 0.0])
         ends = np.array([t in _ENDS for t in tokens] + [True])
         starts = np.flatnonzero(np.concatenate([[True], ends[:-1]]))
-        return logistic(np.add.reduceat(found, starts) + self.intercept)
+        chances = logistic(np.add.reduceat(found, starts) + self.intercept)
+        return np.where(np.logical_or.reduceat(found != 0, starts), chances, 0.0) if self.weights else chances
 
     def chance(self, text: str) -> tuple[float, list[int]]:
         """A document's chance by noisy-or, and the numbers of its sentences likelier toxic than not."""
         each = self.sentences(text)
-        return float(-np.expm1(np.log1p(-np.minimum(each, 1 - 1e-12)).sum())), np.flatnonzero(each >= 0.5).tolist()
+        if not self.weights:
+            return float(each[0]), np.flatnonzero(each >= 0.5).tolist()
+        return float(0.0 - np.expm1(np.log1p(-np.minimum(each, 1 - 1e-12)).sum())), np.flatnonzero(each >= 0.5).tolist()
 
 
 def _sentence_words(text: str) -> list[list[str]]:
@@ -97,8 +103,9 @@ def fit_noisy_or(texts: list[str], labels: np.ndarray, steps: int = 400, ridge:
     """Learn sentence weights so that a document is toxic if any of its sentences is.
 
     With z the logits of a document's sentences, S is the sum of log(1 + exp(z)) and the document's
-    chance is 1 - exp(-S). Its log-likelihood is climbed by Adam steps. Only words commoner in toxic
-    documents than in others are weighed, the most telling first.
+    chance is 1 - exp(-S). Sentences without a weighed word are left out of S. Its log-likelihood is
+    climbed by Adam steps. Only words commoner in toxic documents than in others are weighed, the most
+    telling first.
     """
     split = [_sentence_words(t) for t in texts]
     seen = (Counter(), Counter())
@@ -113,8 +120,10 @@ def fit_noisy_or(texts: list[str], labels: np.ndarray, steps: int = 400, ridge:
     doc_of, sentence_of, word_of, count = [], [], [], 0
     for doc, sentences in enumerate(split):
         for s in sentences:
-            doc_of.append(doc)
             hits = [number[f] for w in s for f in _forms(w) if f in number]
+            if not hits:
+                continue
+            doc_of.append(doc)
             word_of += hits
             sentence_of += [count] * len(hits)
             count += 1
