@@ -142,6 +142,11 @@ def test_base_spans_match_plain_patterns():
         assert {s for s in personal_data.find_spans(text) if s[0] in personal_data.BASE_KINDS} == expected
 
 
+def test_address_parts_of_any_length():
+    assert personal_data.find_spans("1.2.3." + "0" * 5000) == [("ip", 0, 5006)]
+    assert personal_data.find_spans("1.2.3." + "9" * 5000) == []
+
+
 def test_masking_and_cued_spans():
     assert personal_data.mask("Write to jo@mail.example, now") == "Write to [EMAIL], now"
     assert personal_data.mask('token = "0a1b2c3d4e5f6a7b8c9d"') == 'token = "[SECRET]"'

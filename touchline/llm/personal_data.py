@@ -52,6 +52,11 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if c in _DIGITS)
 
 
+def _at_most_255(digits: str) -> bool:
+    digits = digits.lstrip("0")
+    return len(digits) < 4 and int(digits or "0") < 256
+
+
 def _iban(account: str) -> bool:
     plain = account.replace(" ", "")
     return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
@@ -76,7 +81,7 @@ def find_spans(text: str) -> list[Span]:
             if at and text[at - 1] in _DIGITS:
                 continue
             if at >= free["ip"] and (m := _IP.match(text, at)):
-                take("ip", at, m.end(), all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split(".")))
+                take("ip", at, m.end(), all(_at_most_255(p) for p in m[0].split(".")))
             if at >= free["card"] and (m := _CARD.match(text, at)):
                 digits = _digits(m[0])
                 take("card", at, m.end(), 14 <= len(digits) <= 19 and _luhn(digits))
@@ -116,7 +121,7 @@ def mask(text: str) -> str:
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Spans found in every document; a null text is empty.
+    """Spans found in every document; a null text is empty, and repeated rows give repeated results.
 
     Returns the id column, the number of spans of each base kind (``n_email`` ...), ``spans``
     written as text, and ``base_sha256``, the hash of the base kinds' spans written likewise.
