@@ -10,7 +10,7 @@ import duckdb
 from touchline.sources.tables import table_path
 
 TABLES = ("fixtures", "club_ratings", "nation_ratings", "match_csv_lines", "match_venues", "club_grounds",
-          "player_tracking")
+          "player_tracking", "club_spending", "league_ladder")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -69,7 +69,7 @@ def test_outlook_matches_exact_enumeration(spark):
     first, last, expected = _exact_chances()
     assert set(got) == set(TAKEN)
     for team, r in got.items():
-        assert (r.league, r.season, r.teams) == ("Alpha", "2017-18", 4)
+        assert (r.league, r.season) == ("Alpha", "2017-18")
         assert r.points == TAKEN[team]
         assert r.expected_points == pytest.approx(expected[team], abs=1e-9)
         assert r.up_chance == pytest.approx(first[team], abs=0.015)
@@ -78,7 +78,7 @@ def test_outlook_matches_exact_enumeration(spark):
     assert got["Ash"].games_left == 1 and got["Birch"].games_left == 2
     # The unscored fixture dated before AS_OF is neither taken nor left.
     assert got["Dale"].games_played == 2 and got["Dale"].games_left == 2
-    assert got["Ash"].predicted_move == "up" and got["Cedar"].predicted_move == "down"
+    assert {team: r.move for team, r in got.items()} == {"Ash": "up", "Birch": "stay", "Cedar": "down", "Dale": "stay"}
 
 
 def test_outlook_is_reproducible(spark):
@@ -113,24 +113,26 @@ def test_backtest_forecasts_use_nothing_from_later_days(spark, small_dir):
 
 
 def test_outlook_chances_add_up_on_irregular_tables(spark, odd_dir):
-    # Every simulation has one champion and fills the top and bottom places.
+    # Every simulation fills the places that move.
     rows = model_jobs.promotion_relegation_prediction(spark, odd_dir, simulations=200).collect()
     assert rows
-    moving = {r.league: (r.clubs_up, r.clubs_down) for r in read_table(spark, odd_dir, "fixtures").select("league", "league_id")
-              .distinct().join(read_table(spark, odd_dir, "league_ladder"), "league_id").collect()}
+    places = {r.league_id: (r.clubs_up, r.clubs_down) for r in read_table(spark, odd_dir, "league_ladder").collect()}
     seasons = {}
     for r in rows:
-        assert all(0.0 <= chance <= 1.0 for chance in (r.title_chance, r.up_chance, r.down_chance))
-        # Champions move up, unless theirs is a top division.
-        assert r.title_chance <= r.up_chance or moving[r.league][0] == 0
-        assert r.expected_points >= r.points and r.season is not None
-        s = seasons.setdefault((r.league, r.season), [0, 0.0, 0.0, 0.0, r.teams])
-        s[0] += 1
-        s[1] += r.title_chance
-        s[2] += r.up_chance
-        s[3] += r.down_chance
-    for (league, _), (teams, title, up, down, listed) in seasons.items():
-        assert teams == listed
-        assert title == pytest.approx(1.0, abs=1e-9)
-        assert up == pytest.approx(min(moving[league][0], teams), abs=1e-9)
-        assert down == pytest.approx(min(moving[league][1], teams), abs=1e-9)
+        seasons.setdefault((r.league, r.league_id, r.season), []).append(r)
+    for (_, league_id, season), teams in seasons.items():
+        assert season is not None
+        for move, chance, number in zip(("up", "down"), ("up_chance", "down_chance"), places[league_id]):
+            assert sum(r[chance] for r in teams) == pytest.approx(min(number, len(teams)), abs=1e-9)
+            if sum(places[league_id]) <= len(teams):
+                assert sum(r.move == move for r in teams) == number
+
+
+def test_missing_and_unscaled_forecasts(spark):
+    # Invented chances: one of three missing, all zero, and a sum of 0.5.
+    rows = [_fx(1, "2017-08-10", "Alpha", "Ash", "Birch", 0.5, 0.3, 1, 0) | {"probtie": None},
+            _fx(2, "2017-08-10", "Alpha", "Ash", "Birch", 0.0, 0.0, 1, 0) | {"probtie": 0.0},
+            _fx(3, "2017-08-10", "Alpha", "Ash", "Birch", 0.25, 0.15, 1, 0) | {"probtie": 0.1}]
+    found = outlook.scaled_forecasts(fixture_frame(spark, rows)).orderBy("match_id").collect()
+    assert [(r.prob1, r.prob2) for r in found[:2]] == [(None, None)] * 2
+    assert (found[2].prob1, found[2].prob2) == pytest.approx((0.5, 0.3))

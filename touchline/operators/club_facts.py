@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def correlation(x: Column, y: Column) -> Column:
+    """Pearson correlation over the group's rows with both values; null if fewer than two have them or
+    either is the same in all of them."""
+    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+    value = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)) & value.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value)))
+
+
 def spending_effect(played: DataFrame, club_spending: DataFrame) -> DataFrame:
-    """Per league season, how points per game go with spending on wages and on transfers.
+    """Per league season, how points per game go with wages, with transfer fees, and with the share of
+    wages in all spending.
 
-    ``played`` has team-match rows. Returns the clubs with known spending, the correlation of their
-    points per game with each kind of spending, and the points per game that 10 million more in wages
-    go with. Figures are null where fewer than two clubs or only equal spending is known.
+    ``played`` has team-match rows. ``clubs`` counts the clubs that the spending table lists for that
+    season; each correlation is over those where the amount is known.
     """
     record = played.groupBy("league", "season", "team").agg(F.avg("match_points").alias("ppg"))
+    wages, fees = F.col("wages"), F.col("transfer_fees")
+    wage_share = F.when(wages + fees > 0, F.try_divide(wages, wages + fees))
     return (record.join(club_spending.withColumnRenamed("name", "team"), ["team", "season"])
             .groupBy("league", "season").agg(
-                F.count(F.lit(1)).alias("clubs"), F.corr("wages", "ppg").alias("wages_corr"),
-                F.corr("transfer_fees", "ppg").alias("transfers_corr"),
-                (10 * F.regr_slope("ppg", "wages")).alias("ppg_per_10m_wages")))
+                F.count(F.lit(1)).alias("clubs"), correlation(wages, F.col("ppg")).alias("wages_corr"),
+                correlation(fees, F.col("ppg")).alias("fees_corr"),
+                correlation(wage_share, F.col("ppg")).alias("wage_share_corr")))
 
 
 def expected_record(standings: DataFrame) -> DataFrame:
@@ -37,12 +47,18 @@ def expected_record(standings: DataFrame) -> DataFrame:
                             expected.alias("expected_points"), (F.col("points") - expected).alias("luck"))
 
 
-def distance_covered(player_tracking: DataFrame) -> DataFrame:
-    """Distance covered per match and team: players, those tracked, their kilometres in all, on average
-    and per 90 minutes. Players whose tracking failed count in ``players`` only."""
-    tracked = F.when(F.col("distance_km").isNotNull(), F.col("minutes"))
-    return player_tracking.groupBy("match_id", "team").agg(
-        F.count(F.lit(1)).alias("players"), F.count("distance_km").alias("tracked"),
-        F.sum("distance_km").alias("total_km"), F.avg("distance_km").alias("mean_km"),
-        F.when(F.sum(tracked) > 0, 90 * F.sum("distance_km") / F.sum(tracked)).alias("km_per_90"),
-        F.max("distance_km").alias("most_km"))
+def distance_covered(player_tracking: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Distance covered per match and team, with the match's date and league (null if it isn't stored).
+
+    ``players`` counts all players. The other figures are over those who were tracked: kilometres in
+    all and per 90 minutes, and who ran farthest (the smallest id among equals).
+    """
+    km = F.col("distance_km")
+    minutes = F.sum(F.when(km.isNotNull(), F.col("minutes")))
+    farthest = F.max(F.when(km.isNotNull(), F.struct(km.alias("km"), (-F.col("player_id")).alias("player"))))
+    per_side = player_tracking.groupBy("match_id", "team").agg(
+        F.count(F.lit(1)).alias("players"), F.count(km).alias("tracked"), F.sum(km).alias("total_km"),
+        F.try_divide(90 * F.sum(km), minutes).alias("km_per_90"), farthest.alias("farthest"))
+    return (per_side.join(fixtures.select("match_id", "date", "league"), "match_id", "left")
+            .select("match_id", "team", "date", "league", "players", "tracked", "total_km", "km_per_90",
+                    (-F.col("farthest.player")).alias("top_player"), F.col("farthest.km").alias("top_km")))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.aggregates import share
+
 EARTH_RADIUS_KM = 6371.0
 
-#: Lower bounds of the travel bands, in kilometres.
-TRAVEL_BANDS_KM = (0, 50, 100, 200, 400, 800)
+#: Width of a travel band, in kilometres.
+TRAVEL_BAND_KM = 100
 
 
 def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -17,40 +19,43 @@ def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
         return F.sin(F.radians(b - a) / 2)
 
     h = half(lat1, lat2) ** 2 + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * half(lon1, lon2) ** 2
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
+    return F.when(h.isNotNull(), 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(h))))
 
 
 def neutral_grounds(fixtures: DataFrame, match_venues: DataFrame, club_grounds: DataFrame) -> DataFrame:
-    """Fixtures not played at the home ground of the first-named side.
+    """Fixtures played at the home ground of neither side.
 
-    ``away_at_home`` tells those at the second side's own ground from those on neutral ground.
-    Fixtures without a known venue, or whose first side has no known ground, are left out.
+    A ground that is home to other clubs only is neutral, and one that a side shares is its home.
+    Fixtures without a known venue, or with a side of no known ground, can't be judged and are left out.
     """
-    home = club_grounds.select(F.col("name").alias("team1"), F.col("ground_id").alias("home_ground"))
-    away = club_grounds.select(F.col("name").alias("team2"), F.col("ground_id").alias("away_ground"))
-    return (fixtures.select("match_id", "date", "league_id", "league", "team1", "team2")
+    def home_of(side: str) -> DataFrame:
+        return club_grounds.select(F.col("name").alias(side), F.col("ground_id").alias(f"_{side}"))
+
+    return (fixtures.select("match_id", "date", "league", "team1", "team2")
             .join(match_venues.select("match_id", "ground_id"), "match_id")
-            .join(home, "team1").where("ground_id != home_ground").join(away, "team2", "left")
-            .select("match_id", "date", "league_id", "league", "team1", "team2", "ground_id", "home_ground",
-                    F.coalesce(F.col("ground_id") == F.col("away_ground"), F.lit(False)).alias("away_at_home")))
+            .join(home_of("team1"), "team1").where("ground_id != _team1")
+            .join(home_of("team2"), "team2").where("ground_id != _team2")
+            .select("match_id", "date", "league", "team1", "team2", "ground_id"))
 
 
 def travel_effect(fixtures: DataFrame, match_venues: DataFrame, club_grounds: DataFrame) -> DataFrame:
-    """Outcomes of played matches by how far the away side travelled from its own ground.
+    """Outcomes of scored matches by how far the away side travelled from its own ground.
 
-    One row per band of ``TRAVEL_BANDS_KM``: matches, shares of away wins and draws, the away side's
-    mean goal difference, and its share of wins less the mean forecast chance, which sets aside how
-    good the sides were. Matches without a forecast or a known distance are left out.
+    One row per band of ``TRAVEL_BAND_KM`` that has matches, named by its lower bound: shares of home
+    wins, draws and away wins, the mean goal margin, and the share of away wins less the mean forecast
+    chance (over matches that have one), which sets aside how good the sides were. Matches without a
+    known distance are left out.
     """
     away = club_grounds.select(F.col("name").alias("team2"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     km = distance_km(F.col("lat"), F.col("lon"), F.col("latitude"), F.col("longitude"))
-    band = F.greatest(*[F.when(km >= low, low) for low in TRAVEL_BANDS_KM])
-    won = F.when(F.col("score2") > F.col("score1"), 1.0).otherwise(0.0)
-    return (fixtures.where("score1 is not null and score2 is not null and prob2 is not null")
+    margin = F.col("score1") - F.col("score2")
+    forecast = F.col("prob2").isNotNull()
+    return (fixtures.where("score1 is not null and score2 is not null")
             .join(match_venues.select("match_id", "latitude", "longitude"), "match_id").join(away, "team2")
-            .withColumn("from_km", band).where("from_km is not null")
-            .groupBy("from_km").agg(
-                F.count(F.lit(1)).alias("matches"), F.avg(won).alias("away_win_share"),
-                F.avg(F.when(F.col("score1") == F.col("score2"), 1.0).otherwise(0.0)).alias("draw_share"),
-                F.avg(F.col("score2") - F.col("score1")).alias("away_goal_diff"),
-                (F.avg(won) - F.avg("prob2")).alias("away_wins_above_forecast")))
+            .withColumn("distance_from", (F.floor(km / TRAVEL_BAND_KM) * TRAVEL_BAND_KM).cast("int"))
+            .where("distance_from is not null")
+            .groupBy("distance_from").agg(
+                F.count(F.lit(1)).alias("matches"), share(margin > 0).alias("home_win_rate"),
+                share(margin == 0).alias("draw_rate"), share(margin < 0).alias("away_win_rate"),
+                F.avg(margin).alias("mean_goal_margin"),
+                (F.avg(F.when(forecast, (margin < 0).cast("double"))) - F.avg("prob2")).alias("away_less_forecast")))

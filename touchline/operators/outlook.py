@@ -1,13 +1,10 @@
-"""Season outlook: projected final tables and the chance of finishing in the
-promotion or relegation places, from the forecasts of the fixtures still to
-play.
-
-Each remaining fixture is played ``simulations`` times with its forecast
-home-win, draw and away-win chances. The draw for simulation ``k`` of fixture
-``m`` is a hash of (seed, m, k), so a result never depends on partitioning or
-on which task recomputes a lost partition. Simulated points are added to the
-points already taken, teams are ranked within each (league, season,
-simulation), and the shares of simulations that end in the top or bottom
+"""Season outlook: the chance of each club finishing in a promotion or relegation place, from the
+forecasts of the fixtures still to play.
+
+Each remaining fixture is played ``simulations`` times with its forecast home-win, draw and away-win
+chances. The draw for simulation ``k`` of fixture ``m`` is a hash of (seed, m, k), so a result never
+depends on partitioning or on which task recomputes a lost partition. Simulated points are added to the
+points already taken, teams are ranked, and the shares of simulations that end in the top or bottom
 places are the chances of moving up or down.
 """
 
@@ -15,197 +12,164 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.competitions import is_cup
-from touchline.operators.standings import team_season_totals
 from touchline.operators.status import as_of_date
 from touchline.sources.workspace import shared_dir
 
-OUTLOOK_KEYS = ["league", "season", "team"]
-
-# 2^53: uniform draws are taken from the low 53 bits of a 64-bit hash, the
-# precision of a double.
-_UNIT_BITS = 1 << 53
-
-
-def home_outcome_chances(prob: Column, opp_prob: Column, home: Column) -> tuple[Column, Column]:
-    """(home win, draw) chances of a team-match row's fixture.
-
-    The three forecast chances are scaled to sum to 1; a fixture with any
-    missing chance counts every outcome as equally likely.
-    """
-    p_home = F.when(home == 1, prob).otherwise(opp_prob)
-    p_away = F.when(home == 1, opp_prob).otherwise(prob)
-    p_tie = F.lit(1.0) - prob - opp_prob
-    total = p_home + p_away + p_tie
-    known = prob.isNotNull() & opp_prob.isNotNull()
-    third = F.lit(1.0 / 3.0)
-    return (F.when(known, p_home / total).otherwise(third),
-            F.when(known, p_tie / total).otherwise(third))
-
+SEASON_KEYS = ["league", "league_id", "season"]
+OUTLOOK_KEYS = [*SEASON_KEYS, "team"]
 
-def uniform_draw(seed: int, *keys: Column) -> Column:
-    """A reproducible uniform number in [0, 1) from ``keys``."""
-    return F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(_UNIT_BITS)) / F.lit(float(_UNIT_BITS))
+#: Simulations of one league season that a task plays. Its rows are sent once per so many simulations.
+TASK_SIMULATIONS = 50
 
 
-def _simulated_points(p_home: Column, p_tie: Column, draw: Column, home: Column) -> Column:
-    """Points of the row's team when the home side wins below ``p_home`` and
-    the match is drawn below ``p_home + p_tie``."""
-    home_win = draw < p_home
-    tie = draw < p_home + p_tie
-    return (F.when(home_win, F.when(home == 1, 3).otherwise(0))
-            .when(tie, F.lit(1))
-            .otherwise(F.when(home == 1, 0).otherwise(3)))
+def scaled_forecasts(fixtures: DataFrame) -> DataFrame:
+    """``fixtures`` with ``prob1`` and ``prob2`` as shares of all three chances, null where one of the
+    three is missing or all are 0."""
+    total = F.col("prob1") + F.col("prob2") + F.col("probtie")
+    return fixtures.withColumns({c: F.when(total > 0, F.try_divide(F.col(c), total)) for c in ("prob1", "prob2")})
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    """The session's shuffle partition count, or its default parallelism when
-    the setting is not a number."""
-    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "")
-    if setting.isdigit():
-        return int(setting)
-    return df.sparkSession.sparkContext.defaultParallelism
+def uniform_draws(seed: int, fixture: np.ndarray, simulation: int) -> np.ndarray:
+    """A reproducible uniform number in [0, 1) for each fixture id in one simulation."""
+    x = fixture.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64((seed * 1_000_003 + simulation) % 2 ** 64)
+    for _ in range(2):
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        x ^= x >> np.uint64(31)
+    return (x >> np.uint64(11)) * 2.0 ** -53
 
 
 def _with_places(seasons: DataFrame, places: int, ladder: DataFrame | None) -> DataFrame:
-    """Add ``_up`` and ``_down``, the places that move at season end; with a ladder, its leagues only."""
+    """Add ``up`` and ``down``, the places that move at season end; with a ladder, its leagues only."""
     if ladder is None:
-        return seasons.withColumns({"_up": F.lit(places), "_down": F.lit(places)})
-    return seasons.join(ladder.select("league_id", F.col("clubs_up").alias("_up"), F.col("clubs_down").alias("_down")),
+        return seasons.withColumns({"up": F.lit(places), "down": F.lit(places)})
+    return seasons.join(ladder.select("league_id", F.col("clubs_up").alias("up"), F.col("clubs_down").alias("down")),
                         "league_id")
 
 
-def season_outlook(tidy: DataFrame, as_of: str | dt.date | None = None,
-                   simulations: int = 1000, places: int = 3, seed: int = 20220313,
-                   seasons: DataFrame | None = None, ladder: DataFrame | None = None) -> DataFrame:
-    """Projected final table of every league season still open on ``as_of``.
-
-    ``tidy`` holds team-match rows with ``season``. ``ladder`` (``league_id``,
-    ``clubs_up``, ``clubs_down``) lists the leagues and how many places move at
-    season end. Without it, ``places`` move at either end of every competition
-    that isn't a cup by the rule of the league-or-cup lookup. A season is open when it has a
-    fixture dated after ``as_of``; results dated on or before it count as
-    taken, and every fixture dated after it is simulated, whatever its
-    stored score. Unscored fixtures dated on or before ``as_of`` are neither.
-    Rows without a season label belong to no season that ends and are left
-    out. ``seasons`` (``league, season`` columns), when given, limits the outlook
-    to those league seasons.
-
-    Returns one row per team of an open league season: games and points so
-    far, games left, expected final points (points so far plus three times
-    the win chance and once the draw chance of every remaining match), the
-    position by expected points (then name), the chance of finishing first,
-    of a place that moves up and of one that moves down, the mean simulated position and
-    ``predicted_move`` ('up', 'down' or null) from the projected position.
-    Positions in each simulation order equal points by team name, the
-    league-table rule.
-
-    The per-team totals are checkpointed when the plan is built (a job runs
-    here). Work grows with remaining team-match rows times ``simulations``: the
-    remaining rows are spread over the shuffle partitions, draws are generated
-    next to them, points are summed map-side per (team,
-    simulation) before the shuffle, and ranking windows hold one league's
-    teams of one simulation.
+def _play(seed: int, simulations: int):
+    """Play one league season's remaining fixtures in some of the simulations and rank its teams.
+
+    Rows without a fixture hold the teams' points so far. Returns per team how often it came first, in
+    a place that moves up and in one that moves down, and the sum of its positions."""
+
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        is_team = rows["match_id"].isna().to_numpy()
+        teams, left = rows[is_team].sort_values("name_rank"), rows[~is_team]
+        n, up, down = len(teams), int(rows["up"].iloc[0]), int(rows["down"].iloc[0])
+        at = left["name_rank"].to_numpy() - 1
+        match_id = left["match_id"].to_numpy().astype(np.int64)
+        p_home, p_tie = left["p_home"].to_numpy(), left["p_tie"].to_numpy()
+        win, loss = np.where(left["home"].to_numpy() == 1, 3, 0), np.where(left["home"].to_numpy() == 1, 0, 3)
+        points = teams["points"].to_numpy()
+        sums = np.zeros((n, 4), dtype=np.int64)
+        first = int(key[1]) * TASK_SIMULATIONS
+        for simulation in range(first, min(first + TASK_SIMULATIONS, simulations)):
+            drawn = uniform_draws(seed, match_id, simulation)
+            gain = np.where(drawn < p_home, win, np.where(drawn < p_home + p_tie, 1, loss))
+            order = np.argsort(-(points + np.bincount(at, gain, minlength=n)), kind="stable")  # equal points: by name
+            sums[order[:1], 0] += 1
+            sums[order[:up], 1] += 1
+            sums[order[max(0, n - down):], 2] += 1
+            sums[order, 3] += np.arange(1, n + 1)
+        return pd.DataFrame(sums, columns=["first", "ups", "downs", "places"]).assign(team_key=teams["team_key"].to_numpy())
+
+    return run
+
+
+def season_outlook(tidy: DataFrame, as_of: str | dt.date | None = None, simulations: int = 1000, places: int = 3,
+                   seed: int = 20220313, seasons: DataFrame | None = None, ladder: DataFrame | None = None) -> DataFrame:
+    """Chances of the clubs in every league season that still has fixtures to play after ``as_of``.
+
+    ``tidy`` holds team-match rows with ``season``. ``ladder`` (``league_id``, ``clubs_up``,
+    ``clubs_down``) lists the leagues and how many places move at season end. Without it, ``places``
+    move at either end of every competition that isn't a cup by the rule of the league-or-cup lookup.
+    Rows with the team's own score count as played; fixtures without any score dated after ``as_of``
+    are still to play, with equal chances where a forecast is missing; all others are neither. Rows
+    without a season label belong to no season that ends and are left out. ``seasons`` (``league``,
+    ``league_id``, ``season``), when given, limits the outlook to those.
+
+    Returns one row per team with a played or remaining match: games and points so far, games left,
+    expected final points, the chance of finishing first, of a place that moves up and of one that
+    moves down, the mean position, and ``move``: 'up' for as many teams as move up, those with the
+    highest chance, 'down' likewise for others, else 'stay'.
+
+    The remaining rows of a league season are shuffled once per ``TASK_SIMULATIONS`` simulations, so a
+    large league is spread over many tasks. The per-team totals are checkpointed when the plan is built.
     """
-    day = as_of_date(as_of)
     if seasons is not None:
-        tidy = tidy.join(seasons.select("league", "season"), ["league", "season"], "left_semi")
-    later = F.col("date") > day
-    taken = (F.col("date") <= day) & F.col("score").isNotNull()
-    p_home, p_tie = home_outcome_chances(F.col("prob"), F.col("opp_prob"), F.col("home"))
-    rows = tidy.filter(F.col("season").isNotNull()).select(*OUTLOOK_KEYS, "league_id", "match_id", "home", "date", "score", "match_points",
-                       p_home.alias("p_home"), p_tie.alias("p_tie"))
-    won = F.when(F.col("home") == 1, F.col("p_home")).otherwise(
-        F.lit(1.0) - F.col("p_home") - F.col("p_tie"))
+        tidy = tidy.join(seasons.select(*SEASON_KEYS), SEASON_KEYS, "left_semi")
+    played = F.col("score").isNotNull()
+    left = ~played & F.col("opp_score").isNull() & (F.col("date") > as_of_date(as_of))
+    known = F.col("prob").isNotNull() & F.col("opp_prob").isNotNull()
+    own, other = (F.when(known, F.col(c)).otherwise(F.lit(1 / 3)) for c in ("prob", "opp_prob"))
+    rows = tidy.filter(F.col("season").isNotNull() & (played | left)).select(
+        *OUTLOOK_KEYS, "match_id", "home", left.alias("left"), "match_points", own.alias("p_win"),
+        (1 - own - other).alias("p_tie"), F.when(F.col("home") == 1, own).otherwise(other).alias("p_home"))
+    # One row per team and season, stored once in the shared folder because several branches read it. It
+    # also fixes a number for each team, which is all that later shuffles carry.
+    shared_dir(tidy.sparkSession)
     per_team = rows.groupBy(*OUTLOOK_KEYS).agg(
-        F.count(F.lit(1)).alias("_rows"), F.max("league_id").alias("league_id"),
-        F.count(F.when(taken, 1)).alias("games_played"),
-        F.coalesce(F.sum(F.when(taken, F.col("match_points"))), F.lit(0)).cast("long").alias("points"),
-        F.count(F.when(later, 1)).alias("games_left"),
-        F.coalesce(F.sum(F.when(later, F.lit(3.0) * won + F.col("p_tie"))), F.lit(0.0))
-        .alias("_gain"))
-    # One row per team and season, read by every later branch: stored once in
-    # the shared checkpoint folder so that the branches do not each rescan
-    # and re-aggregate the team-match rows. The stored copy also fixes a
-    # compact numeric key per team and season, which is all the simulated
-    # rows carry through their shuffles.
-    shared_dir(per_team.sparkSession)
-    per_team = per_team.withColumn("_tkey", F.monotonically_increasing_id()).checkpoint(eager=True)
-    per_season = per_team.groupBy("league", "season").agg(
-        F.count(F.lit(1)).alias("teams"), F.sum("_rows").alias("_team_rows"),
-        F.max("games_left").alias("_left"), F.min("_tkey").alias("_skey"), F.max("league_id").alias("league_id"))
-    leagues = per_season if ladder is not None else \
-        per_season.filter(~is_cup(F.col("_team_rows") / 2, F.col("teams")))
-    scope = _with_places(leagues.filter(F.col("_left") > 0), places, ladder) \
-        .select("league", "season", "teams", "_skey", "_up", "_down")
-    by_name = Window.partitionBy("league", "season").orderBy("team")
-    base = per_team.join(scope, ["league", "season"], "inner").select(
-        *OUTLOOK_KEYS, "_tkey", "_skey", "_up", "_down", F.row_number().over(by_name).alias("_name_rank"),
-        "teams", "games_played", "points", "games_left",
-        (F.col("points") + F.col("_gain")).alias("expected_points"))
-    keys = ["_skey", "_tkey", "_name_rank", "_up", "_down"]
-
-    sims = F.explode(F.sequence(F.lit(0), F.lit(simulations - 1))).alias("sim")
-    # Each remaining row becomes ``simulations`` rows, so the few remaining
-    # rows are spread over the session's shuffle partitions first; otherwise
-    # the multiplied work stays on the handful of tasks that read them.
-    remaining = rows.filter(later).join(base.select(*OUTLOOK_KEYS, *keys), OUTLOOK_KEYS, "inner") \
-        .repartition(_shuffle_partitions(tidy), "match_id")
-    simulated = (remaining.select(*keys, "match_id", "home", "p_home", "p_tie", sims)
-                 .select(*keys, "sim",
-                         _simulated_points(F.col("p_home"), F.col("p_tie"),
-                                           uniform_draw(seed, F.col("match_id"), F.col("sim")),
-                                           F.col("home")).alias("gain")))
-    start = base.select(*keys, sims, F.col("points").alias("gain"))
-    finals = simulated.unionByName(start).groupBy(*keys, "sim").agg(
-        F.sum("gain").alias("final_points"))
-    table = Window.partitionBy("_skey", "sim")
-    ranked = finals.select(
-        "_tkey", "_up", "_down",
-        F.row_number().over(table.orderBy(F.desc("final_points"), F.asc("_name_rank"))).alias("pos"),
-        F.count(F.lit(1)).over(table).alias("n_teams"))
-    chance = ranked.groupBy("_tkey").agg(
-        F.avg((F.col("pos") == 1).cast("double")).alias("title_chance"),
-        F.avg((F.col("pos") <= F.col("_up")).cast("double")).alias("up_chance"),
-        F.avg((F.col("pos") > F.col("n_teams") - F.col("_down")).cast("double")).alias("down_chance"),
-        F.avg(F.col("pos").cast("double")).alias("mean_position"))
-
-    by_expectation = Window.partitionBy("league", "season").orderBy(F.desc("expected_points"), F.asc("team"))
-    projected = base.withColumn("projected_position", F.row_number().over(by_expectation))
-    move = (F.when(F.col("projected_position") <= F.col("_up"), F.lit("up"))
-            .when(F.col("projected_position") > F.col("teams") - F.col("_down"), F.lit("down")))
-    return projected.join(chance, "_tkey", "inner").select(
-        *OUTLOOK_KEYS, "games_played", "points", "games_left", "expected_points",
-        "projected_position", "teams", "title_chance", "up_chance", "down_chance", "mean_position",
-        move.alias("predicted_move"))
+        F.count(F.when(~F.col("left"), 1)).alias("games_played"),
+        F.coalesce(F.sum(F.when(~F.col("left"), F.col("match_points"))), F.lit(0)).cast("long").alias("points"),
+        F.count(F.when(F.col("left"), 1)).alias("games_left"),
+        F.coalesce(F.sum(F.when(F.col("left"), 3 * F.col("p_win") + F.col("p_tie"))), F.lit(0.0)).alias("gain"),
+    ).withColumn("team_key", F.monotonically_increasing_id()).checkpoint()
+    per_season = per_team.groupBy(*SEASON_KEYS).agg(
+        F.count(F.lit(1)).alias("teams"), F.sum(F.col("games_played") + F.col("games_left")).alias("team_rows"),
+        F.max("games_left").alias("most_left"), F.min("team_key").alias("season_key"))
+    leagues = per_season if ladder is not None else per_season.filter(~is_cup(F.col("team_rows") / 2, F.col("teams")))
+    scope = _with_places(leagues.filter("most_left > 0"), places, ladder).select(*SEASON_KEYS, "season_key", "up", "down")
+    by_name = Window.partitionBy("season_key").orderBy(F.asc_nulls_last("team"))
+    teams = per_team.join(scope, SEASON_KEYS).withColumn("name_rank", F.row_number().over(by_name))
+
+    numbers = ["season_key", "team_key", "name_rank", "up", "down"]
+    fixtures = (rows.filter("left").join(teams.select(*OUTLOOK_KEYS, *numbers), OUTLOOK_KEYS)
+                .select(*numbers, F.lit(0).cast("long").alias("points"), "match_id", "home", "p_home", "p_tie"))
+    standing = teams.select(*numbers, "points")
+    tasks = F.explode(F.sequence(F.lit(0), F.lit((simulations - 1) // TASK_SIMULATIONS)))
+    counted = (fixtures.unionByName(standing, allowMissingColumns=True).withColumn("task", tasks)
+               .groupBy("season_key", "task")
+               .applyInPandas(_play(seed, simulations), "first long, ups long, downs long, places long, team_key long")
+               .groupBy("team_key").agg(*[(F.sum(c) / simulations).alias(name) for c, name in (
+                   ("first", "title_chance"), ("ups", "up_chance"), ("downs", "down_chance"), ("places", "mean_position"))]))
+    season = Window.partitionBy("season_key")
+    ups = F.row_number().over(season.orderBy(F.desc("up_chance"), "name_rank")) <= F.col("up")
+    downs = F.row_number().over(season.orderBy("goes_up", F.desc("down_chance"), F.desc("name_rank"))) <= F.col("down")
+    return (teams.join(counted, "team_key").withColumn("goes_up", ups)
+            .withColumn("move", F.when(F.col("goes_up"), "up").when(downs, "down").otherwise("stay"))
+            .select(*OUTLOOK_KEYS, "games_played", "points", "games_left", (F.col("points") + F.col("gain")).alias("expected_points"),
+                    "title_chance", "up_chance", "down_chance", "mean_position", "move"))
 
 
 def finished_seasons(tidy: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
     """League seasons with no fixture dated after ``as_of``."""
-    return tidy.groupBy("league", "season").agg(F.max("date").alias("_last")) \
-        .filter(F.col("_last") <= as_of_date(as_of)).select("league", "season")
+    return tidy.groupBy(*SEASON_KEYS).agg(F.max("date").alias("_last")) \
+        .filter(F.col("_last") <= as_of_date(as_of)).select(*SEASON_KEYS)
 
 
 def final_places(tidy: DataFrame, seasons: DataFrame, places: int = 3, ladder: DataFrame | None = None) -> DataFrame:
     """Actual final moves of the league seasons in ``seasons``: every
     played row counted, positions by points then name, 'up' and 'down' for the
     places that move (``places`` at either end, or by the ``ladder``)."""
-    played = tidy.filter(F.col("score").isNotNull()) \
-        .join(seasons.select("league", "season"), ["league", "season"], "left_semi")
-    moving = _with_places(played.groupBy("league", "season").agg(F.max("league_id").alias("league_id")), places, ladder)
-    totals = team_season_totals(played).join(moving, ["league", "season"])
-    table = Window.partitionBy("league", "season")
+    played = tidy.filter(F.col("score").isNotNull()).join(seasons.select(*SEASON_KEYS), SEASON_KEYS, "left_semi")
+    moving = _with_places(played.select(*SEASON_KEYS).distinct(), places, ladder)
+    totals = played.groupBy(*OUTLOOK_KEYS).agg(F.sum("match_points").cast("long").alias("points")).join(moving, SEASON_KEYS)
+    table = Window.partitionBy(*SEASON_KEYS)
     ranked = totals.select(
-        *OUTLOOK_KEYS, "points", "_up", "_down",
+        *OUTLOOK_KEYS, "points", "up", "down",
         F.row_number().over(table.orderBy(F.desc("points"), F.asc("team"))).alias("final_position"),
         F.count(F.lit(1)).over(table).alias("teams"))
     return ranked.select(
         *OUTLOOK_KEYS, "points", "final_position",
-        F.when(F.col("final_position") <= F.col("_up"), F.lit("up"))
-        .when(F.col("final_position") > F.col("teams") - F.col("_down"), F.lit("down")).alias("actual_move"))
+        F.when(F.col("final_position") <= F.col("up"), F.lit("up"))
+        .when(F.col("final_position") > F.col("teams") - F.col("down"), F.lit("down")).alias("actual_move"))
 
 
 def outlook_accuracy(outlook: DataFrame, actual: DataFrame) -> DataFrame:
@@ -215,9 +179,7 @@ def outlook_accuracy(outlook: DataFrame, actual: DataFrame) -> DataFrame:
     joined = outlook.join(actual.select(*OUTLOOK_KEYS, "actual_move"), OUTLOOK_KEYS, "inner")
     up = (F.col("actual_move") == "up").cast("double")
     down = (F.col("actual_move") == "down").cast("double")
-    hit = F.coalesce(F.col("predicted_move") == F.col("actual_move"), F.lit(False))
     return joined.groupBy("league", "season").agg(
-        F.count(F.when(F.col("actual_move").isNotNull(), 1)).alias("moves"),
-        F.count(F.when(hit & F.col("actual_move").isNotNull(), 1)).alias("predicted_right"),
+        F.count("actual_move").alias("moves"), F.count(F.when(F.col("move") == F.col("actual_move"), 1)).alias("predicted_right"),
         F.avg((F.col("up_chance") - F.coalesce(up, F.lit(0.0))) ** 2
               + (F.col("down_chance") - F.coalesce(down, F.lit(0.0))) ** 2).alias("brier"))

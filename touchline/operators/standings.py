@@ -72,6 +72,7 @@ def title_margins(standings: DataFrame, min_games: int = 20,
     The next row follows the display order (points, goal difference, team),
     while the champion is the row at position 1, so a champion tied on points
     can be measured against a later row. The margin is taken before filtering.
+    Rows are sorted by margin, then ``team_season``, as a chart lists them.
     """
     display = Window.partitionBy("league", "season").orderBy(
         F.desc("points"), F.desc("goal_diff"), F.asc("team"))
@@ -84,7 +85,7 @@ def title_margins(standings: DataFrame, min_games: int = 20,
                 (F.col("points") - F.col("next_points")).alias("pts_ahead"),
                 label_pair("team", "season").alias("team_season"),
                 F.coalesce(F.col("league").isin(list(leagues)), F.lit(False)).alias("in_big_league"),
-            ))
+            ).orderBy(F.asc_nulls_last("pts_ahead"), "team_season", "league"))
 
 
 def standings_as_of(played: DataFrame, on_date) -> DataFrame:

@@ -353,11 +353,25 @@ INGEST_NATION_RANKINGS_SQL = f"SELECT *, DATE '{AS_OF}' AS snapshot_date FROM na
 
 # Fixtures away from the first side's own ground.
 NEUTRAL_VENUE_DETECTION_SQL = """
-SELECT f.match_id, f.date, f.league_id, f.league, f.team1, f.team2, v.ground_id, h.ground_id AS home_ground,
-       coalesce(v.ground_id = a.ground_id, false) AS away_at_home
-FROM fixtures f JOIN match_venues v ON v.match_id = f.match_id JOIN club_grounds h ON h.name = f.team1
-LEFT JOIN club_grounds a ON a.name = f.team2
-WHERE v.ground_id != h.ground_id
+SELECT f.match_id, f.date, f.league, f.team1, f.team2, v.ground_id
+FROM fixtures f JOIN match_venues v ON v.match_id = f.match_id
+WHERE EXISTS (SELECT 1 FROM club_grounds g WHERE g.name = f.team1 AND g.ground_id != v.ground_id)
+  AND EXISTS (SELECT 1 FROM club_grounds g WHERE g.name = f.team2 AND g.ground_id != v.ground_id)
+"""
+
+# Great-circle distance on a sphere of radius 6371 km, by the law of cosines.
+TRAVEL_DISTANCE_EFFECT_SQL = """
+WITH t AS (
+  SELECT f.*, 6371 * acos(least(1, greatest(-1, sin(radians(a.latitude)) * sin(radians(v.latitude)) +
+    cos(radians(a.latitude)) * cos(radians(v.latitude)) * cos(radians(a.longitude - v.longitude))))) AS km
+  FROM fixtures f JOIN match_venues v ON v.match_id = f.match_id JOIN club_grounds a ON a.name = f.team2
+  WHERE score1 IS NOT NULL AND score2 IS NOT NULL AND a.latitude IS NOT NULL AND a.longitude IS NOT NULL)
+SELECT CAST(floor(km / 100) * 100 AS INTEGER) AS distance_from, count(*) AS matches,
+       avg(CASE WHEN score1 > score2 THEN 1.0 ELSE 0.0 END) AS home_win_rate,
+       avg(CASE WHEN score1 = score2 THEN 1.0 ELSE 0.0 END) AS draw_rate,
+       avg(CASE WHEN score1 < score2 THEN 1.0 ELSE 0.0 END) AS away_win_rate, avg(score1 - score2) AS mean_goal_margin,
+       avg(CASE WHEN score1 < score2 THEN 1.0 ELSE 0.0 END) FILTER (prob2 IS NOT NULL) - avg(prob2) AS away_less_forecast
+FROM t GROUP BY 1
 """
 
 # Points beyond the least-squares line of points on goal difference, both per game.
@@ -370,9 +384,31 @@ SELECT league, season, team, game_played, points, goal_diff, expected_points, po
 """
 
 PLAYER_DISTANCE_COVERED_SQL = """
-SELECT match_id, team, count(*) AS players, count(distance_km) AS tracked, sum(distance_km) AS total_km,
-       avg(distance_km) AS mean_km,
-       90 * sum(distance_km) / nullif(sum(minutes) FILTER (distance_km IS NOT NULL), 0) AS km_per_90,
-       max(distance_km) AS most_km
-FROM player_tracking GROUP BY match_id, team
+WITH p AS (
+  SELECT match_id, team, count(*) AS players, count(distance_km) AS tracked, sum(distance_km) AS total_km,
+         90 * sum(distance_km) / nullif(sum(minutes) FILTER (distance_km IS NOT NULL), 0) AS km_per_90,
+         max(distance_km) AS top_km
+  FROM player_tracking GROUP BY match_id, team)
+SELECT p.match_id, p.team, f.date, f.league, players, tracked, total_km, km_per_90,
+       (SELECT min(player_id) FROM player_tracking t
+        WHERE t.match_id = p.match_id AND t.team = p.team AND t.distance_km = p.top_km) AS top_player, top_km
+FROM p LEFT JOIN fixtures f ON f.match_id = p.match_id
+"""
+
+# Correlations are null where one side of them is the same in all rows.
+PAYROLL_ALLOCATION_EFFECT_SQL = f"""
+WITH r AS (
+  SELECT league, season, team, avg(match_points) AS ppg FROM ({PLAYED_TEAM_MATCHES_SQL}) GROUP BY ALL),
+s AS (
+  SELECT r.*, wages, transfer_fees AS fees,
+         CASE WHEN wages + transfer_fees > 0 THEN wages / (wages + transfer_fees) END AS part
+  FROM r JOIN club_spending c ON c.name = r.team AND c.season = r.season)
+SELECT league, season, count(*) AS clubs,
+       CASE WHEN min(wages) < max(wages) AND min(ppg) FILTER (wages IS NOT NULL) < max(ppg) FILTER (wages IS NOT NULL)
+            THEN corr(wages, ppg) END AS wages_corr,
+       CASE WHEN min(fees) < max(fees) AND min(ppg) FILTER (fees IS NOT NULL) < max(ppg) FILTER (fees IS NOT NULL)
+            THEN corr(fees, ppg) END AS fees_corr,
+       CASE WHEN min(part) < max(part) AND min(ppg) FILTER (part IS NOT NULL) < max(ppg) FILTER (part IS NOT NULL)
+            THEN corr(part, ppg) END AS wage_share_corr
+FROM s GROUP BY league, season
 """
