@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from touchline.llm import (
     compression_quality,
+    decontamination,
+    lexical_search,
     mixing,
     packing,
     page_text,
@@ -16,6 +18,7 @@ from touchline.llm import (
     personal_data,
     quality_rules,
     simhash,
+    token_alignment,
     toxicity,
     vector_search,
 )
@@ -94,3 +97,25 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages")
     texts = page_text.extract_text(pages.select("page_id", "url", "html"), page_text.fit_page_weights(pages))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of benchmark items, and whether there are any."""
+    found = decontamination.contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def token_alignment_statistics(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece vocabulary line up in every document.
+
+    Vocabularies are read from ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.alignment_statistics(_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                                os.path.join(folder, "piece_bpe_32k.model"))

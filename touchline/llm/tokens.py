@@ -32,10 +32,11 @@ class WordEncoder:
 
     In this kind of vocabulary no token crosses the space before a word, so a text's ids are
     those of its words in turn. Words are encoded by merge ranks read from the JSON file, which
-    gives the ids that the ``tokenizers`` library gives.
+    gives the ids that the ``tokenizers`` library gives. With ``read_special`` off, special tokens
+    in a text are plain text. ``size`` is the vocabulary's, and ``lengths`` has each id's bytes.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, read_special: bool = True):
         import tiktoken
 
         with open(path, encoding="utf-8") as file:
@@ -46,10 +47,11 @@ class WordEncoder:
                  if token not in special}
         self._encoding = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks,
                                            special_tokens=special)
-        self._special = tuple(special)
-        self._bytes = np.zeros(max([*ranks.values(), *special.values()]) + 1, dtype=np.int64)
+        self._special = tuple(special) if read_special else ()
+        self.lengths = np.zeros(max([*ranks.values(), *special.values()]) + 1, dtype=np.int64)
         for token, i in ranks.items():
-            self._bytes[i] = len(token)
+            self.lengths[i] = len(token)
+        self.size = len(self.lengths)
 
     def _whole(self, text: str) -> np.ndarray:
         allowed = "all" if any(s in text for s in self._special) else set()
@@ -60,7 +62,7 @@ class WordEncoder:
         ids = self._encoding.encode_to_numpy("".join([" " + w for w in words.to_pylist()]),
                                              disallowed_special=())
         word_ends = np.cumsum(pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
-        return ids, np.concatenate([[0], np.searchsorted(np.cumsum(self._bytes[ids]), word_ends) + 1])
+        return ids, np.concatenate([[0], np.searchsorted(np.cumsum(self.lengths[ids]), word_ends) + 1])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and where each text starts in it (one more entry
@@ -93,9 +95,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, read_special: bool = True) -> WordEncoder:
     """The encoder of a vocabulary file, kept for the life of the (executor's) Python process."""
-    return WordEncoder(path)
+    return WordEncoder(path, read_special)
 
 
 def steps(texts: list[str], chars: int = STEP_CHARS):
