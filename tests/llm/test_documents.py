@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from documents import no_documents, odd_documents
+from documents import no_documents, odd_documents, prose
 from touchline.llm import mixing, packing, passages, personal_data, quality_rules, simhash
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -172,6 +172,14 @@ def test_permutation_covers_every_index():
         assert sorted(image) == list(range(size))
 
 
+def test_the_mix_is_the_same_for_any_split_of_the_table(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "RUN_DOCS", 50)  # several runs a source
+    monkeypatch.setattr(mixing, "SHARD_SLOTS", 40)
+    docs = spark.createDataFrame([(i, prose(i, 20 + i % 90), "abc"[i % 7 % 3]) for i in range(600)], "doc_id long, text string, source string")
+    one, many = (sorted(map(tuple, mixing.words_taken(d).collect())) for d in (docs.coalesce(1), docs.repartition(8)))
+    assert one == many and len({row[4] / row[1] for row in one}) > 2
+
+
 def test_mix_comes_near_targets_and_gives_the_counted_words(docs, texts):
     rows = mixing.words_taken(docs).collect()
     assert sorted(r["doc_id"] for r in rows) == sorted(i for i, _ in texts)
@@ -184,11 +192,53 @@ def test_mix_comes_near_targets_and_gives_the_counted_words(docs, texts):
     assert sum(len(re.findall(WORD, r["text"])) for r in mixed.collect()) == sum(r["taken"] for r in rows)
 
 
+def assert_gapless(pieces, capacity, slack):
+    """Sequences are filled from 0 without gaps, and at most ``slack`` more than the least possible."""
+    at = Counter()
+    for r in sorted(pieces, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == at[r["sequence_id"]]
+        at[r["sequence_id"]] += r["length"]
+    assert max(at.values()) <= capacity and len(at) <= -(-sum(at.values()) // capacity) + slack
+
+
+def fewest_sequences(lengths, capacity):
+    """The best packing of a few pieces, by trying every place for each."""
+    best = len(lengths)
+
+    def put(i, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if i == len(lengths):
+            best = len(rooms)
+            return
+        for room in sorted({r for r in rooms if r >= lengths[i]}):
+            at = rooms.index(room)
+            put(i + 1, [*rooms[:at], room - lengths[i], *rooms[at + 1:]])
+        put(i + 1, [*rooms, capacity - lengths[i]])
+
+    put(0, [])
+    return best
+
+
+def test_small_packings_are_the_best_or_one_more():
+    rng = np.random.default_rng(4)
+    extra = []
+    for _ in range(60):
+        lengths = np.sort(rng.integers(8, 70, 9))[::-1]
+        used = sum(times for times, _ in packing.packing_plan(lengths, 100))
+        extra.append(used - fewest_sequences(lengths.tolist(), 100))
+    assert set(extra) <= {0, 1} and sum(extra) <= 6
+
+
 def test_packed_pieces_hold_the_tokenizers_ids_without_gaps(docs, texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    rows = packing.pack_documents(docs, TOKENIZER, capacity=256, keep_ids=True).collect()
+    rows = packing.packed_token_ids(docs.coalesce(2), TOKENIZER, capacity=256, held_tokens=10_000).collect()
+    placed = packing.pack_documents(docs, TOKENIZER, capacity=256).collect()
+    assert sorted(r[:5] for r in rows) == sorted(r[:5] for r in placed)
+    assert_gapless(placed, 256, slack=1)
     wanted = Counter((i, tuple(tokenizer.encode(t, add_special_tokens=False).ids) + (0,)) for i, t in texts)
     ids = {}
     for r in sorted(rows, key=lambda r: r["start"]):
@@ -198,11 +248,7 @@ def test_packed_pieces_hold_the_tokenizers_ids_without_gaps(docs, texts):
         pieces = [(start, p) for (i, start), p in ids.items() if i == doc]
         assert all(len(p) == copies for _, p in pieces)
         assert sum((p[0] for _, p in sorted(pieces, key=lambda x: x[0])), []) == list(text_ids)
-    at = Counter()
-    for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
-        assert r["offset"] == at[r["sequence_id"]]
-        at[r["sequence_id"]] += r["length"]
-    assert max(at.values()) <= 256 and len(at) <= -(-sum(at.values()) // 256) + 2
+    assert_gapless(rows, 256, slack=8)
 
 
 def test_dominant_sets_and_best_fit_use_every_piece():

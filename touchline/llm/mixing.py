@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from touchline.sources.workspace import run_dir
 
@@ -74,18 +75,26 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
 def _slots(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     """Slots of the output shards and the block each one holds.
 
-    Each source's number of slots is given by its target, and its counts in the shards are drawn
-    multinomially. Slots are numbered through the shards; a source's slots map to its blocks
+    Each source's number of slots is given by its target. Shard by shard, counts of slots are drawn
+    multinomially by the shares that the sources have left; the last shard takes the rest, so every
+    source gets its number. A source's slots are numbered through the shards and map to its blocks
     through one permutation for each pass, so all blocks are used once before any is used again.
     """
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                rng = np.random.default_rng([seed, row.number])
-                counts = rng.multinomial(row.slots, np.full(shards, 1 / shards))
-                yield pd.DataFrame({"number": np.int32(row.number), "blocks": row.blocks, "shard": np.arange(shards),
-                                    "first": np.cumsum(counts) - counts, "count": counts})
+        held = list(batches)
+        if not held:
+            return
+        rows = pd.concat(held, ignore_index=True).sort_values("number", ignore_index=True)
+        rng, left = np.random.default_rng(seed), rows["slots"].to_numpy().copy()
+        for shard in range(shards):
+            counts, size = np.zeros_like(left), left.sum() // (shards - shard)
+            while counts.sum() < size:
+                rest = left - counts
+                counts = np.minimum(left, counts + rng.multinomial(size - counts.sum(), rest / rest.sum()))
+            yield pd.DataFrame({"number": rows["number"], "blocks": rows["blocks"], "shard": shard,
+                                "first": rows["slots"] - left, "count": counts})
+            left = left - counts
 
     @F.pandas_udf("long")
     def block_of(slot: pd.Series, blocks: pd.Series, number: pd.Series) -> pd.Series:
@@ -93,7 +102,7 @@ def _slots(sources: DataFrame, shards: int, seed: int) -> DataFrame:
         key = (number.to_numpy().astype(np.int64) * 1_000_003 + slot // blocks) * 65_537 + seed
         return pd.Series(permuted(slot % blocks, blocks, key))
 
-    drawn = (sources.where("slots > 0").select("number", "slots", "blocks")
+    drawn = (sources.where("slots > 0").select("number", "slots", "blocks").coalesce(1)  # a row per source
              .mapInPandas(draw, "number int, blocks long, shard long, first long, count long").where("count > 0"))
     return (drawn.repartition("number", "shard")
             .select("number", "blocks", "shard", F.explode(F.expr("sequence(first, first + count - 1)")).alias("slot"))
@@ -102,19 +111,23 @@ def _slots(sources: DataFrame, shards: int, seed: int) -> DataFrame:
 
 
 def draw_mix(docs: DataFrame, text_col: str = "text", source_col: str = "source", seed: int = 7,
-             block_words: int = BLOCK_WORDS, carry: Sequence[str | Column] = ()) -> tuple[DataFrame, DataFrame]:
+             block_words: int = BLOCK_WORDS, carry: Sequence[str | Column] = (),
+             order: Sequence[str | Column] = ()) -> tuple[DataFrame, DataFrame]:
     """Draw a mix of all ``docs``. Returns two tables.
 
     The first has a row per input row: ``row`` (its number), ``size`` in words, ``source_size``,
     ``target`` and the columns ``carry``. The second has the mix: for every ``shard`` and ``slot``
     the pieces of documents in its block, as ``row``, ``first_word``, ``words`` and ``pass``
     (0 the first time a block is used). Null texts have no words; null is a source of its own.
+
+    A source's documents follow each other by a hash of the text and the columns ``order``, so the same
+    documents give the same mix however they are stored. Rows equal in all of these can change places.
     """
     spark = docs.sparkSession
     path = run_dir(spark, "document-sizes")
     size = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(_WORD)).cast("long")
     (docs.select(*carry, F.col(source_col).alias("_source"), size.alias("size"),
-                 F.monotonically_increasing_id().alias("row")).write.parquet(path))
+                 F.xxhash64(text_col, *order).alias("_key"), F.monotonically_increasing_id().alias("row")).write.parquet(path))
     sized = spark.read.parquet(path)
     runs = max(1, sized.count() // RUN_DOCS)
 
@@ -128,13 +141,13 @@ def draw_mix(docs: DataFrame, text_col: str = "text", source_col: str = "source"
     shards = max(1, (sources.agg(F.sum("slots")).first()[0] or 0) // SHARD_SLOTS)
 
     placed = (sized.join(sources, F.col("_source").eqNullSafe(F.col("source")))
-              .withColumn("run", F.pmod(F.xxhash64("row"), F.lit(runs))))
+              .withColumn("run", F.pmod("_key", F.lit(runs))))
     # Offsets in a source's stream of words: sums over runs first, then within each run.
     before_run = (placed.groupBy("number", "run").agg(F.sum("size").alias("words")).withColumn(
         "before", F.sum("words").over(Window.partitionBy("number").orderBy("run")) - F.col("words"))
         .drop("words"))
-    within = Window.partitionBy("number", "run").orderBy("row")
-    pieces = (placed.where("size > 0").select("row", "size", "number", "run", "length")
+    within = Window.partitionBy("number", "run").orderBy("_key", "row")
+    pieces = (placed.where("size > 0").select("row", "_key", "size", "number", "run", "length")
               .withColumn("ahead", F.sum("size").over(within) - F.col("size"))
               .join(before_run, ["number", "run"])
               .withColumn("start", F.col("before") + F.col("ahead"))
@@ -145,7 +158,7 @@ def draw_mix(docs: DataFrame, text_col: str = "text", source_col: str = "source"
                       (F.col("to") - F.col("from")).alias("words")))
     # Slots come from one row per source, so their number is underestimated: never broadcast them.
     mix = _slots(sources, shards, seed).hint("merge").join(pieces, ["number", "block"]).drop("number", "block")
-    return placed.select("row", *[c for c in sized.columns if c not in ("row", "size", "_source")],
+    return placed.select("row", *[c for c in sized.columns if c not in ("row", "size", "_source", "_key")],
                          "size", "source_size", "target"), mix
 
 
@@ -153,7 +166,7 @@ def words_taken(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 seed: int = 7, block_words: int = BLOCK_WORDS) -> DataFrame:
     """How many words of every document the mix takes, repeats counted: the id column, ``size``,
     ``source_size``, ``target`` (of its source) and ``taken``."""
-    sized, mix = draw_mix(docs, text_col, source_col, seed, block_words, carry=[F.col(id_col).alias("_id")])
+    sized, mix = draw_mix(docs, text_col, source_col, seed, block_words, carry=[F.col(id_col).alias("_id")], order=[id_col])
     taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
     return (sized.join(taken, "row", "left")
             .select(F.col("_id").alias(id_col), "size", "source_size", "target",
@@ -172,7 +185,8 @@ def mixed_documents(docs: DataFrame, text_col: str = "text", source_col: str = "
     path = run_dir(spark, "mixed-documents")
     docs.withColumn("_mix_row", F.monotonically_increasing_id()).write.parquet(path)
     stored = spark.read.parquet(path)
-    rows, mix = draw_mix(stored, text_col, source_col, seed, block_words, carry=[F.col("_mix_row").alias("_id")])
+    plain = [f"`{f.name}`" for f in docs.schema if isinstance(f.dataType, AtomicType)]
+    rows, mix = draw_mix(stored, text_col, source_col, seed, block_words, carry=[F.col("_mix_row").alias("_id")], order=plain)
     spans = (mix.groupBy("row", "pass").agg(F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("_spans"))
              .join(rows.select("row", "_id", "size"), "row")
              .select(F.col("_id").alias("_mix_row"), "_spans", F.col("size").alias("_size")))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,11 @@ GROUP_PIECES = 250_000
 #: Id written after every document.
 SEPARATOR = 0
 
+#: Tokens that one task holds and packs at a time when token ids stay with their pieces.
+HELD_TOKENS = 25_000_000
+
 Plan = list[tuple[int, tuple[int, ...]]]
+Cut = Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, id_col: str = "doc_id",
@@ -32,7 +37,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, id_
     (from 0), ``start``, ``length``, ``ids_crc32`` (of the ids as little-endian 32-bit numbers)
     and, with ``keep_ids``, the ``ids`` in that form.
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
+    named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    schema = _piece_schema(docs, id_col) + ", ids binary" * keep_ids
+    return named.mapInPandas(_cut(tokenizer_path, capacity, keep_ids), schema).withColumnRenamed("id", id_col)
+
+
+def _piece_schema(docs: DataFrame, id_col: str) -> str:
+    return f"id {docs.schema[id_col].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
+
+
+def _cut(tokenizer_path: str, capacity: int, keep_ids: bool) -> Cut:
+    """Make pieces of batches with ``id`` and ``text``."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(tokenizer_path)
@@ -52,9 +67,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, id_
                 out.insert(0, "id", batch["id"].iloc[out.pop("at")].array)
                 yield out if keep_ids else out.drop(columns="ids")
 
-    schema = f"id {id_type}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
-    named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return named.mapInPandas(cut, schema).withColumnRenamed("id", id_col)
+    return cut
 
 
 def _dominant_sets(counts: np.ndarray, capacity: int) -> Plan:
@@ -151,24 +164,22 @@ def _place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, id_col: str = "doc_id",
-                   text_col: str = "text", keep_ids: bool = False,
-                   group_pieces: int = GROUP_PIECES) -> DataFrame:
-    """Pack all documents into as few sequences of at most ``capacity`` tokens as possible.
+                   text_col: str = "text", group_pieces: int = GROUP_PIECES) -> DataFrame:
+    """Find a place for every document in as few sequences of at most ``capacity`` tokens as possible.
 
     First, small sets of pieces that provably dominate every alternative become sequences for
     good (Martello and Toth's reduction); best-fit decreasing packs the rest. Pieces are dealt
     evenly over groups of about ``group_pieces``, one task each, whatever their documents.
 
     Returns the pieces of ``token_pieces`` with ``sequence_id`` and ``offset``; every sequence is
-    filled without gaps from offset 0. An empty table gives an empty result. The token pieces are
+    filled without gaps from offset 0. An empty table gives an empty result. The pieces' lengths are
     kept in the shared work folder, so that texts are tokenized once.
     """
     spark = docs.sparkSession
     path = run_dir(spark, "token-pieces")
-    (token_pieces(docs, tokenizer_path, capacity, id_col, text_col, keep_ids)
+    (token_pieces(docs, tokenizer_path, capacity, id_col, text_col)
      .withColumn("_row", F.monotonically_increasing_id()).write.parquet(path))
-    stored = spark.read.parquet(path)
-    pieces = stored.drop("ids")
+    pieces = spark.read.parquet(path)
     groups = max(1, round(pieces.count() / group_pieces))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
@@ -177,8 +188,43 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, i
         return group.assign(sequence_id=group["_group"] * 2 ** 40 + sequence, offset=offset).drop(columns="_group")
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    packed = (pieces.withColumn("_group", F.pmod(F.xxhash64("_row"), F.lit(groups)))
-              .groupBy("_group").applyInPandas(pack, f"{schema}, sequence_id long, offset long"))
-    if keep_ids:
-        packed = packed.join(stored.select("_row", "ids"), "_row")
-    return packed.drop("_row")
+    return (pieces.withColumn("_group", F.pmod(F.xxhash64("_row"), F.lit(groups)))
+            .groupBy("_group").applyInPandas(pack, f"{schema}, sequence_id long, offset long").drop("_row"))
+
+
+def packed_token_ids(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, id_col: str = "doc_id",
+                     text_col: str = "text", held_tokens: int = HELD_TOKENS) -> DataFrame:
+    """The pieces of all documents with their token ``ids``, packed as by ``pack_documents``.
+
+    Token ids take more room than the text, so they are never shuffled or stored on the way: each task
+    packs the documents it reads, about ``held_tokens`` at a time. Every such share can leave one
+    sequence part-filled, one in ten thousand at the default size.
+    """
+    cut = _cut(tokenizer_path, capacity, keep_ids=True)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        used = TaskContext.get().partitionId() * 2 ** 40
+
+        def placed(held: list[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            nonlocal used
+            sequence, offset = _place(np.concatenate([p["length"].to_numpy() for p in held]), capacity)
+            at = 0
+            for pieces in held:
+                own = slice(at, at + len(pieces))
+                yield pieces.assign(sequence_id=used + sequence[own], offset=offset[own])
+                at += len(pieces)
+            used += int(sequence.max(initial=-1)) + 1
+
+        held, tokens = [], 0
+        for pieces in cut(batches):
+            held.append(pieces)
+            tokens += int(pieces["length"].sum())
+            if tokens >= held_tokens:
+                yield from placed(held)
+                held, tokens = [], 0
+        if held:
+            yield from placed(held)
+
+    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+            .mapInPandas(run, _piece_schema(docs, id_col) + ", ids binary, sequence_id long, offset long")
+            .withColumnRenamed("id", id_col))

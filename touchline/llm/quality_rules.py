@@ -123,12 +123,12 @@ def ablations(ledger: DataFrame, policies: Mapping[str, Sequence[str]] = POLICIE
 def accepted_documents(docs: DataFrame, policy: Sequence[str] = POLICIES["v2"], text_col: str = "text",
                        rules: Mapping[str, str] = RULES) -> DataFrame:
     """The rows of ``docs`` whose failure bits a policy leaves in, all columns unchanged."""
-    measured = docs.select(*[F.col(f"`{c}`") for c in docs.columns],
-                           measurements(F.col(text_col)).alias("_measured"))
+    every = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    measured = docs.select(every.alias("row"), measurements(F.col(text_col)).alias("measured"))
     failed = _failed_bits(map(_on_struct, rules.values()))
-    return measured.where(passes(failed, policy, rules)).drop("_measured")
+    return measured.where(passes(failed, policy, rules)).select("row.*")
 
 
 def _on_struct(condition: str) -> str:
-    """A rule's condition on the columns, for measurements held in the struct ``_measured``."""
-    return " ".join(f"_measured.{word}" if word in MEASURES else word for word in condition.split())
+    """A rule's condition on the columns, for measurements held in the struct ``measured``."""
+    return " ".join(f"measured.{word}" if word in MEASURES else word for word in condition.split())
