@@ -1,5 +1,7 @@
 """Learned operators by held-out accuracy, vector search against brute force, and page texts."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -130,3 +132,37 @@ def test_weights_learned_from_marked_pages_find_the_marked_text():
              f"</p></article><div>{prose(i, 3)}</div></body>" for i in range(30)]
     weights = page_text.learn_weights(pages)
     assert page_text.main_text(pages[3], weights) == f"{prose(3, 5)} {prose(3, 60)}"
+
+
+def test_learned_weights_find_text_that_default_weights_miss():
+    # Made-up pages: authors marked the text of some; the same blurb stands beside it on all.
+    def page(i, mark):
+        blurb = f'<div class="teaser-row"><p>{prose(i, 40)}</p><p>{prose(i + 50, 30)}</p></div>'
+        return f"<body>{blurb}<{mark}><h1>{prose(i + 100, 5)}</h1><div>{prose(i + 150, 90)}</div></{mark}>{blurb}</body>"
+
+    weights = page_text.learn_weights([page(i, "article") for i in range(20)])
+    wanted = f"{prose(130, 5)} {prose(180, 90)}"
+    assert page_text.main_text(page(30, "div"), weights) == wanted
+    assert page_text.main_text(page(30, "div"), page_text.PageWeights()) != wanted
+
+
+def test_best_stretch_matches_trying_all():
+    rng = np.random.default_rng(3)
+    weights = page_text.PageWeights(tags={"b": -3.0, "i": -1.0, "u": -0.5})
+    for _ in range(200):
+        tokens = [rng.choice(["<b>", "<i>", "<u>", "x", "y z"]) for _ in range(12)]
+        worth = {"<b>": -3.0, "<i>": -1.0, "<u>": -0.5, "x": 1, "y z": 2}
+        html = " ".join(tokens)
+        best = max([sum(worth[t] for t in tokens[a:b]) for a in range(12) for b in range(a + 1, 13)] + [0])
+        text = page_text.main_text(html, weights)
+        chosen = [" ".join(t for t in tokens[a:b] if "<" not in t) for a in range(12) for b in range(a + 1, 13)
+                  if sum(worth[t] for t in tokens[a:b]) == best]
+        assert text in chosen or (not text and best == 0)
+
+
+def test_broken_pages_take_no_longer():
+    start = time.perf_counter()
+    assert page_text.main_text('<div class="ad">' * 1000 + "deep words", page_text.PageWeights()) == "deep words"
+    for html in ("<a " * 350_000, '<a href="' * 100_000, "<!" * 300_000, "<script" * 100_000, "<div>" * 50_000):
+        page_text.main_text(html, page_text.PageWeights())
+    assert time.perf_counter() - start < 20

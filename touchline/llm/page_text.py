@@ -34,7 +34,8 @@ PLACE_NAMES = frozenset("""area bar block bottom box container content inner lef
 
 #: What the score of a stretch inside an element named as no main text counts, against text outside it.
 #: Such an element is left out of the text around it, but wins if it holds nearly all of the page.
-SIDE_SHARE = 0.1
+#: However deep such elements are nested, the score counts something.
+SIDE_SHARE, LEAST_SHARE = 0.1, 1e-6
 
 #: Elements that mark the main text, where an author used one.
 MAIN_ELEMENTS = ("article", "main")
@@ -59,24 +60,40 @@ _ENDED_BY = {
 }
 _TABLE_PARTS = frozenset(("table", "tr", *_CELLS, *_ROWS))
 _RAW = "script|style|noscript|template|textarea|title|svg|iframe"
+#: Attributes: a quoted value can hold any character; elsewhere a tag ends at the next angle bracket. Nothing
+#: is tried twice, so pages of unclosed tags take no longer than others.
+_ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*"|'[^']*')|[^<>])*+"""
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b{_ATTRIBUTES}>.*?(?:</\1\s*+>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/<>]*+)({_ATTRIBUTES})>|<[!?/][^<>]*+>", re.S | re.I)
+_CLASS = re.compile(r"""(?<![\w-])class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAMED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _NAME_PART = re.compile(r"(?<!has-)(?<!no-)(?<!with-)(?<!without-)\b[a-z]+(?=\b|_|\d)")
 
 
 @dataclass(frozen=True)
 class PageWeights:
-    """What a word adds to a stretch, and what each tag adds (below zero; ``other`` if unknown)."""
+    """What a word adds to a stretch, and what each tag adds (below zero; ``other`` if unknown).
+
+    ``tags`` has weights of element names, and of classes with a dot before them."""
 
     word: float = 1.0
     tags: dict[str, float] = field(default_factory=dict)
     other: float = -0.25
 
-    def tag(self, name: str) -> float:
-        # The bounds of a marked main text are never inside it.
-        return -30.0 if name in MAIN_ELEMENTS else self.tags.get(name, self.other)
+    def tag(self, label: str) -> float:
+        """The weight of a tag, given its name and classes: that of the known class that counts most
+        against it, or else of the name."""
+        name, *classes = label.split(" ")
+        if name in MAIN_ELEMENTS:  # the bounds of a marked main text are never inside it
+            return -30.0
+        return min([self.tags[c] for c in classes if c in self.tags], default=self.tags.get(name, self.other))
+
+
+def _label(name: str, attributes: str) -> str:
+    """An element's name and its classes, each with a dot before it."""
+    found = _CLASS.search(attributes) if attributes else None
+    return " ".join([name, *("." + c for c in "".join(filter(None, found.groups())).lower().split())]) if found else name
 
 
 def _is_named_side(name: str, attributes: str, in_main: bool) -> bool:
@@ -103,6 +120,7 @@ class _OpenElements:
 
     def __init__(self):
         self.names: list[str] = []
+        self.labels: list[str] = []
         self.parts: list[int | None] = []
         self.count: Counter = Counter()
 
@@ -110,14 +128,15 @@ class _OpenElements:
     def part(self) -> int | None:
         return self.parts[-1] if self.parts else 0
 
-    def push(self, name: str, part: int | None) -> None:
+    def push(self, name: str, label: str, part: int | None) -> None:
         self.names.append(name)
+        self.labels.append(label)
         self.parts.append(part)
         self.count[name] += 1
 
     def _cut(self, at: int) -> None:
         self.count.subtract(self.names[at:])
-        del self.names[at:], self.parts[at:]
+        del self.names[at:], self.labels[at:], self.parts[at:]
 
     def _last(self, wanted: tuple[str, ...], bounds: tuple[str, ...]) -> int | None:
         if any(self.count[name] for name in wanted):
@@ -136,23 +155,25 @@ class _OpenElements:
         while (at := self._last(ended, bounds)) is not None:
             self._cut(at)
 
-    def end(self, name: str) -> None:
-        """End the last open ``name`` and all within it; inline elements end alone."""
+    def end(self, name: str) -> str:
+        """End the last open ``name`` and all within it; inline elements end alone. Returns its label."""
         bounds = () if name in _TABLE_PARTS else ("ul", "ol", *_CELLS) if name == "li" else _CELLS
         at = self._last((name,), ("table",) if name in _TABLE_PARTS else bounds)
         if at is None:
-            return
+            return name
+        label = self.labels[at]
         if name not in _INLINE:
             self._cut(at)
-            return
+            return label
         own, around = self.parts[at], self.parts[at - 1] if at else 0
         self.parts[at:] = [around if part == own else part for part in self.parts[at:]]
-        del self.names[at], self.parts[at]
+        del self.names[at], self.labels[at], self.parts[at]
         self.count[name] -= 1
+        return label
 
 
 def page_parts(html: str) -> list[tuple[float, list[tuple[str, str]]]]:
-    """A page's tags (kind "tag", names in lower case) and stretches of text (kind "text") in order,
+    """A page's tags (kind "tag", with name and classes in lower case) and stretches of text (kind "text") in order,
     without comments, scripts and elements that hold no main text.
 
     The first part is the page without elements named as no main text; each of those is a part of
@@ -173,29 +194,29 @@ def page_parts(html: str) -> list[tuple[float, list[tuple[str, str]]]]:
             continue
         if m[2]:
             before = opened.part
-            opened.end(name)
+            label = opened.end(name)
             if opened.part == before:
-                add("tag", name)
+                add("tag", label)
             continue
         opened.start(name)
         if name in MAIN_ELEMENTS and "comment" not in m[4]:
             opened.parts = [0] * len(opened.parts)  # side elements around it were never closed
-        inside = opened.part
+        inside, label = opened.part, _label(name, m[4])
         if name in _VOID or m[4].endswith("/"):
-            add("tag", name)
+            add("tag", label)
             continue
         if name in SIDE_ELEMENTS and name != "form":
             part = None
         elif inside is not None and (name == "form" or _is_named_side(
                 name, m[4], any(opened.count[main] for main in MAIN_ELEMENTS))):
             part = len(parts)
-            parts.append((parts[inside][0] * SIDE_SHARE, []))
+            parts.append((max(LEAST_SHARE, parts[inside][0] * SIDE_SHARE), []))
         else:
             part = inside
-            add("tag", name)
+            add("tag", label)
         if part != inside and name not in _INLINE:
             add("text", " ")
-        opened.push(name, part)
+        opened.push(name, label, part)
     if at < len(html):
         add("text", unescape(html[at:]))
     return parts
@@ -217,19 +238,19 @@ def main_text(html: str, weights: PageWeights) -> str:
                 top, best_range = score, (start, i + 1)
         if best_range:
             best, found = top * share, tokens[slice(*best_range)]
-    parts = [value if kind == "text" else "" if value in _INLINE else " " for kind, value in found]
+    parts = [value if kind == "text" else "" if value.split(" ")[0] in _INLINE else " " for kind, value in found]
     return " ".join("".join(parts).split())
 
 
 def learn_weights(pages: list[str]) -> PageWeights:
     """Weights from pages whose author marked the main text with one ``article`` or ``main``.
 
-    A token's weight is the log of how much commoner it is inside than outside, among what is left
-    of a page without its side elements and with those counted as outside. Bounds keep a word of text
-    worth more than the tags of its own line, and less than those of a link in a list; without marked
-    pages the defaults hold.
+    A tag or class commoner outside the main text than words are counts against a stretch: the log of how
+    much commoner it is, for each of the words that follow it on average. So an element that belongs
+    elsewhere costs more than its words bring. All others cost little. Without marked pages the
+    defaults hold.
     """
-    inside, outside = Counter(), Counter()
+    inside, outside, followed = Counter(), Counter(), Counter()
     for html in pages:
         lowered = html.lower()
         marks = [name for name in MAIN_ELEMENTS if lowered.count(f"<{name}") == 1]
@@ -237,19 +258,29 @@ def learn_weights(pages: list[str]) -> PageWeights:
             continue
         start = lowered.index(f"<{marks[0]}")
         end = lowered.find(f"</{marks[0]}", start)
-        for part, seen in ((html[start:end if end > 0 else None], inside), (html[:start], outside),
-                           (html[end:] if end > 0 else "", outside)):
-            seen.update(m[3].lower() for m in _TOKEN.finditer(part) if m[3] and not m[2])
-            seen[""] += len(_TOKEN.sub(" ", part).split())
-    if not inside:
+        end = end if end > 0 else len(html)
+        labels: list[str] = []
+        at = 0
+        for m in [*_TOKEN.finditer(html), None]:
+            words = len(html[at:m.start() if m else None].split())
+            seen = inside if start < at <= end else outside
+            seen[""] += words
+            for label in labels:
+                seen[label] += 1
+                followed[label] += words
+            if m:
+                at = m.end()
+                name, *classes = _label(m[3].lower(), m[4]).split(" ") if m[3] and not m[2] else [""]
+                labels = classes or [name] * bool(name)
+    if not inside[""]:
         return PageWeights()
-    total_in, total_out = sum(inside.values()), sum(outside.values()) + 1
 
-    def weight(name: str) -> float:
-        return math.log((inside[name] + 1) / total_in * total_out / (outside[name] + 1))
+    def odds(name: str) -> float:
+        return math.log((outside[name] + 1) / (inside[name] + 1))
 
-    tags = {name: min(-0.1, max(-0.4, weight(name) - weight(""))) for name in {*inside, *outside} - {""}}
-    return PageWeights(word=min(2.0, max(1.0, weight(""))), tags=tags)
+    tags = {name: -max(0.1, (odds(name) - odds("")) * followed[name] / (inside[name] + outside[name]))
+            for name in {*inside, *outside} - {""} if inside[name] + outside[name] > 1}
+    return PageWeights(tags=tags)
 
 
 def fit_page_weights(pages: DataFrame, html_col: str = "html", fit_pages: int = FIT_PAGES) -> PageWeights:
@@ -262,7 +293,7 @@ def fit_page_weights(pages: DataFrame, html_col: str = "html", fit_pages: int =
 
 def extract_text(pages: DataFrame, weights: PageWeights, html_col: str = "html", text_col: str = "text") -> DataFrame:
     """``pages`` with the main text in place of the html. It is empty if there is none or the html is
-    null. Other columns stay, but for one already named ``text_col``."""
+    null. Repeated rows stay repeated. Other columns stay, but for one already named ``text_col``."""
 
     @F.pandas_udf("string")
     def text(html: pd.Series) -> pd.Series:
