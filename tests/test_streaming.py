@@ -26,7 +26,8 @@ def test_live_standings_restart(spark, small_dir, scratch):
     live_standings.run_live_standings(spark, src, table, ckpt, max_files_per_trigger=1)
     for f in files[2:]:
         os.link(os.path.join(staged, f), os.path.join(src, f))
-    live_standings.run_live_standings(spark, src, table, ckpt, max_files_per_trigger=1)
+    live_standings.run_live_standings(spark, src, table, ckpt, max_files_per_trigger=1, whole_every=2)
+    assert os.path.isdir(os.path.join(table, "kind=whole", "version=2"))
     got = live_standings.read_live_standings(spark, table).collect()
     played = status.played_matches(sides.tidy_team_matches(fx))
     expected = standings.team_season_totals(played).collect()
@@ -50,3 +51,18 @@ def test_match_ingest_restart(spark, small_dir, scratch):
     batch_rows, batch_bad = match_lines.ingest_match_lines(lines, "2022-03-13")
     assert_same_rows(rows.drop("match_id").collect(), batch_rows.drop("match_id").collect())
     assert_same_rows(match_ingest.read_quarantine(spark, root, "2022-03-13").collect(), batch_bad.collect())
+
+
+def test_two_streams_into_one_folder_keep_all_rows(spark, small_dir, scratch):
+    lines = read_table(spark, small_dir, "match_csv_lines")
+    staged, root = os.path.join(scratch, "lines"), os.path.join(scratch, "out")
+    files = _split_copy(lines, staged, 2)
+    for i, name in enumerate(files):
+        src = os.path.join(scratch, f"src{i}")
+        os.makedirs(src)
+        os.link(os.path.join(staged, name), os.path.join(src, name))
+        match_ingest.run_match_ingest(spark, src, root, "2022-03-13", os.path.join(scratch, f"ckpt{i}"))
+    rows = match_ingest.read_ingested_rows(spark, root, "2022-03-13")
+    batch_rows, batch_bad = match_lines.ingest_match_lines(lines, "2022-03-13")
+    assert rows.select("match_id").distinct().count() == rows.count() == batch_rows.count()
+    assert_same_rows(match_ingest.read_quarantine(spark, root, "2022-03-13").collect(), batch_bad.collect())

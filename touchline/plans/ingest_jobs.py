@@ -16,7 +16,7 @@ from touchline.schema import (
     FIXTURE_SCHEMA,
     NATION_RATING_SCHEMA,
 )
-from touchline.operators import sides, standings, status
+from touchline.operators import standings
 from touchline.sources import csv_files, match_lines, snapshots, workspace
 from touchline.sources.tables import read_table
 
@@ -88,7 +88,4 @@ def load_downloads(spark: SparkSession, matches: str, clubs: str, nations: str,
 
 def stored_season_standings(spark: SparkSession, root: str, load_date) -> DataFrame:
     """Final tables of the league seasons completed by ``load_date``, from the fixtures stored that day."""
-    stored = snapshots.read_snapshot(spark, f"{root}/fixtures", load_date, FIXTURE_SCHEMA)
-    tidy = sides.tidy_team_matches(stored)
-    return standings.season_standings(
-        status.completed_season_matches(status.played_matches(tidy), status.upcoming_matches(tidy, load_date)))
+    return standings.season_standings(base.completed(spark, snapshots.StoredDay(root, load_date), load_date))

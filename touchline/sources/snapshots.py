@@ -8,12 +8,22 @@ folder, and other dates stay intact. Reading pins one date, which Spark prunes t
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+@dataclass(frozen=True)
+class StoredDay:
+    """The tables stored under ``root`` on one load date. Every job takes it in place of a data folder, and
+    then reads that day's snapshots."""
+
+    root: str
+    load_date: str | dt.date
+
+
 def with_snapshot_schema(schema: T.StructType) -> T.StructType:
     """``schema`` with a trailing ``snapshot_date`` column."""
     return T.StructType(list(schema.fields) + [T.StructField("snapshot_date", T.DateType())])

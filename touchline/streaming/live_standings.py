@@ -2,9 +2,10 @@
 
 The running totals per (league, season, team) live in Spark's state store,
 checkpointed with the stream's offsets, so a restart resumes exactly after the
-last committed batch: nothing is lost or counted twice. After every batch the
-full table of totals is written as a new version of the output table, keyed
-by batch id; a replayed batch overwrites its own version.
+last committed batch: nothing is lost or counted twice. Every batch adds the
+new totals of the teams it changed to the output table, and now and then a copy
+of the whole table, from which readers start. Both are keyed by batch id, so a
+replayed batch overwrites its own.
 """
 
 from __future__ import annotations
@@ -31,16 +32,24 @@ def live_totals(fixture_rows: DataFrame) -> DataFrame:
     )
 
 
-def _write_version(table: str):
+#: Batches after which the whole table is written again.
+WHOLE_EVERY = 20
+
+
+def _write_changes(table: str, whole_every: int):
+    def put(rows: DataFrame, kind: str, batch_id: int) -> None:
+        rows.select(*LIVE_COLUMNS).write.mode("overwrite").parquet(f"{table}/kind={kind}/version={batch_id}")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("version", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(table))
+        put(batch, "changes", batch_id)
+        if batch_id and batch_id % whole_every == 0:
+            put(read_live_standings(batch.sparkSession, table, up_to=batch_id), "whole", batch_id)
     return write
 
 
 def run_live_standings(spark: SparkSession, source: str, table: str, checkpoint: str,
-                       file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
+                       file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                       whole_every: int = WHOLE_EVERY) -> None:
     """Process every fixture file available under ``source`` and update
     ``table``; rerunning with the same ``checkpoint`` continues from where the
     previous run stopped."""
@@ -50,22 +59,29 @@ def run_live_standings(spark: SparkSession, source: str, table: str, checkpoint:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     totals = live_totals(reader.parquet(source))
-    query = (totals.writeStream.outputMode("complete")
+    query = (totals.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(_write_version(table))
+             .foreachBatch(_write_changes(table, whole_every))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
 
 
-def read_live_standings(spark: SparkSession, table: str) -> DataFrame:
-    """The latest version of the live table."""
+def read_live_standings(spark: SparkSession, table: str, up_to: int | None = None) -> DataFrame:
+    """The live table after its latest batch, or after batch ``up_to``: the last whole copy and the changes
+    since. Older files are skipped by their folder names."""
     schema = T.StructType([
         T.StructField("league", T.StringType()), T.StructField("season", T.StringType()),
         T.StructField("team", T.StringType()), T.StructField("game_played", T.LongType()),
         T.StructField("points", T.LongType()), T.StructField("goal_diff", T.LongType()),
-        T.StructField("version", T.LongType()),
+        T.StructField("kind", T.StringType()), T.StructField("version", T.LongType()),
     ])
     df = spark.read.schema(schema).parquet(table)
-    latest = df.agg(F.max("version")).scalar()
-    return df.filter(F.col("version") == latest).select(*LIVE_COLUMNS)
+    if up_to is not None:
+        # A whole copy of this very batch can be left from a run that was stopped.
+        df = df.filter((F.col("version") < up_to) | (F.col("version") == up_to) & (F.col("kind") == "changes"))
+    whole = df.filter("kind = 'whole'").agg(F.max("version")).first()[0]
+    if whole is not None:
+        df = df.filter((F.col("version") > whole) | (F.col("version") == whole) & (F.col("kind") == "whole"))
+    latest = F.max_by(F.struct("game_played", "points", "goal_diff"), "version").alias("t")
+    return df.groupBy("league", "season", "team").agg(latest).select("league", "season", "team", "t.*")
