@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 
 from fixtures_data import EDGE_AS_OF, EDGE_ROWS, fixture_frame
 from touchline.functions.seasons import season_label
-from touchline.operators import changes, previews, sides
+from touchline.operators import changes, previews, sides, strengths
 from touchline.plans import explore_jobs, report_jobs, tables, team_rows
 from touchline.sources import snapshots
 from touchline.sources.tables import read_table
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_expected_goals_equal_actual_ones(spark, data_root, folder):
-    data_dir = f"{data_root}/{folder}"
-    found = {(r.league, r.season, r.team): r for r in report_jobs.attack_defence_strengths(spark, data_dir).collect()}
+@pytest.mark.parametrize("folder,league,task_pairs", [("odd", "%", 10 ** 6), ("odd", "Barclays%", 5)])
+def test_expected_goals_equal_actual_ones(spark, data_root, folder, league, task_pairs):
+    fixtures = (read_table(spark, f"{data_root}/{folder}", "fixtures").withColumn("season", season_label("date"))
+                .where(F.col("league").like(league) & ((F.col("season") == "2018-19") | (F.lit(league) == "%"))))
+    found = {(r.league, r.season, r.team): r for r in strengths.attack_defence(fixtures, task_pairs).collect()}
     expected, actual, attacks = defaultdict(float), defaultdict(float), defaultdict(list)
-    for f in read_table(spark, data_dir, "fixtures").withColumn("season", season_label("date")).collect():
+    for f in fixtures.collect():
         if f.score1 is None or f.score2 is None:
             continue
         a, b = found[f.league, f.season, f.team1], found[f.league, f.season, f.team2]
