@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from documents import no_documents, odd_documents, prose
-from touchline.llm import decontamination
+from touchline.llm import decontamination, suffixes
 
 TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -72,5 +72,5 @@ def test_longest_matches_and_their_places(docs, tests):
 
 def test_suffix_array_orders_all_suffixes():
     values = np.random.default_rng(0).integers(0, 3, 500).astype(np.uint64)
-    order = decontamination.suffix_array(values, 500)
+    order = suffixes.suffix_array(values, 500)
     assert order.tolist() == sorted(range(500), key=lambda i: values[i:].tolist())

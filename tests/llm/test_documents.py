@@ -105,7 +105,16 @@ def test_links_join_every_pair_within_the_radius(spark):
     assert groups[0] == groups[1]
 
 
-def test_removed_passages_match_comparing_all_windows(docs, texts):
+@pytest.mark.parametrize("prefix_runs", [5_000, 1])  # subtrees for all prefixes, and full-length prefixes for most
+def test_removed_passages_match_comparing_all_windows(spark, monkeypatch, prefix_runs):
+    monkeypatch.setattr(passages, "PREFIX_RUNS", prefix_runs)
+    monkeypatch.setattr(passages, "GROUP_RUNS", 10)
+    # One passage between different words in many documents, and parts of it in others.
+    shared = prose(50, 70).split()
+    more = [(i, " ".join([prose(i, i % 60), *shared[i % 7:70 - i % 11], prose(-i, 40)]), None, None, None, None, None, None)
+            for i in range(100, 130)]
+    docs = odd_documents(spark).unionByName(spark.createDataFrame(more, odd_documents(spark).schema)).cache()
+    texts = [(r["doc_id"], r["text"] or "") for r in docs.collect()]
     first = {}
     split = [(i, re.findall(WORD, t)) for i, t in texts]
     for i, words in split:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.suffixes import common_length, suffix_array
 from touchline.llm.tokens import steps
 from touchline.llm.words import Stretches, terms
 
@@ -32,23 +33,6 @@ _SLOTS = 1 << 22
 _TEXT_END, _TEST_END = np.uint64(0), np.uint64(1)
 
 
-def suffix_array(values: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of ``values`` in the order of what follows them, compared over ``depth`` values at
-    least. Each turn doubles the length compared."""
-    order = np.argsort(values, kind="stable")
-    rank = np.empty(len(values), dtype=np.int64)
-    new = values[order]
-    rank[order] = np.concatenate([[0], np.cumsum(new[1:] != new[:-1])])
-    known = 1
-    while known < depth and len(values) and rank.max() < len(values) - 1:
-        after = np.concatenate([rank[known:] + 1, np.zeros(min(known, len(rank)), dtype=np.int64)])
-        new = rank * (len(rank) + 1) + after
-        order = np.argsort(new, kind="stable")
-        rank[order] = np.concatenate([[0], np.cumsum(new[order][1:] != new[order][:-1])])
-        known *= 2
-    return order
-
-
 class TestTexts:
     """Test texts whose passages are ``window`` words long, ready to be looked up."""
 
@@ -68,19 +52,6 @@ class TestTexts:
         self.grams[Stretches(self.values)(at, at + self.gram) % np.uint64(_SLOTS)] = True
 
 
-def _common(a: Stretches, at: np.ndarray, b: Stretches, bt: np.ndarray, most: np.ndarray) -> np.ndarray:
-    """How many values two suffixes have in common, ``most`` at most."""
-    length = np.zeros(len(at), dtype=np.int64)
-    step = 1 << int(most.max(initial=0)).bit_length()
-    while step:
-        longer = length + step
-        fits = np.flatnonzero(longer <= most)
-        same = a(at[fits], at[fits] + longer[fits]) == b(bt[fits], bt[fits] + longer[fits])
-        length[fits[same]] = longer[fits[same]]
-        step >>= 1
-    return length
-
-
 class Shard:
     """The suffix array of some documents' words, without stretches that can't hold a passage."""
 
@@ -114,7 +85,7 @@ class Shard:
 
         def compare(rank: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             at, t = self.order[rank], asked[which]
-            same = _common(self.stretch, at, tested, t, np.minimum(size - at, tests.left[t]))
+            same = common_length(self.stretch, at, tested, t, np.minimum(size - at, tests.left[t]))
             after = np.where(at + same < size, self.values[np.minimum(at + same, size - 1)], _TEXT_END)
             return same, after < tests.values[t + same]
 
@@ -137,7 +108,7 @@ class Shard:
         # Suffixes with a whole passage in common are neighbours.
         a, b = self.order[:-1], self.order[1:]
         room = np.minimum(len(self.values) - np.maximum(a, b), tests.window)
-        same = _common(self.stretch, a, self.stretch, b, room) >= tests.window
+        same = common_length(self.stretch, a, self.stretch, b, room) >= tests.window
         family = np.concatenate([[0], np.cumsum(~same)]) if len(self.order) else np.empty(0, np.int64)
         of_test = np.unique(np.column_stack([family[rank[found]], tests.owner[asked[found]]]), axis=0)
         member = np.flatnonzero(np.isin(family, of_test[:, 0]))

@@ -1,23 +1,25 @@
 """Remove passages that an earlier document already has, word for word.
 
-The suffixes of all documents form a tree of word sequences. It is built one level at a time and
-only where it branches: suffixes are split by a prefix of 20 words, then, where a prefix goes on in
-different ways in different documents, by one of 50 words. Nodes that deep, with several documents
-below them, are the repeated passages.
+Suffixes of the documents are dealt by their prefixes into groups that fit in memory, and each group builds
+its part of the suffix tree. Inner nodes at least a window deep are the maximal repeats. Two things keep the
+groups small. Of the 20-word prefixes that start in a window, the one with the least hash stands for the
+window; only prefixes found in several documents go on, and equal surroundings go on once. And where a
+prefix still has too many suffixes, it is made as long as the window, which leaves one node to a group.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.suffixes import suffix_array
 from touchline.llm.tokens import steps
+from touchline.llm.words import Stretches, Words
 
 #: Words of the short prefixes.
 PREFIX_WORDS = 20
@@ -25,72 +27,34 @@ PREFIX_WORDS = 20
 #: Places over which the windows of one node are spread.
 SALTS = 32
 
-_SPACES = np.zeros(256, dtype=bool)
-_SPACES[[9, 10, 11, 12, 13, 32]] = True
-_BYTE_VALUES = np.random.default_rng(3).integers(0, 2 ** 63, 256, dtype=np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(int(_ODD), -1, 2 ** 64))
+#: Stretches of text that one task builds subtrees of, about, and those of one prefix at most.
+GROUP_RUNS, PREFIX_RUNS = 20_000, 5_000
 
 
-@lru_cache(maxsize=1)
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.concatenate([[np.uint64(1)], np.full(count, base)]).cumprod(dtype=np.uint64)
-                 for base in (_ODD, _INVERSE))
+def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of all windows that lie in one text, and the number of that text."""
+    count = np.maximum(0, np.diff(words.first) - window + 1)
+    text = np.repeat(np.arange(len(count)), count)
+    return np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count) + words.first[text], text
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-class _Sums:
-    """Hashes of any stretches of a sequence of 64-bit values, from running sums."""
-
-    def __init__(self, values: np.ndarray):
-        up, self._down = _powers(1 << max(20, len(values).bit_length()))
-        self._sums = np.concatenate([[np.uint64(0)], np.cumsum(values * up[: len(values)], dtype=np.uint64)])
-
-    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return _mixed((self._sums[end] - self._sums[start]) * self._down[start])
-
-
-class Words:
-    """The words of some UTF-8 texts: a hash of each word, and where each text's words start."""
-
-    def __init__(self, texts: list[bytes]):
-        data = np.frombuffer(b" ".join([b"", *texts, b""]), dtype=np.uint8)
-        space = _SPACES[data]
-        starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
-        ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
-        text_starts = np.cumsum([1, *(len(t) + 1 for t in texts)])
-        self.first = np.searchsorted(starts, text_starts)
-        self.stretch = _Sums(_Sums(_BYTE_VALUES[data])(starts, ends))
-
-    def windows(self, window: int) -> tuple[np.ndarray, np.ndarray]:
-        """Starts of all windows that lie in one text, and the number of that text."""
-        count = np.maximum(0, np.diff(self.first) - window + 1)
-        text = np.repeat(np.arange(len(count)), count)
-        return np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count) + self.first[text], text
-
-
-def _runs(words: Words, window: int) -> tuple[np.ndarray, ...]:
+def _runs(words: Words, stretch: Stretches, window: int) -> tuple[np.ndarray, ...]:
     """Windows in runs that share their least prefix.
 
     Of the short prefixes that start in a window, the one with the least hash stands for it; the same
     window picks the same prefix in every document. Returns for each run: the prefix, the hash of all
     its words, the text, the first window in it and the number of windows.
     """
-    starts, text = words.windows(window)
+    starts, text = _windows(words, window)
     if not len(starts):
         return tuple(np.empty(0, dtype=np.int64) for _ in range(5))
     at = np.arange(words.first[-1] - PREFIX_WORDS + 1)
-    prefixes = words.stretch(at, at + PREFIX_WORDS)
+    prefixes = stretch(at, at + PREFIX_WORDS)
     picked = starts + np.lib.stride_tricks.sliding_window_view(prefixes, window - PREFIX_WORDS + 1)[starts].argmin(1)
     begins = np.flatnonzero(np.concatenate([[True], (picked[1:] != picked[:-1]) | (text[1:] != text[:-1])]))
     count = np.diff(np.append(begins, len(starts)))
     first, text = starts[begins], text[begins]
-    content = words.stretch(first, first + count - 1 + window) + count.astype(np.uint64)
+    content = stretch(first, first + count - 1 + window) + count.astype(np.uint64)
     return prefixes[picked[begins]].view(np.int64), content.view(np.int64), text, first - words.first[text], count
 
 
@@ -101,6 +65,32 @@ def _batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield batch.iloc[low:high]
 
 
+def _deep_nodes(runs: pd.DataFrame, window: int) -> pd.DataFrame:
+    """The inner nodes, at least ``window`` words deep, of the suffix trees of some stretches of text.
+
+    Returns each window below such a node whose document isn't the one with the smallest id there."""
+    runs = runs.sort_values(["id", "version", "start"], ignore_index=True)
+    parts = [np.frombuffer(w, "<u4").astype(np.uint64) + np.uint64(1) for w in runs["words"]]
+    sizes = np.array([len(p) + 1 for p in parts])
+    values = np.zeros(sizes.sum(), dtype=np.uint64)  # a 0 ends each stretch
+    first = np.cumsum(sizes) - sizes
+    owner = np.repeat(np.arange(len(parts)), sizes)
+    values[np.arange(len(values)) != (first + sizes - 1)[owner]] = np.concatenate(parts)
+    order = suffix_array(values, window)
+    order = order[(first + sizes - 1)[owner[order]] - order >= window]  # suffixes that reach the depth
+    stretch = Stretches(values)
+    key = stretch(order, order + window)
+    node = np.concatenate([[0], np.cumsum(key[1:] != key[:-1])])
+    # Stretches are sorted by id, so the first one below a node is the smallest document's.
+    least = np.full(node[-1] + 1, len(parts))
+    np.minimum.at(least, node, owner[order])
+    ids, _ = pd.factorize(runs["id"])
+    later = ids[owner[order]] != ids[least[node]]
+    at, run = order[later], owner[order[later]]
+    return pd.DataFrame({"id": runs["id"].array[run], "version": runs["version"].array[run],
+                         "start": runs["start"].to_numpy()[run] + at - first[run], "words": window})
+
+
 def repeated_words(docs: DataFrame, window: int = 50) -> DataFrame:
     """Stretches of words covered by windows that a document with a smaller id has too.
 
@@ -112,7 +102,8 @@ def repeated_words(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _batches(batches):
-            prefix, content, text, start, count = _runs(Words(batch["text"].tolist()), window)
+            words = Words(batch["text"].tolist())
+            prefix, content, text, start, count = _runs(words, Stretches(words.hashes), window)
             yield pd.DataFrame({"id": batch["id"].array[text], "version": batch["version"].array[text],
                                 "prefix": prefix, "content": content, "start": start, "count": count})
 
@@ -123,36 +114,51 @@ def repeated_words(docs: DataFrame, window: int = 50) -> DataFrame:
     met = runs.join(shared, "prefix").checkpoint()
     # Runs with equal words below one prefix: all but the smallest document's are repeats.
     branches = met.groupBy("prefix", "content").agg(F.min("id").alias("owner")).checkpoint()
-    forks = (branches.groupBy("prefix").count().where("count > 1").select("prefix", F.lit(True).alias("forks"))
-             .checkpoint())
+    forks = branches.groupBy("prefix").agg(F.count("*").alias("forks")).where("forks > 1").checkpoint()
     placed = met.join(branches.join(forks, "prefix", "left").checkpoint(), ["prefix", "content"]).checkpoint()
     whole = placed.where("id > owner").select("id", "version", "start", (F.col("count") + window - 1).alias("words"))
 
-    # Owners' runs below a fork may still share some windows: those go down to full depth.
-    open_runs = (placed.where("id = owner and forks").groupBy("id", "version")
-                 .agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts")))
-
-    def deepen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _batches(batches):
-            words = Words(batch["text"].tolist())
-            sizes = [len(s) for s in batch["starts"]]
-            text = np.repeat(np.arange(len(batch)), sizes)
-            start, count = (np.concatenate(batch[c].tolist()).astype(np.int64) for c in ("starts", "counts"))
-            each = np.repeat(np.arange(len(start)), count)
-            at = start[each] + np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
-            text = text[each]
-            node = words.stretch(at + words.first[text], at + words.first[text] + window).view(np.int64)
-            yield pd.DataFrame({"id": batch["id"].array[text], "version": batch["version"].array[text],
-                                "node": node, "start": at})
-
-    deep = docs.join(open_runs, ["id", "version"]).mapInPandas(deepen, f"{key}, node long, start int")
+    # Owners' runs below a fork may still share some windows: subtrees tell which.
+    total = forks.agg(F.sum(F.when(F.col("forks") <= PREFIX_RUNS, F.col("forks")))).first()[0] or 0
+    group = F.when(F.col("forks") <= PREFIX_RUNS, F.pmod("prefix", F.lit(total // GROUP_RUNS + 1))).otherwise(-1)
+    open_runs = (placed.where("id = owner and forks is not null").groupBy("id", "version")
+                 .agg(*[F.collect_list(c).alias(name) for c, name in (("start", "starts"), ("count", "counts"), (group, "groups"))]))
+
+    def follow(long_prefixes: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        """Runs with their words for the groups of short prefixes, or windows for prefixes of full length."""
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in _batches(batches):
+                words = Words(batch["text"].tolist())
+                text = np.repeat(np.arange(len(batch)), [len(s) for s in batch["starts"]])
+                start, count, group = (np.concatenate(batch[c].tolist()).astype(np.int64) for c in ("starts", "counts", "groups"))
+                wanted = (group < 0) == long_prefixes
+                text, start, count, group = text[wanted], start[wanted], count[wanted], group[wanted]
+                begin = start + words.first[text]
+                if long_prefixes:
+                    each = np.repeat(np.arange(len(start)), count)
+                    offset = np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
+                    node = Stretches(words.hashes)(begin[each] + offset, begin[each] + offset + window).view(np.int64)
+                    text, columns = text[each], {"node": node, "start": start[each] + offset}
+                else:
+                    short = (words.hashes >> np.uint64(32)).astype("<u4")
+                    columns = {"group": group, "start": start, "words": [
+                        short[a:b].tobytes() for a, b in zip(begin.tolist(), (begin + count - 1 + window).tolist())]}
+                yield pd.DataFrame({"id": batch["id"].array[text], "version": batch["version"].array[text], **columns})
+        return run
+
+    texts = docs.join(open_runs, ["id", "version"])
+    in_groups = (texts.where(F.exists("groups", lambda g: g >= 0))
+                 .mapInPandas(follow(False), f"{key}, group long, start int, words binary").groupBy("group")
+                 .applyInPandas(lambda runs: _deep_nodes(runs, window), f"{key}, start int, words int"))
+    deep = (texts.where(F.exists("groups", lambda g: g < 0))
+            .mapInPandas(follow(True), f"{key}, node long, start int"))
     # A passage can be in a third of all documents, so nodes are met in several places.
     nodes = (deep.groupBy("node").agg(F.min("id").alias("owner"), F.max("id").alias("high"))
              .where("owner != high").select("node", "owner", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
     rest = (deep.withColumn("salt", F.pmod(F.xxhash64("id", "start"), F.lit(SALTS)).cast("int"))
             .join(nodes, ["node", "salt"]).where("id > owner")
             .select("id", "version", "start", F.lit(window).alias("words")))
-    return whole.unionByName(rest)
+    return whole.unionByName(in_groups).unionByName(rest)
 
 
 def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text",
@@ -163,7 +169,7 @@ def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", t
     Returns the id column, ``n_words``, ``n_removed``, ``kept_sha256`` (of the kept words joined by
     one space) and, with ``keep_text``, those words as ``kept_text``. Null texts have no words. Rows
     without an id are neither compared nor changed; repeated ids don't count as each other's source.
-    Windows are compared by 64-bit hashes.
+    Windows are compared by hashes of their words, of 32 bits each at least.
     """
     if window <= PREFIX_WORDS:
         raise ValueError(f"windows must be longer than {PREFIX_WORDS} words")
