@@ -87,6 +87,43 @@ def test_nearest_vectors_reach_the_true_ones(spark):
     assert vector_search.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_lists_of_two_levels_hold_the_near_vectors_however_they_are_tiled(spark):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(40, 24))
+    x = centres[rng.integers(0, 40, 3000)] + 0.3 * rng.normal(size=(3000, 24))
+    longest = float(np.sqrt((x ** 2).sum(1)).max())
+    index = vector_search.fit_index(x, longest, len(x), k=5, list_rows=50, most_centres=10)
+    assert (len(index.centres), len(index.offsets)) == (10, 6) and index.probes < 60
+    more = vector_search.fit_index(x, longest, 10 * len(x), k=5, list_rows=500, most_centres=10)
+    assert len(more.centres) * len(more.offsets) == 60
+    listed = spark.createDataFrame([(i, v.tolist(), int(n)) for i, (v, n) in enumerate(zip(x, index.own_list(index.lifted(x))))],
+                                   "id long, v array<double>, list long")
+    asked = spark.createDataFrame([(i, x[i].tolist(), float("-inf")) for i in range(100)], "q long, v array<double>, floor double")
+
+    def found(**tiles):
+        rows = vector_search.search_lists(listed, asked, index, 0, index.probes, 5, **tiles).collect()
+        best = {}
+        for r in sorted(rows, key=lambda r: (r["q"], -r["score"], r["id"])):
+            best.setdefault(r["q"], []).append(r["id"])
+        return {q: ids[:5] for q, ids in best.items()}
+
+    whole = found()
+    assert found(tile_rows=20, tile_queries=7) == whole
+    true = {q: set(np.argsort(-(x @ x[q]), kind="stable")[:5]) for q in range(100)}
+    assert np.mean([len(true[q] & set(whole[q])) / 5 for q in range(100)]) > 0.9
+
+
+def test_the_partial_distance_test_keeps_almost_all_pairs_within_reach():
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(4000, 64))
+    x[:50] = x[50:100] + 0.5 * rng.normal(size=(50, 64))
+    longest = float(np.sqrt((x ** 2).sum(1)).max())
+    index = vector_search.fit_index(x, longest, len(x), k=10)
+    floor = np.sort(x[:200] @ x.T, axis=1)[:, -10] - 1e-9
+    q, r, score = vector_search.scan(index, index.rotation(), x[:200], floor, x, 10)
+    assert len(q) > 0.95 * 2000 and np.allclose(score, (x[q] * x[r]).sum(1))
+
+
 # A page made up for the test.
 PAGE = """<html><head><title>t</title><script>if (a<b) "</p>"</script></head><body class="no-sidebar"><nav><a>Home</a></nav>
 <div class="cookie-notice">We use many cookies and would like you to accept all of them today.</div>

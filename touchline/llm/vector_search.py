@@ -3,8 +3,8 @@ dimensions at a time, so that most candidates are given up early."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -19,11 +19,18 @@ FIT_VECTORS, FIT_QUERIES = 20_000, 300
 #: Share of true neighbours that the searched lists must hold, measured on the fitted vectors.
 RECALL = 0.97
 
-#: Most lists; rows of a list, and queries, compared in one task.
-MOST_LISTS, TILE_ROWS, TILE_QUERIES = 2_048, 20_000, 5_000
+#: Vectors in a list, about, and most centres of each of the two levels. Their pairs are the lists, so
+#: lists keep this size up to a thousand million vectors; beyond that they grow and are cut into more tiles.
+LIST_ROWS, MOST_CENTRES = 1_000, 1_024
 
-#: Dimensions looked at before each test, and how many standard errors a candidate must be too far.
-BLOCKS, DOUBT = (16, 16), 2.1
+#: Rows of a list, and queries that visit it, compared in one task; and pairs of them held in memory at once.
+TILE_ROWS, TILE_QUERIES, PAIRS = 20_000, 5_000, 2_000_000
+
+#: Dimensions looked at before each test, and how many standard deviations a candidate must be too far.
+BLOCK, DOUBT = 16, 2.5
+
+#: Share of pairs still alive below which they are followed one by one instead of as a matrix.
+FEW = 0.05
 
 
 def usable(vector: Column) -> Column:
@@ -32,116 +39,231 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
+def _squares(points: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", points, points)
+
+
 @dataclass(frozen=True)
 class VectorIndex:
-    """Centres of the lists, the longest vector's length, and how many lists a query visits.
+    """Centres of two levels, the longest vector's length, and how many lists a query visits.
 
-    With one more component that brings all vectors to the same length, the largest inner product
-    is the smallest distance, which partial sums over dimensions approach from below.
+    A list belongs to a centre of the first level and an offset from it, one of the second level.
+    Vectors are divided by the longest length and get one more component that brings them all to
+    length 1, and so are queries, with 0 there. Then the largest inner product is the smallest
+    distance, which partial sums over dimensions approach from below.
     """
 
     centres: np.ndarray
+    offsets: np.ndarray
     longest: float
-    probes: int
+    probes: int = 1
 
     def lifted(self, vectors: np.ndarray) -> np.ndarray:
-        rest = np.sqrt(np.maximum(self.longest ** 2 - np.einsum("ij,ij->i", vectors, vectors), 0))
-        return np.column_stack([vectors, rest])
+        scaled = vectors / self.longest
+        return np.column_stack([scaled, np.sqrt(np.maximum(1 - _squares(scaled), 0))])
+
+    def asked(self, queries: np.ndarray) -> np.ndarray:
+        return np.column_stack([queries / np.sqrt(_squares(queries))[:, None], np.zeros(len(queries))])
 
     def rotation(self) -> np.ndarray:
         """A fixed random rotation, after which any few dimensions speak for the whole distance."""
         size = self.centres.shape[1]
         return np.linalg.qr(np.random.default_rng(11).normal(size=(size, size)))[0]
 
-    def nearest_lists(self, points: np.ndarray, count: int) -> np.ndarray:
-        far = np.einsum("ij,ij->i", self.centres, self.centres) - 2 * points @ self.centres.T
-        if count == 1:
-            return far.argmin(1)[:, None]
-        return np.argsort(far, axis=1, kind="stable")[:, :count]
+    def own_list(self, points: np.ndarray) -> np.ndarray:
+        first = _nearest(points, self.centres)
+        return first * len(self.offsets) + _nearest(points - self.centres[first], self.offsets)
 
+    def list_distances(self, points: np.ndarray) -> np.ndarray:
+        """Squared distance from every point to every list's centre, less the point's own square."""
+        both = (_squares(self.centres)[:, None] + _squares(self.offsets) + 2 * self.centres @ self.offsets.T)
+        far = both - 2 * (points @ self.centres.T)[:, :, None] - 2 * (points @ self.offsets.T)[:, None, :]
+        return far.reshape(len(points), -1)
 
-def fit_index(vectors: np.ndarray, longest: float, total: int, k: int) -> VectorIndex:
-    """Centres by k-means, and the fewest lists that hold ``RECALL`` of the ``k`` nearest vectors
-    of some fitted ones. Among fewer vectors neighbours lie farther apart than among all, so this
-    errs on the side of more lists."""
-    rng = np.random.default_rng(5)
-    lists = int(min(MOST_LISTS, max(1, np.sqrt(total) / 2), len(vectors)))
-    index = VectorIndex(np.zeros((1, vectors.shape[1] + 1)), longest, 1)
-    points = index.lifted(vectors)
-    centres = points[rng.choice(len(points), lists, replace=False)]
+    def nearest_lists(self, points: np.ndarray, first: int, last: int) -> np.ndarray:
+        """Each point's nearest lists from place ``first`` (from 0) to before ``last``, nearest first."""
+        step = max(1, PAIRS // (len(self.centres) * len(self.offsets)))
+        found = [np.empty((0, last - first), dtype=np.int64)]
+        for start in range(0, len(points), step):
+            far = self.list_distances(points[start:start + step])
+            near = np.argpartition(far, last - 1, axis=1)[:, :last]
+            order = np.argsort(np.take_along_axis(far, near, 1), axis=1, kind="stable")
+            found.append(np.take_along_axis(near, order, 1)[:, first:])
+        return np.concatenate(found)
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (_squares(centres) - 2 * points @ centres.T).argmin(1)
+
+
+def _k_means(points: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
+    centres = points[rng.choice(len(points), count, replace=False)]
     for _ in range(8):
-        index = VectorIndex(centres, longest, 1)
-        own = index.nearest_lists(points, 1)[:, 0]
-        sums = np.zeros_like(centres)
+        own, sums = _nearest(points, centres), np.zeros_like(centres)
         np.add.at(sums, own, points)
-        sizes = np.bincount(own, minlength=lists)[:, None]
+        sizes = np.bincount(own, minlength=count)[:, None]
         centres = np.where(sizes > 0, sums / np.maximum(1, sizes), centres)
-    index = VectorIndex(centres, longest, 1)
-    own = index.nearest_lists(points, 1)[:, 0]
-    asked = rng.choice(len(vectors), min(FIT_QUERIES, len(vectors)), replace=False)
-    near = np.argsort(-(vectors[asked] @ vectors.T), axis=1)[:, 1:k + 1]
-    order = index.nearest_lists(np.column_stack([vectors[asked], np.zeros(len(asked))]), lists)
-    place = np.empty_like(order)
-    np.put_along_axis(place, order, np.arange(lists)[None, :], 1)
-    visits = np.sort(np.take_along_axis(place, own[near], 1).ravel())
-    needed = int(visits[int(np.ceil(RECALL * len(visits))) - 1]) + 1 if len(visits) else 1
-    return VectorIndex(centres, longest, needed)
-
-
-def scan(index: VectorIndex, rotation: np.ndarray, queries: np.ndarray, floor: np.ndarray, rows: np.ndarray):
-    """Pairs (query, row) with an inner product of ``floor`` or more for the query, and the products.
-
-    After each block of rotated dimensions, a row is given up if the distance so far, carried on
-    to all dimensions, exceeds the query's reach by more than sampling error explains.
+    return centres
+
+
+def fit_index(vectors: np.ndarray, longest: float, total: int, k: int, list_rows: int = LIST_ROWS,
+              most_centres: int = MOST_CENTRES) -> VectorIndex:
+    """Centres by k-means for ``total`` vectors, and the fewest lists that hold ``RECALL`` of the ``k``
+    nearest vectors of some fitted ones. Among fewer vectors neighbours lie farther apart than among
+    all, so this errs on the side of more lists."""
+    rng = np.random.default_rng(5)
+    lists, most = -(-total // list_rows), min(most_centres, len(vectors))
+    first = min(lists, most)
+    index = VectorIndex(np.zeros((1, vectors.shape[1] + 1)), np.zeros((1, vectors.shape[1] + 1)), longest)
+    points = index.lifted(vectors)
+    index = replace(index, centres=_k_means(points, first, rng))
+    second = min(-(-lists // first), most)
+    if second > 1:
+        rest = points - index.centres[_nearest(points, index.centres)]
+        index = replace(index, offsets=_k_means(rest, second, rng))
+    own, visits = index.own_list(points), [1]
+    for query in rng.choice(len(vectors), min(FIT_QUERIES, len(vectors)), replace=False):
+        near = np.argsort(-(vectors @ vectors[query]), kind="stable")
+        far = index.list_distances(index.asked(vectors[query][None]))[0]
+        visits.extend(np.searchsorted(np.sort(far), far[own[near[near != query][:k]]]) + 1)
+    needed = np.sort(visits)[int(np.ceil(RECALL * len(visits))) - 1]
+    return replace(index, probes=int(needed))
+
+
+def _blocks(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Dimensions seen after each block, and two matrices whose product is the squared distance in it."""
+    for start in range(0, points.shape[1], BLOCK):
+        a, b = points[:, start:start + BLOCK], others[:, start:start + BLOCK]
+        yield (start + a.shape[1], np.column_stack([a, _squares(a), np.ones(len(a))]).astype(np.float32),
+               np.column_stack([-2 * b, np.ones(len(b)), _squares(b)]).astype(np.float32))
+
+
+def _within_reach(blocks: list, reach: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, row) that no test gives up.
+
+    Under a random rotation the share of a squared distance that falls on some of the dimensions has
+    a beta distribution. A pair is given up where its distance so far is more than a pair just within
+    reach would have, but for ``DOUBT`` standard deviations.
     """
-    points = index.lifted(rows) @ rotation
-    asked = np.column_stack([queries, np.zeros(len(queries))]) @ rotation
-    size = points.shape[1]
-    # Squared reach: the distance at which the inner product equals the floor.
-    reach = np.einsum("ij,ij->i", queries, queries) + index.longest ** 2 - 2 * floor
-    q = r = None
-    seen, far = 0, None
-    for width in BLOCKS:
-        if seen + width >= size:
-            break
-        part = slice(seen, seen + width)
-        if q is None:
-            far = ((asked[:, part] ** 2).sum(1)[:, None] + (points[:, part] ** 2).sum(1)
-                   - 2 * asked[:, part] @ points[:, part].T)
-            limit = reach[:, None]
-        else:
-            far = far + ((asked[q, part] - points[r, part]) ** 2).sum(1)
-            limit = reach[q]
-        seen += width
-        alive = far * size / seen <= limit * (1 + DOUBT / np.sqrt(seen)) ** 2
+    far, q, r = np.float32(0), None, None
+    for seen, a, b in blocks:
+        share = seen / size
+        limit = (reach * (share + DOUBT * np.sqrt(share * (1 - share) / (size / 2 + 1))) + 1e-5).astype(np.float32)
         if q is None:
-            q, r = np.nonzero(alive)
-            far = far[q, r]
+            far = far + a @ b.T
+            alive = far <= limit[:, None]
+            if seen == size or np.count_nonzero(alive) < FEW * alive.size:
+                q, r = np.nonzero(alive)
+                far = far[q, r]
         else:
+            far = far + np.einsum("ij,ij->i", a[q], b[r])
+            alive = far <= limit[q]
             q, r, far = q[alive], r[alive], far[alive]
-    if q is None:
-        q, r = (x.ravel() for x in np.indices((len(queries), len(rows))))
-    score = np.einsum("ij,ij->i", queries[q], rows[r])
-    good = score >= floor[q]
-    return q[good], r[good], score[good]
+    return q, r
+
+
+def scan(index: VectorIndex, rotation: np.ndarray, queries: np.ndarray, floor: np.ndarray, rows: np.ndarray, k: int):
+    """The ``k`` best pairs (query, row) of each query, best first, with their inner products.
+
+    Only products of ``floor`` or more count. Where it is not yet known (minus infinity), rows are
+    picked by a plain matrix product. Equal products keep the order of the rows.
+    """
+    points, asked = index.lifted(rows) @ rotation, index.asked(queries) @ rotation
+    blocks = list(_blocks(asked, points))
+    lengths = np.sqrt(_squares(queries)) * index.longest
+    known = np.isfinite(floor)
+    found = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0))]
+    step = max(1, PAIRS // len(rows))
+    for part in (np.flatnonzero(known), np.flatnonzero(~known)):
+        for start in range(0, len(part), step):
+            some = part[start:start + step]
+            if known[some[0]]:
+                reach = 2 - 2 * floor[some] / lengths[some]
+                q, r = _within_reach([(seen, a[some], b) for seen, a, b in blocks], reach, points.shape[1])
+            else:
+                products = queries[some] @ rows.T
+                cut = np.partition(products, -min(k, len(rows)), axis=1)[:, -min(k, len(rows))]
+                q, r = np.nonzero(products >= (cut - 1e-9 * lengths[some])[:, None])
+            q = some[q]
+            score = np.einsum("ij,ij->i", queries[q], rows[r])
+            good = score >= floor[q]
+            q, r, score = q[good], r[good], score[good]
+            order = np.lexsort((r, -score, q))
+            q, r, score = q[order], r[order], score[order]
+            best = np.arange(len(q)) - np.searchsorted(q, q) < k
+            found.append((q[best], r[best], score[best]))
+    return tuple(np.concatenate(column) for column in zip(*found))
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_list()).astype(np.float64)
 
 
+def _visits(index: VectorIndex, first: int, last: int, count: bool) -> Callable:
+    """Queries with each of their nearest lists, or with ``count`` how many queries visit each list."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            to = index.nearest_lists(index.asked(_matrix(batch["v"])), first, last)
+            if count:
+                lists, visits = np.unique(to, return_counts=True)
+                yield pd.DataFrame({"list": lists, "visits": visits})
+            else:
+                yield batch.iloc[np.repeat(np.arange(len(to)), to.shape[1])].assign(list=to.ravel())
+
+    return run
+
+
+def search_lists(listed: DataFrame, queries: DataFrame, index: VectorIndex, first: int, last: int, k: int,
+                 tile_rows: int = TILE_ROWS, tile_queries: int = TILE_QUERIES) -> DataFrame:
+    """The ``k`` best rows (``id``, ``score``) of each tile for every query ``q`` that visits it.
+
+    ``listed`` has ``id``, ``v`` and ``list``, ``queries`` has ``q``, ``v`` and the ``floor`` to reach.
+    Each list's rows and visiting queries are cut into tiles of bounded size, so a vector is sent
+    once per ``tile_queries`` queries that ask for its own list, and not at all if none does.
+    """
+    rotation = index.rotation()
+    visits = queries.mapInPandas(_visits(index, first, last, True), "list long, visits long")
+    # One short row per list, of which there are MOST_CENTRES squared at most, so they can be broadcast.
+    tiles = F.broadcast(
+        listed.groupBy("list").agg(F.count("*").alias("n")).join(visits.groupBy("list").agg(F.sum("visits").alias("visits")), "list")
+        .select("list", F.ceil(F.col("n") / tile_rows).cast("int").alias("row_tiles"),
+                F.ceil(F.col("visits") / tile_queries).cast("int").alias("query_tiles")).checkpoint())
+    keys = ["list", "row_tile", "query_tile"]
+    rows = (listed.join(tiles, "list").withColumn("row_tile", F.pmod(F.xxhash64("id"), "row_tiles").cast("int"))
+            .select("id", "v", "list", "row_tile", F.explode(F.expr("sequence(0, query_tiles - 1)")).alias("query_tile")))
+    sent = (queries.mapInPandas(_visits(index, first, last, False), queries.schema.simpleString()[7:-1] + ",list:long")
+            .join(tiles, "list").withColumn("query_tile", F.pmod(F.xxhash64("q"), "query_tiles").cast("int"))
+            .select("q", "v", "floor", "list", "query_tile", F.explode(F.expr("sequence(0, row_tiles - 1)")).alias("row_tile")))
+
+    def compare(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        if not len(queries) or not len(rows):
+            return pd.DataFrame({"q": [], "id": [], "score": []})
+        rows = rows.sort_values("id")
+        q, r, score = scan(index, rotation, _matrix(queries["v"]), queries["floor"].to_numpy(), _matrix(rows["v"]), k)
+        return pd.DataFrame({"q": queries["q"].to_numpy()[q], "id": rows["id"].to_numpy()[r], "score": score})
+
+    id_type = listed.schema["id"].dataType.simpleString()
+    return (sent.groupBy(*keys).cogroup(rows.groupBy(*keys))
+            .applyInPandas(compare, f"q {id_type}, id {id_type}, score double"))
+
+
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
-                    vector_col: str = "embedding") -> DataFrame:
+                    vector_col: str = "embedding", list_rows: int = LIST_ROWS) -> DataFrame:
     """For every row that ``is_query`` picks, the ``k`` rows with the largest inner product found.
 
-    The row itself is no candidate; ties go to smaller ids. Unusable vectors (see ``usable``) and
-    those not of the commonest length take no part. Of equal vectors only the k + 1 smallest ids can
-    be an answer, so no more are searched, and equal queries are searched once. Returns ``query_id``,
-    ``rank`` from 1, the id column and ``score`` in double precision.
+    The row itself is no candidate; ties go to smaller ids. Unusable vectors (see ``usable``), those
+    not of the commonest length and rows without an id take no part. Of equal vectors only the k + 1
+    smallest ids can be an answer, so no more are searched, and equal queries are searched once.
+    Returns ``query_id``, ``rank`` from 1, the id column and ``score`` in double precision.
     """
     spark = vectors.sparkSession
+    single = vectors.schema[vector_col].dataType.simpleString() == "array<float>"
+    kind = "array<float>" if single else "array<double>"
     named = (vectors.withColumn("_asks", F.coalesce(is_query, F.lit(False)))
-             .select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v"), "_asks")
+             .select(F.col(id_col).alias("id"), F.col(vector_col).cast(kind).alias("v"), "_asks")
              .where(usable(F.col("v")) & F.col("id").isNotNull()))
     length = named.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
     id_type = vectors.schema[id_col].dataType.simpleString()
@@ -152,77 +274,37 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
     rows = named.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("id", "v")
     asked = named.where("_asks").groupBy("v").agg(F.min("id").alias("q"))
 
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
+    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
     total, longest = named.agg(F.count("*"), F.max(norm)).first()
     fitted = named.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * min(1, FIT_VECTORS / total)))
     sample = fitted.select("id", "v").toPandas().sort_values("id")
     if not len(sample):
         sample = named.orderBy("id").limit(1).toPandas()
-    index = fit_index(_matrix(sample["v"]), float(longest), total, k)
-    rotation, lists = index.rotation(), len(index.centres)
+    index = fit_index(_matrix(sample["v"]), float(longest), total, k, list_rows)
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(list=index.nearest_lists(index.lifted(_matrix(batch["v"])), 1)[:, 0])
+            if len(batch):
+                yield batch.assign(list=index.own_list(index.lifted(_matrix(batch["v"]))))
 
     listed_path, asked_path = run_dir(spark, "vector-lists"), run_dir(spark, "vector-queries")
-    rows.mapInPandas(assign, f"id {id_type}, v array<double>, list int").write.parquet(listed_path)
+    rows.mapInPandas(assign, f"id {id_type}, v {kind}, list long").write.parquet(listed_path)
     asked.write.parquet(asked_path)
     listed, asked = spark.read.parquet(listed_path), spark.read.parquet(asked_path)
-    # One row per list, of which there are MOST_LISTS at most.
-    sizes = np.zeros(lists, dtype=np.int64)
-    for row in listed.groupBy("list").count().collect():
-        sizes[row["list"]] = row["count"]
-    row_tiles, query_tiles = -(-sizes // TILE_ROWS), max(1, -(-asked.count() // TILE_QUERIES))
-
-    def visit(first: int, last: int):
-        """Queries with each of the lists from the ``first`` to the ``last`` nearest, tile by tile."""
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                points = np.column_stack([_matrix(batch["v"]), np.zeros(len(batch))])
-                to = index.nearest_lists(points, last)[:, first:]
-                at, to = np.repeat(np.arange(len(to)), to.shape[1]), to.ravel()
-                times = row_tiles[to]
-                tile = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-                at, to = np.repeat(at, times), np.repeat(to, times)
-                yield batch.iloc[at].assign(list=to, row_tile=tile)
-        return run
-
-    tiled = (listed.withColumn("row_tile", F.pmod(F.xxhash64("id"), F.element_at(
-        F.array(*[F.lit(int(max(1, n))) for n in row_tiles]), F.col("list") + 1)).cast("int"))
-        .withColumn("query_tile", F.explode(F.sequence(F.lit(0), F.lit(query_tiles - 1)))))
-    keys = ["list", "row_tile", "query_tile"]
-
-    def search(queries: DataFrame, first: int, last: int) -> DataFrame:
-        def compare(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-            if not len(queries) or not len(rows):
-                return pd.DataFrame({"q": [], "id": [], "score": []})
-            rows = rows.sort_values("id")
-            ids = rows["id"].to_numpy()
-            q, r, score = scan(index, rotation, _matrix(queries["v"]), queries["floor"].to_numpy(), _matrix(rows["v"]))
-            order = np.lexsort((r, -score, q))
-            q, r, score = q[order], r[order], score[order]
-            place = np.arange(len(q)) - np.searchsorted(q, q)
-            best = place <= k
-            return pd.DataFrame({"q": queries["q"].to_numpy()[q[best]], "id": ids[r[best]], "score": score[best]})
-
-        sent = (queries.mapInPandas(visit(first, last), f"q {id_type}, v array<double>, floor double, list int, row_tile int")
-                .withColumn("query_tile", F.pmod(F.xxhash64("q"), F.lit(query_tiles)).cast("int")))
-        return (sent.groupBy(*keys).cogroup(tiled.groupBy(*keys))
-                .applyInPandas(compare, f"q {id_type}, id {id_type}, score double"))
-
     best = Window.partitionBy("q").orderBy(F.desc("score"), "id")
 
     def top(found: DataFrame) -> DataFrame:
         return found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
 
-    # The nearest list gives each query a score to beat in the others.
-    first = top(search(asked.select("q", "v", F.lit(float("-inf")).alias("floor")), 0, 1)).checkpoint()
+    # The nearest lists give each query a score to beat in the others.
+    near = -(-index.probes // 8)
+    unknown = F.lit(float("-inf"))
+    first = top(search_lists(listed, asked.select("q", "v", unknown.alias("floor")), index, 0, near, k + 1)).checkpoint()
     found = first.drop("place")
-    if index.probes > 1:
+    if index.probes > near:
         floors = first.where(F.col("place") == k + 1).select("q", F.col("score").alias("floor"))
-        rest = asked.join(floors, "q", "left").select("q", "v", F.coalesce("floor", F.lit(float("-inf"))).alias("floor"))
-        found = found.unionByName(search(rest, 1, index.probes))
+        rest = asked.join(floors, "q", "left").select("q", "v", F.coalesce("floor", unknown).alias("floor"))
+        found = found.unionByName(search_lists(listed, rest, index, near, index.probes, k + 1))
     answers = asked.join(top(found).drop("place"), "q").select("v", F.col("id").alias("found"), "score")
     last = Window.partitionBy("id").orderBy(F.desc("score"), "found")
     return (named.where("_asks").select("id", "v").join(answers, "v").where("id != found")
