@@ -1,8 +1,9 @@
 """Plan shape: no shuffle where none is needed, no Python evaluation, pruned scans."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from touchline.operators import sides
+from touchline.operators import quality, ratings, sides, team_stats
 from touchline.plans import explore_jobs, forecast_jobs, tables, team_jobs, team_rows
 from touchline.sources.tables import read_table
 
@@ -41,3 +42,20 @@ def test_open_seasons_broadcast(spark, small_dir):
 def test_standings_use_one_window_exchange_after_aggregation(spark, small_dir):
     plan = _plan(tables.title_margins(spark, small_dir))
     assert plan.count("Window") >= 2
+
+
+def test_streaks_shuffle_and_scan_once(spark, small_dir):
+    plan = _plan(team_stats.winning_streaks(sides.team_matches(read_table(spark, small_dir, "fixtures")).withColumn("season", F.year("date").cast("string"))))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_latest_ratings_are_hash_aggregated(spark, small_dir):
+    fixtures, clubs = (read_table(spark, small_dir, name) for name in ("fixtures", "club_ratings"))
+    tidy = sides.team_matches(fixtures).withColumn("season", F.year("date").cast("string"))
+    for frame in (team_stats.rating_change(tidy), ratings.spi_vs_club_rating(fixtures, clubs)):
+        assert "SortAggregate" not in _plan(frame) and "ObjectHashAggregate" not in _plan(frame)
+
+
+def test_few_repeated_fixtures_are_removed_without_shuffling_rows(spark, small_dir):
+    plan = _plan(quality.dedupe_fixtures(read_table(spark, small_dir, "fixtures")))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

@@ -130,6 +130,18 @@ def test_read_rankings_infers_types(spark, scratch):
     assert rows["Club B"].league is None
 
 
+def test_read_rankings_keeps_every_text(spark, scratch):
+    from touchline.schema import CLUB_RATING_SCHEMA
+    from touchline.sources.csv_files import read_rankings
+    rows = [("NA", 1, None, "", 2.5, 0.4, 88.1), ("", 2, 3, None, None, 0.7, 80.0), (' Club "B", C ', 3, 1, "NA", 1.0, 1.0, 7.0)]
+    frame = spark.createDataFrame([dict(zip(["name", "rank", "prev_rank", "league", "off", "def", "spi"], r)) for r in rows],
+                                  CLUB_RATING_SCHEMA)
+    path = os.path.join(scratch, "ratings")
+    (frame.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
+    assert sorted(read_rankings(spark, path, CLUB_RATING_SCHEMA).collect(), key=lambda r: r["rank"]) == frame.collect()
+
+
 def test_an_empty_rerun_replaces_its_date_only(spark, scratch):
     rows, schema = spark.range(4), spark.range(1).schema
     root = f"{scratch}/quarantine"

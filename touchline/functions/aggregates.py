@@ -9,6 +9,8 @@ are split into partitions.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,6 +58,16 @@ def sum_or_zero(c: Column | str) -> Column:
     return F.coalesce(F.sum(_col(c)), F.lit(0).cast("long"))
 
 
+def match_order() -> Column:
+    """One number that sorts rows by ``date`` (null first), then ``match_id``.
+
+    As a key of ``min_by`` and ``max_by`` it keeps them in a hash aggregate,
+    where a struct of both columns would sort the rows.
+    """
+    day = F.coalesce(F.unix_date("date"), F.lit(-2 ** 31)).cast("decimal(10,0)")
+    return day * F.lit(Decimal(10 ** 20)) + F.col("match_id").cast("decimal(19,0)")
+
+
 def team_match_count(twin_kept: Column | None = None) -> Column:
     """Number of distinct ``match_id`` among a team's team-match rows.
 

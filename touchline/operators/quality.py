@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.schema import FIXTURE_COLUMNS, FIRST_SEASON_YEAR, LAST_SEASON_YEAR, SEASON_START_MONTH
+from touchline.sources.workspace import run_dir
 
 # Columns that identify one fixture; rows equal in all of them are copies.
 FIXTURE_IDENTITY = ["date", "league_id", "team1", "team2"]
@@ -23,11 +24,18 @@ def first_copies(fixtures: DataFrame) -> DataFrame:
 def dedupe_fixtures(fixtures: DataFrame) -> DataFrame:
     """One row per fixture: the copy with the smallest ``match_id``.
 
-    The kept ids are joined back on ``match_id``, which is unique and spreads
-    evenly, so no task ever receives a whole group of copies.
+    Only fixtures that are repeated, usually few, are looked up again. They
+    are stored first, so that Spark knows their size and broadcasts them if
+    it is small; then no full row is shuffled.
     """
-    keep = first_copies(fixtures).select("match_id")
-    return fixtures.join(keep, "match_id", "left_semi").select(*FIXTURE_COLUMNS)
+    spark = fixtures.sparkSession
+    path = run_dir(spark, "repeated-fixtures")
+    repeated = (fixtures.groupBy(*FIXTURE_IDENTITY).agg(F.min("match_id").alias("_first"), F.count("*").alias("_copies"))
+                .where("_copies > 1").select(*[F.col(c).alias(f"_{c}") for c in FIXTURE_IDENTITY], "_first"))
+    repeated.write.parquet(path)
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FIXTURE_IDENTITY]
+    return (fixtures.join(spark.read.schema(repeated.schema).parquet(path), same, "left")
+            .where("_first is null or match_id = _first").select(*FIXTURE_COLUMNS))
 
 
 def fixture_quality_checks(fixtures: DataFrame, probability_tolerance: float = 0.001) -> DataFrame:

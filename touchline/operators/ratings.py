@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.aggregates import exact_mean
+from touchline.functions.aggregates import exact_mean, match_order
 
 
 def club_rating_coverage(fixtures: DataFrame, club_ratings: DataFrame) -> DataFrame:
@@ -28,17 +28,17 @@ def club_rating_coverage(fixtures: DataFrame, club_ratings: DataFrame) -> DataFr
 def spi_vs_club_rating(fixtures: DataFrame, club_ratings: DataFrame) -> DataFrame:
     """Each rated club's rating at its latest fixture beside its list rating.
 
-    The latest fixture per club comes from a ``max_by`` aggregate over
-    (date, match_id), so no per-club sort is needed.
+    The latest fixture per club comes from a ``max_by`` hash aggregate, so
+    rows are combined before the shuffle and never sorted.
     """
     sides = fixtures.select(F.col("team1").alias("name"), "date", "match_id", F.col("spi1").alias("spi")) \
         .unionByName(fixtures.select(F.col("team2").alias("name"), "date", "match_id",
                                      F.col("spi2").alias("spi")))
     latest = sides.groupBy("name").agg(
-        F.max_by(F.struct("date", "spi"), F.struct("date", "match_id")).alias("_l"))
+        F.max("date").alias("latest_date"), F.max_by("spi", match_order()).alias("latest_spi"))
     joined = club_ratings.select("name", F.col("spi").alias("list_spi")).join(latest, "name", "inner")
-    return joined.select("name", F.col("_l.date").alias("latest_date"), F.col("_l.spi").alias("latest_spi"),
-                         "list_spi", (F.col("list_spi") - F.col("_l.spi")).alias("difference"))
+    return joined.select("name", "latest_date", "latest_spi", "list_spi",
+                         (F.col("list_spi") - F.col("latest_spi")).alias("difference"))
 
 
 def league_strength(club_ratings: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ global windows are never used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.aggregates import share, sum_or_zero
+from touchline.functions.aggregates import match_order, share, sum_or_zero
 
 TEAM_SEASON = ["league", "season", "team"]
 
@@ -19,32 +19,21 @@ def winning_streaks(played: DataFrame) -> DataFrame:
     """Longest run of consecutive wins, and of games without defeat, per team
     and league season (ordered by date, then ``match_id``).
 
-    Gaps and islands: a running count of rows that break the run labels each
-    run, and runs are counted by aggregation.
+    A row's run is its distance from the latest row that broke it. The windows share one order and the
+    aggregate has their keys, so rows are shuffled and sorted once.
     """
-    order = Window.partitionBy(*TEAM_SEASON).orderBy("date", "match_id") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    win = F.col("match_result") == "win"
-    unbeaten = F.col("match_result").isin("win", "tie")
-    marked = played.select(
-        *TEAM_SEASON, win.alias("_win"), unbeaten.alias("_unb"),
-        F.sum(F.when(win, 0).otherwise(1)).over(order).alias("_win_run"),
-        F.sum(F.when(unbeaten, 0).otherwise(1)).over(order).alias("_unb_run"))
-    win_runs = marked.filter("_win").groupBy(*TEAM_SEASON, "_win_run").agg(F.count(F.lit(1)).alias("n")) \
-        .groupBy(*TEAM_SEASON).agg(F.max("n").alias("longest_win_streak"))
-    unb_runs = marked.filter("_unb").groupBy(*TEAM_SEASON, "_unb_run").agg(F.count(F.lit(1)).alias("n")) \
-        .groupBy(*TEAM_SEASON).agg(F.max("n").alias("unbeaten_streak"))
-    games = played.groupBy(*TEAM_SEASON).agg(F.count(F.lit(1)).alias("games"))
-    null_safe = [games["league"] == win_runs["league"], games["season"].eqNullSafe(win_runs["season"]),
-                 games["team"] == win_runs["team"]]
-    with_win = games.join(win_runs, null_safe, "left").select(
-        games["league"], games["season"], games["team"], "games", "longest_win_streak")
-    cond = [with_win["league"] == unb_runs["league"], with_win["season"].eqNullSafe(unb_runs["season"]),
-            with_win["team"] == unb_runs["team"]]
-    return with_win.join(unb_runs, cond, "left").select(
-        with_win["league"], with_win["season"], with_win["team"], "games",
-        F.coalesce("longest_win_streak", F.lit(0)).cast("long").alias("longest_win_streak"),
-        F.coalesce("unbeaten_streak", F.lit(0)).cast("long").alias("unbeaten_streak"))
+    order = Window.partitionBy(*TEAM_SEASON).orderBy("date", "match_id")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def run(*results: str) -> Column:
+        broken = ~F.coalesce(F.col("match_result").isin(*results), F.lit(False))
+        return F.col("_place") - F.coalesce(F.max(F.when(broken, F.col("_place"))).over(so_far), F.lit(0))
+
+    placed = played.select(*TEAM_SEASON, "date", "match_id", "match_result", F.row_number().over(order).alias("_place"))
+    return (placed.select(*TEAM_SEASON, run("win").alias("_wins"), run("win", "tie").alias("_unbeaten"))
+            .groupBy(*TEAM_SEASON).agg(F.count(F.lit(1)).alias("games"),
+                                       F.max("_wins").cast("long").alias("longest_win_streak"),
+                                       F.max("_unbeaten").cast("long").alias("unbeaten_streak")))
 
 
 def xg_luck(played: DataFrame) -> DataFrame:
@@ -136,21 +125,19 @@ def rating_change(tidy: DataFrame) -> DataFrame:
     """First, last, highest and lowest rating of each team in each league
     season, ordered by date then ``match_id``.
 
-    ``min_by``/``max_by`` on a (date, match_id) key keep the first and last
-    rating in one partial aggregation, nulls included.
+    ``min_by``/``max_by`` on one numeric key keep the first and last rating
+    in one hash aggregation, nulls included.
     """
-    key = F.struct("date", "match_id")
-    spi = F.struct(F.col("spi").alias("v"))
+    key = match_order()
     agg = tidy.groupBy(*TEAM_SEASON).agg(
         F.count(F.lit(1)).alias("fixtures"),
-        F.min_by(spi, key).alias("_first"),
-        F.max_by(spi, key).alias("_last"),
+        F.min_by("spi", key).alias("first_spi"),
+        F.max_by("spi", key).alias("last_spi"),
         F.max("spi").alias("max_spi"),
         F.min("spi").alias("min_spi"),
     )
-    return agg.select(*TEAM_SEASON, "fixtures", F.col("_first.v").alias("first_spi"),
-                      F.col("_last.v").alias("last_spi"),
-                      (F.col("_last.v") - F.col("_first.v")).alias("spi_change"),
+    return agg.select(*TEAM_SEASON, "fixtures", "first_spi", "last_spi",
+                      (F.col("last_spi") - F.col("first_spi")).alias("spi_change"),
                       "max_spi", "min_spi")
 
 

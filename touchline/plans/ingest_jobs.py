@@ -45,9 +45,11 @@ def ingest_match_files(spark: SparkSession, data_dir: str, load_date=base.DEFAUL
 
 def match_line_quarantine(spark: SparkSession, data_dir: str, load_date=base.DEFAULT_AS_OF,
                           root: str | None = None) -> DataFrame:
-    """Lines of the downloads that failed validation, as stored beside the
-    snapshot of ``load_date``."""
-    out = _ingest(spark, data_dir, load_date, root)
+    """Lines of the downloads that failed validation, stored as the quarantine of
+    ``load_date`` and read back. Valid lines are neither numbered nor stored."""
+    out = root or workspace.run_dir(spark, "match-quarantine")
+    parsed = match_lines.stored_parse(read_table(spark, data_dir, "match_csv_lines"))
+    snapshots.write_snapshot(match_lines.quarantined_lines(parsed), f"{out}/quarantine", load_date)
     return snapshots.read_snapshot(spark, f"{out}/quarantine", load_date, QUARANTINE_SCHEMA) \
         .drop("snapshot_date")
 

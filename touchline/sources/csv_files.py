@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.sources import match_lines
@@ -20,11 +21,17 @@ def read_matches(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
 
 
 def read_rankings(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A rating list CSV with a header; empty and ``NA`` fields are null.
+    """A rating list CSV with a header.
 
-    Without a schema the column types are inferred, which costs one extra pass
-    over the files.
+    Empty fields are null, and so is ``NA`` in number columns. Texts stay as they are: a club may be
+    called ``NA``, and a quoted empty text isn't a missing one. Without a schema the column types are
+    inferred, which costs one extra pass over the files.
     """
-    reader = spark.read.option("header", True).option("nullValue", "NA").option("emptyValue", None).option("escape", '"')
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    reader = spark.read.option("header", True).option("escape", '"')
+    if schema is None:
+        schema = reader.option("nullValue", "NA").option("inferSchema", True).csv(path).schema
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
+    # A null value that no file holds keeps quoted empty texts apart from missing ones.
+    rows = spark.read.option("header", True).option("escape", '"').option("nullValue", "\0").option("emptyValue", "").schema(texts).csv(path)
+    return rows.select(*[F.col(f.name) if isinstance(f.dataType, T.StringType)
+                         else F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])
