@@ -79,7 +79,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
 def score_quality(docs: DataFrame, model: CompressionModel, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """The id column and ``score``, the chance from 0 to 1 that a document is good; whole texts
-    count, and a null text is empty."""
+    count, and a null text is empty. Repeated rows give repeated results."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = model.scorer()

@@ -156,7 +156,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", i
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """The id column, ``score`` (the chance from 0 to 1 that a document is toxic) and
-    ``toxic_sentences`` (numbers from 0 of the offending ones). Whole texts count; null is empty."""
+    ``toxic_sentences`` (numbers from 0 of the offending ones). Whole texts count; null is empty.
+    Repeated rows give repeated results."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
