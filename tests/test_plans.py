@@ -45,7 +45,8 @@ def test_standings_use_one_window_exchange_after_aggregation(spark, small_dir):
 
 
 def test_streaks_shuffle_and_scan_once(spark, small_dir):
-    plan = _plan(team_stats.winning_streaks(sides.team_matches(read_table(spark, small_dir, "fixtures")).withColumn("season", F.year("date").cast("string"))))
+    rows = sides.team_matches(read_table(spark, small_dir, "fixtures")).withColumn("season", F.year("date").cast("string"))
+    plan = _plan(team_stats.winning_streaks(rows))
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
