@@ -3,6 +3,7 @@
 import time
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +114,17 @@ def test_lists_of_two_levels_hold_the_near_vectors_however_they_are_tiled(spark)
     assert np.mean([len(true[q] & set(whole[q])) / 5 for q in range(100)]) > 0.9
 
 
+def test_visits_to_many_lists_are_worked_out_in_parts():
+    rng = np.random.default_rng(3)
+    index = vector_search.VectorIndex(rng.normal(size=(40, 5)), rng.normal(size=(40, 5)) / 9, 1.0)
+    batch = pd.DataFrame({"q": range(500), "v": list(rng.normal(size=(500, 4)))})
+    parts = list(vector_search._visits(index, 0, 1600, 20, False)([batch]))
+    assert max(part["lists"].map(len).sum() for part in parts) <= vector_search.VISITS
+    sent = pd.concat(parts)
+    assert len(sent) == 500 * 80
+    assert sent.groupby("q")["lists"].agg(lambda lists: sorted(np.concatenate(list(lists))) == list(range(1600))).all()
+
+
 def test_the_partial_distance_test_keeps_almost_all_pairs_within_reach():
     rng = np.random.default_rng(9)
     x = rng.normal(size=(4000, 64))

@@ -23,9 +23,14 @@ RECALL = 0.97
 #: lists keep this size up to a thousand million vectors; beyond that they grow and are cut into more tiles.
 LIST_ROWS, MOST_CENTRES = 1_000, 1_024
 
-#: Rows of a list, and queries that visit it, compared in one task; and pairs of them held in memory at once.
+#: Rows of neighbouring lists (a shelf), and queries that visit them, compared in one task; and pairs of them
+#: held in memory at once.
 TILE_ROWS, TILE_QUERIES, PAIRS = 20_000, 5_000, 2_000_000
 
+#: Shelves that there are at least, if there are as many lists, so that small tables are spread too; and visits
+#: to lists that are worked out at once.
+LEAST_SHELVES, VISITS = 64, 200_000
+
 #: Dimensions looked at before each test, and how many standard deviations a candidate must be too far.
 BLOCK, DOUBT = 16, 2.5
 
@@ -199,19 +204,24 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_list()).astype(np.float64)
 
 
-def _visits(index: VectorIndex, first: int, last: int, count: bool) -> Callable:
-    """Queries with each of their nearest lists, or with ``count`` how many queries visit each list."""
+def _visits(index: VectorIndex, first: int, last: int, shelf_lists: int, count: bool) -> Callable:
+    """Queries with each shelf they visit and their ``lists`` there, or with ``count`` how many queries visit
+    each shelf. However many lists a query visits, only ``VISITS`` are held at once."""
+    step = max(1, VISITS // last)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if not len(batch):
-                continue
-            to = index.nearest_lists(index.asked(_matrix(batch["v"])), first, last)
-            if count:
-                lists, visits = np.unique(to, return_counts=True)
-                yield pd.DataFrame({"list": lists, "visits": visits})
-            else:
-                yield batch.iloc[np.repeat(np.arange(len(to)), to.shape[1])].assign(list=to.ravel())
+            for start in range(0, len(batch), step):
+                some = batch.iloc[start:start + step]
+                lists = np.sort(index.nearest_lists(index.asked(_matrix(some["v"])), first, last), axis=1)
+                shelf = lists // shelf_lists
+                begins = np.column_stack([np.ones(len(some), dtype=bool), shelf[:, 1:] != shelf[:, :-1]])
+                if count:
+                    shelves, visits = np.unique(shelf[begins], return_counts=True)
+                    yield pd.DataFrame({"shelf": shelves, "visits": visits})
+                else:
+                    yield some.iloc[np.nonzero(begins)[0]].assign(
+                        shelf=shelf[begins], lists=np.split(lists.ravel(), np.flatnonzero(begins)[1:]))
 
     return run
 
@@ -221,29 +231,40 @@ def search_lists(listed: DataFrame, queries: DataFrame, index: VectorIndex, firs
     """The ``k`` best rows (``id``, ``score``) of each tile for every query ``q`` that visits it.
 
     ``listed`` has ``id``, ``v`` and ``list``, ``queries`` has ``q``, ``v`` and the ``floor`` to reach.
-    Each list's rows and visiting queries are cut into tiles of bounded size, so a vector is sent
-    once per ``tile_queries`` queries that ask for its own list, and not at all if none does.
+    Lists stand on shelves of about ``tile_rows`` rows. Each shelf's rows and visiting queries are cut into
+    tiles of bounded size, so a query is sent once per shelf, not once per list, and a row once per
+    ``tile_queries`` queries that visit its shelf, and not at all if none does.
     """
-    rotation = index.rotation()
-    visits = queries.mapInPandas(_visits(index, first, last, True), "list long, visits long")
-    # One short row per list, of which there are MOST_CENTRES squared at most, so they can be broadcast.
+    rotation, count = index.rotation(), len(index.centres) * len(index.offsets)
+    shelf_lists = max(1, min(tile_rows // LIST_ROWS, count // LEAST_SHELVES))
+    listed = listed.withColumn("shelf", F.floor(F.col("list") / shelf_lists))
+    visits = queries.mapInPandas(_visits(index, first, last, shelf_lists, True), "shelf long, visits long")
+    # One short row per shelf, of which there are MOST_CENTRES squared at most, so they can be broadcast.
     tiles = F.broadcast(
-        listed.groupBy("list").agg(F.count("*").alias("n")).join(visits.groupBy("list").agg(F.sum("visits").alias("visits")), "list")
-        .select("list", F.ceil(F.col("n") / tile_rows).cast("int").alias("row_tiles"),
+        listed.groupBy("shelf").agg(F.count("*").alias("n")).join(visits.groupBy("shelf").agg(F.sum("visits").alias("visits")), "shelf")
+        .select("shelf", F.ceil(F.col("n") / tile_rows).cast("int").alias("row_tiles"),
                 F.ceil(F.col("visits") / tile_queries).cast("int").alias("query_tiles")).checkpoint())
-    keys = ["list", "row_tile", "query_tile"]
-    rows = (listed.join(tiles, "list").withColumn("row_tile", F.pmod(F.xxhash64("id"), "row_tiles").cast("int"))
-            .select("id", "v", "list", "row_tile", F.explode(F.expr("sequence(0, query_tiles - 1)")).alias("query_tile")))
-    sent = (queries.mapInPandas(_visits(index, first, last, False), queries.schema.simpleString()[7:-1] + ",list:long")
-            .join(tiles, "list").withColumn("query_tile", F.pmod(F.xxhash64("q"), "query_tiles").cast("int"))
-            .select("q", "v", "floor", "list", "query_tile", F.explode(F.expr("sequence(0, row_tiles - 1)")).alias("row_tile")))
+    keys = ["shelf", "row_tile", "query_tile"]
+    rows = (listed.join(tiles, "shelf").withColumn("row_tile", F.pmod(F.xxhash64("id"), "row_tiles").cast("int"))
+            .select("id", "v", "list", "shelf", "row_tile", F.explode(F.expr("sequence(0, query_tiles - 1)")).alias("query_tile")))
+    sent = (queries.mapInPandas(_visits(index, first, last, shelf_lists, False),
+                                queries.schema.simpleString()[7:-1] + ",shelf:long,lists:array<long>")
+            .join(tiles, "shelf").withColumn("query_tile", F.pmod(F.xxhash64("q"), "query_tiles").cast("int"))
+            .select("q", "v", "floor", "lists", "shelf", "query_tile", F.explode(F.expr("sequence(0, row_tiles - 1)")).alias("row_tile")))
 
     def compare(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        if not len(queries) or not len(rows):
-            return pd.DataFrame({"q": [], "id": [], "score": []})
-        rows = rows.sort_values("id")
-        q, r, score = scan(index, rotation, _matrix(queries["v"]), queries["floor"].to_numpy(), _matrix(rows["v"]), k)
-        return pd.DataFrame({"q": queries["q"].to_numpy()[q], "id": rows["id"].to_numpy()[r], "score": score})
+        found = [pd.DataFrame({"q": [], "id": [], "score": []})]
+        if len(queries) and len(rows):
+            asked, floor, names = _matrix(queries["v"]), queries["floor"].to_numpy(), queries["q"].to_numpy()
+            asks = np.repeat(np.arange(len(queries)), queries["lists"].map(len))
+            visited = np.concatenate(queries["lists"].to_list())
+            for number, some in rows.sort_values("id").groupby("list"):
+                here = asks[visited == number]
+                if len(here):
+                    q, r, score = scan(index, rotation, asked[here], floor[here], _matrix(some["v"]), k)
+                    found.append(pd.DataFrame({"q": names[here[q]], "id": some["id"].to_numpy()[r], "score": score}))
+        best = pd.concat(found[1:] or found).sort_values(["score", "id"], ascending=[False, True])
+        return best.groupby("q").head(k)
 
     id_type = listed.schema["id"].dataType.simpleString()
     return (sent.groupBy(*keys).cogroup(rows.groupBy(*keys))
