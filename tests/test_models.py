@@ -41,6 +41,14 @@ def test_elo_matches_sequential_loop(spark, data_root, folder):
         assert (r.matches, r.last_date) == (games[r.team], last[r.team])
 
 
+def test_a_league_that_fits_in_a_task_is_replayed_by_one_group(spark):
+    # Invented clubs: 30 of one league.
+    frame = fixture_frame(spark, [{"match_id": i, "date": "2016-01-01", "league": "East", "league_id": 1, "team1": f"Club {i}",
+                                   "team2": f"Club {(i + 1) % 30}", "score1": 1, "score2": 0} for i in range(30)])
+    assert elo.club_groups(frame, group_matches=5).select("grp").distinct().count() == 1
+    assert elo.club_groups(frame, group_matches=5, league_matches=5).select("grp").distinct().count() > 1
+
+
 @pytest.mark.parametrize("group_matches", [5, 40, 10_000])
 def test_elo_is_the_same_for_groups_of_any_size(spark, group_matches):
     # Invented results: a chain of 70 clubs in two leagues, each club meeting the next one twice.
@@ -52,7 +60,7 @@ def test_elo_is_the_same_for_groups_of_any_size(spark, group_matches):
         {"match_id": i, "date": str(d), "league": "East" if a < "Club 35" else "West", "league_id": 1, "team1": a,
          "team2": b, "score1": s, "score2": t} for i, (a, b, s, t, d) in enumerate(rows)])
     rating, games, last = _elo_loop(rows)
-    got = {r.team: r for r in elo.elo_ratings(frame, group_matches=group_matches).collect()}
+    got = {r.team: r for r in elo.elo_ratings(frame, group_matches=group_matches, league_matches=group_matches).collect()}
     assert set(got) == set(rating)
     for team in rating:
         assert (got[team].rating, got[team].matches, got[team].last_date) == (rating[team], games[team], last[team])
