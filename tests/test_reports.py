@@ -67,6 +67,16 @@ def test_pre_match_facts_match_looking_back_from_each_fixture(spark, small_dir):
         assert sorted(map(tuple, found)) == sorted(_before(rows, m) for m in matches)
 
 
+def test_a_past_table_is_the_same_in_parts(spark, small_dir, monkeypatch):
+    tidy = sides.tidy_team_matches(read_table(spark, small_dir, "fixtures").where("league = 'Barclays Premier League'"))
+    rows = tidy.where("season = '2018-19'").selectExpr(
+        "match_id", "home", "team", "unix_date(date) day", "int(score is not null) games", "match_points points",
+        "coalesce(diff_score, 0) goal_diff").toPandas()
+    whole = previews._places(rows)
+    monkeypatch.setattr(previews, "TOTALS_AT_ONCE", 50)
+    assert whole["position"].max() > 3 and previews._places(rows).equals(whole)
+
+
 def test_download_changes(spark):
     # Invented fixtures: one gets a result, one moves, one goes, one is new, one is repeated, two have no date.
     old = fixture_frame(spark, EDGE_ROWS)

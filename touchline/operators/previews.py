@@ -2,33 +2,58 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.aggregates import sum_or_zero
-
 _SEASON = ["league", "season"]
 
+#: Totals (one per team and match day) of a league season held in memory at once.
+TOTALS_AT_ONCE = 1_000_000
+
+
+def _places(rows: pd.DataFrame) -> pd.DataFrame:
+    """Games, points and table position of each row's team before its match day, in one league season.
+    Rows without a date are none of a match day, but count for all of them. Position 0 means no games."""
+    dated = rows["day"].notna().to_numpy()
+    days, day = np.unique(np.where(dated, rows["day"], -np.inf), return_inverse=True)
+    team = pd.factorize(rows["team"], sort=True)[0]
+    team = np.where(team < 0, team.max() + 1, team)  # a missing name comes last
+    facts = np.stack([rows[c].to_numpy().astype(np.int64) for c in ("games", "points", "goal_diff")])
+    by_day = np.argsort(day, kind="stable")
+    teams, ordered = int(team.max()) + 1, day[by_day]
+    totals, known = np.zeros((3, teams), dtype=np.int64), np.zeros((3, len(rows)), dtype=np.int64)
+    step = max(1, TOTALS_AT_ONCE // teams)
+    for first in range(0, len(days), step):
+        some = by_day[slice(*np.searchsorted(ordered, [first, first + step]))]
+        at, who = day[some] - first, team[some]
+        sums = np.zeros((3, min(step, len(days) - first) + 1, teams), dtype=np.int64)
+        sums[:, 0] = totals
+        for total, fact in zip(sums, facts):
+            np.add.at(total, (at + 1, who), fact[some])
+        sums = sums.cumsum(axis=1)
+        totals, (games, points, goal_diff) = sums[:, -1], sums[:, :-1]
+        order = np.lexsort((-goal_diff, -points, games == 0))  # equal ones stay in the order of names
+        place = np.empty_like(order)
+        np.put_along_axis(place, order, np.arange(1, teams + 1)[None], axis=1)
+        known[:, some] = games[at, who], points[at, who], np.where(games[at, who] > 0, place[at, who], 0)
+    return pd.DataFrame((known * dated).T, columns=["games", "points", "position"]).assign(
+        match_id=rows["match_id"].to_numpy(), home=rows["home"].to_numpy())
 
-def daily_positions(tidy: DataFrame) -> DataFrame:
-    """Games, points and table position of every team that had played, before each match day of its league
-    season. Positions go by points, goal difference and name.
 
-    One row per team and match day, of which the calendar bounds the number."""
-    day_totals = tidy.where("score is not null").groupBy(*_SEASON, "team", "date").agg(
-        F.count(F.lit(1)).alias("games"), F.sum("match_points").alias("points"), sum_or_zero("diff_score").alias("goal_diff"))
-    days = tidy.groupBy(*_SEASON).agg(F.collect_set("date").alias("dates"))
-    teams = day_totals.select(F.col("league").alias("l"), F.col("season").alias("s"), "team").distinct()
-    known = F.col("league").eqNullSafe(F.col("l")) & F.col("season").eqNullSafe(F.col("s"))
-    calendar = (teams.join(days, known).select(*_SEASON, "team", F.explode("dates").alias("date"))
-                .withColumns({c: F.lit(0).cast("long") for c in ("games", "points", "goal_diff")}))
-    before = (Window.partitionBy(*_SEASON, "team").orderBy(F.unix_date("date"))
-              .rangeBetween(Window.unboundedPreceding, -1))
-    so_far = (calendar.unionByName(day_totals).groupBy(*_SEASON, "team", "date")
-              .agg(*[F.sum(c).alias(c) for c in ("games", "points", "goal_diff")])
-              .select(*_SEASON, "team", "date", *[F.sum(c).over(before).alias(c) for c in ("games", "points", "goal_diff")]))
-    table = Window.partitionBy(*_SEASON, "date").orderBy(F.desc("points"), F.desc("goal_diff"), F.asc_nulls_last("team"))
-    return so_far.where("games > 0").select(*_SEASON, "team", "date", "games", "points", F.row_number().over(table).alias("position"))
+def places_before(tidy: DataFrame) -> DataFrame:
+    """Games, points and table position that the team of each row had before that day in its league season.
+    Positions go by points, goal difference and name.
+
+    Each league season's rows are shuffled once to one task, which keeps running totals of its teams; no
+    table of a past day is stored."""
+    played = F.col("score").isNotNull()
+    rows = tidy.select(*_SEASON, "match_id", "home", "team", F.unix_date("date").alias("day"), played.cast("int").alias("games"),
+                       *[F.when(played & F.col(c).isNotNull(), F.col(c)).otherwise(0).cast("int").alias(name)
+                         for c, name in (("match_points", "points"), ("diff_score", "goal_diff"))])
+    return (rows.groupBy(*_SEASON).applyInPandas(_places, "games long, points long, position int, match_id long, home int")
+            .withColumn("position", F.nullif("position", F.lit(0))))
 
 
 def pre_match_table(fixtures: DataFrame, tidy: DataFrame, form_matches: int = 5) -> DataFrame:
@@ -36,32 +61,30 @@ def pre_match_table(fixtures: DataFrame, tidy: DataFrame, form_matches: int = 5)
     their last ``form_matches`` matches and days of rest in any competition, and earlier meetings.
 
     Only matches of earlier dates count. ``tidy`` has the fixtures' team-match rows with ``season``. Windows
-    run over one team's or one pair's matches.
+    run over one team's or one pair's matches. What they find is brought together as numbers by ``match_id``,
+    and names and dates are added last.
     """
     day, played = F.unix_date("date"), F.col("score").isNotNull()
-    last_rows = Window.partitionBy("team", played).orderBy("date", "match_id").rowsBetween(1 - form_matches, 0)
+    last_rows = Window.partitionBy("team", played).orderBy("day", "match_id").rowsBetween(1 - form_matches, 0)
     earlier = Window.partitionBy("team").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
     latest = F.max(F.when(played, F.struct("day", "match_id", "form"))).over(earlier)
-    sides = (tidy.select(*_SEASON, "match_id", "home", "team", "date", "score", day.alias("day"),
-                         F.sum("match_points").over(last_rows).alias("form"))
-             .select(*_SEASON, "match_id", "home", "team", "date", "day", latest.alias("latest")))
-    places = daily_positions(tidy).select(F.col("league").alias("l"), F.col("season").alias("s"), F.col("team").alias("t"),
-                                          F.col("date").alias("d"), "games", "points", "position")
-    same = (F.col("league").eqNullSafe(F.col("l")) & F.col("season").eqNullSafe(F.col("s"))
-            & F.col("team").eqNullSafe(F.col("t")) & (F.col("date") == F.col("d")))
-    facts = {"games": F.coalesce("games", F.lit(0)).cast("long"), "points": F.coalesce("points", F.lit(0)).cast("long"),
-             "position": F.col("position"), "form_points": F.col("latest.form").cast("long"),
-             "rest_days": F.col("day") - F.col("latest.day")}
-    known = sides.join(places, same, "left").groupBy("match_id").agg(*[
-        F.max(F.when(F.col("home") == home, value)).alias(f"{side}_{name}")
-        for side, home in (("home", 1), ("away", 0)) for name, value in facts.items()])
+    # Rows that are together by team serve both windows.
+    sides = (tidy.select("match_id", "home", "team", "score", "match_points", day.alias("day")).repartition("team")
+             .withColumn("form", F.sum("match_points").over(last_rows)).withColumn("latest", latest)
+             .select("match_id", "home", F.col("latest.form").alias("form_points"), (F.col("day") - F.col("latest.day")).alias("rest_days")))
 
     first = F.least("team1", "team2")
     both = F.col("score1").isNotNull() & F.col("score2").isNotNull()
     first_won = F.when(F.col("team1") == first, F.col("score1") > F.col("score2")).otherwise(F.col("score2") > F.col("score1"))
     met = Window.partitionBy(first, F.greatest("team1", "team2")).orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
     wins = [F.count(F.when(both & won, 1)).over(met) for won in (first_won, ~first_won & (F.col("score1") != F.col("score2")))]
-    meetings = fixtures.select("match_id", "date", "league", "team1", "team2", F.count(F.when(both, 1)).over(met).alias("meetings"),
+    meetings = fixtures.select("match_id", F.count(F.when(both, 1)).over(met).alias("meetings"),
                                F.when(F.col("team1") == first, wins[0]).otherwise(wins[1]).alias("team1_wins"))
-    return meetings.join(known, "match_id").select(
-        "match_id", "date", "league", "team1", "team2", *[c for c in known.columns if c != "match_id"], "meetings", "team1_wins")
+
+    facts = ["games", "points", "position", "form_points", "rest_days"]
+    known = (places_before(tidy).unionByName(sides, allowMissingColumns=True).unionByName(meetings, allowMissingColumns=True)
+             .groupBy("match_id").agg(
+                 *[F.max(F.when(F.col("home") == home, F.col(name))).alias(f"{side}_{name}")
+                   for side, home in (("home", 1), ("away", 0)) for name in facts],
+                 F.max("meetings").alias("meetings"), F.max("team1_wins").alias("team1_wins")))
+    return fixtures.select("match_id", "date", "league", "team1", "team2").join(known, "match_id")
