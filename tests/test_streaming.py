@@ -4,6 +4,7 @@ import os
 
 from frames import assert_same_rows
 from touchline.operators import sides, standings, status
+from touchline.plans import stream_jobs
 from touchline.sources import match_lines
 from touchline.sources.tables import read_table
 from touchline.streaming import live_standings, match_ingest
@@ -66,3 +67,11 @@ def test_two_streams_into_one_folder_keep_all_rows(spark, small_dir, scratch):
     batch_rows, batch_bad = match_lines.ingest_match_lines(lines, "2022-03-13")
     assert rows.select("match_id").distinct().count() == rows.count() == batch_rows.count()
     assert_same_rows(match_ingest.read_quarantine(spark, root, "2022-03-13").collect(), batch_bad.collect())
+
+
+def test_live_standings_of_a_table_in_several_files(spark, small_dir, scratch):
+    fixtures = read_table(spark, small_dir, "fixtures")
+    fixtures.repartition(3).write.parquet(os.path.join(scratch, "fixtures.parquet"))
+    expected = standings.team_season_totals(status.played_matches(sides.tidy_team_matches(fixtures))).collect()
+    for folder in (scratch, small_dir):  # the second has the table as one file
+        assert_same_rows(stream_jobs.streaming_live_standings(spark, folder).collect(), expected)

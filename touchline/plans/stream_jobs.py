@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.plans import base
 from touchline.schema import RAW_FIXTURE_COLUMNS
 from touchline.sources import workspace
+from touchline.sources.tables import stream_path
 from touchline.streaming import live_standings, match_ingest
 
 
 def streaming_live_standings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the fixture table into live league tables and read the latest."""
     out = root or workspace.run_dir(spark, "live-standings")
-    live_standings.run_live_standings(spark, data_dir, f"{out}/table", f"{out}/checkpoint",
-                                      file_glob="fixtures.parquet")
+    live_standings.run_live_standings(spark, stream_path(data_dir, "fixtures"), f"{out}/table", f"{out}/checkpoint")
     return live_standings.read_live_standings(spark, f"{out}/table")
 
 

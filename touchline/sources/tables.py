@@ -15,6 +15,13 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` for a stream, which takes a single file only as the match of a pattern.
+
+    The pattern matches nothing but this table, be it one file or a folder of files."""
+    return table_path(data_dir, f"{{{name}}}")
+
+
 def read_table(spark: SparkSession, data_dir: str | StoredDay, name: str) -> DataFrame:
     """Read a stored table with its declared schema, so that types never
     depend on the files and the scan reads only the columns a query uses.
