@@ -75,3 +75,11 @@ def test_live_standings_of_a_table_in_several_files(spark, small_dir, scratch):
     expected = standings.team_season_totals(status.played_matches(sides.tidy_team_matches(fixtures))).collect()
     for folder in (scratch, small_dir):  # the second has the table as one file
         assert_same_rows(stream_jobs.streaming_live_standings(spark, folder).collect(), expected)
+
+
+def test_match_ingest_of_a_table_in_several_files(spark, small_dir, scratch):
+    lines = read_table(spark, small_dir, "match_csv_lines")
+    lines.repartition(3).write.parquet(os.path.join(scratch, "match_csv_lines.parquet"))
+    expected = match_lines.ingest_match_lines(lines, "2022-03-13")[0].drop("match_id").collect()
+    for folder in (scratch, small_dir):
+        assert_same_rows(stream_jobs.streaming_match_ingest(spark, folder).collect(), expected)

@@ -23,7 +23,6 @@ def streaming_match_ingest(spark: SparkSession, data_dir: str, load_date=base.DE
     """Stream the raw download lines into typed rows and a quarantine; return
     the typed rows of ``load_date`` (ids are unique but not positions)."""
     out = root or workspace.run_dir(spark, "match-ingest-stream")
-    match_ingest.run_match_ingest(spark, data_dir, out, load_date, f"{out}/checkpoint",
-                                  file_glob="match_csv_lines.parquet")
+    match_ingest.run_match_ingest(spark, stream_path(data_dir, "match_csv_lines"), out, load_date, f"{out}/checkpoint")
     rows = match_ingest.read_ingested_rows(spark, out, load_date)
     return rows.select(*RAW_FIXTURE_COLUMNS, "snapshot_date")
