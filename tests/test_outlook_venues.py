@@ -136,3 +136,11 @@ def test_missing_and_unscaled_forecasts(spark):
     found = outlook.scaled_forecasts(fixture_frame(spark, rows)).orderBy("match_id").collect()
     assert [(r.prob1, r.prob2) for r in found[:2]] == [(None, None)] * 2
     assert (found[2].prob1, found[2].prob2) == pytest.approx((0.5, 0.3))
+
+
+def test_chances_are_the_same_for_groups_of_any_size(spark, monkeypatch):
+    tidy = sides.tidy_team_matches(fixture_frame(spark, OUTLOOK_ROWS))
+    whole = sorted(map(tuple, outlook.season_outlook(tidy, AS_OF, simulations=90).collect()))
+    monkeypatch.setattr(outlook, "GROUP_DRAWS", 200)
+    monkeypatch.setattr(outlook, "DRAWS_AT_ONCE", 70)
+    assert sorted(map(tuple, outlook.season_outlook(tidy, AS_OF, simulations=90).collect())) == whole != []

@@ -24,8 +24,9 @@ from touchline.sources.workspace import shared_dir
 SEASON_KEYS = ["league", "league_id", "season"]
 OUTLOOK_KEYS = [*SEASON_KEYS, "team"]
 
-#: Simulations of one league season that a task plays. Its rows are sent once per so many simulations.
-TASK_SIMULATIONS = 50
+#: Remaining team-match rows times simulations that one group of a league season plays, about, so that only large
+#: league seasons are sent more than once; and how many of these are held in memory at once.
+GROUP_DRAWS, DRAWS_AT_ONCE = 2_000_000, 200_000
 
 
 def scaled_forecasts(fixtures: DataFrame) -> DataFrame:
@@ -35,9 +36,10 @@ def scaled_forecasts(fixtures: DataFrame) -> DataFrame:
     return fixtures.withColumns({c: F.when(total > 0, F.try_divide(F.col(c), total)) for c in ("prob1", "prob2")})
 
 
-def uniform_draws(seed: int, fixture: np.ndarray, simulation: int) -> np.ndarray:
-    """A reproducible uniform number in [0, 1) for each fixture id in one simulation."""
-    x = fixture.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64((seed * 1_000_003 + simulation) % 2 ** 64)
+def uniform_draws(seed: int, fixture: np.ndarray, simulation: np.ndarray) -> np.ndarray:
+    """A reproducible uniform number in [0, 1) for each simulation (row) and fixture id (column)."""
+    x = (simulation.astype(np.uint64) + np.uint64(seed * 1_000_003 % 2 ** 64))[:, None]
+    x = fixture.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + x
     for _ in range(2):
         x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
         x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -69,15 +71,19 @@ def _play(seed: int, simulations: int):
         win, loss = np.where(left["home"].to_numpy() == 1, 3, 0), np.where(left["home"].to_numpy() == 1, 0, 3)
         points = teams["points"].to_numpy()
         sums = np.zeros((n, 4), dtype=np.int64)
-        first = int(key[1]) * TASK_SIMULATIONS
-        for simulation in range(first, min(first + TASK_SIMULATIONS, simulations)):
-            drawn = uniform_draws(seed, match_id, simulation)
+        share = int(rows["share"].iloc[0])
+        first, step = int(key[1]) * share, max(1, DRAWS_AT_ONCE // len(rows))
+        last = min(first + share, simulations)
+        for start in range(first, last, step):
+            some = np.arange(start, min(start + step, last))
+            drawn = uniform_draws(seed, match_id, some)
             gain = np.where(drawn < p_home, win, np.where(drawn < p_home + p_tie, 1, loss))
-            order = np.argsort(-(points + np.bincount(at, gain, minlength=n)), kind="stable")  # equal points: by name
-            sums[order[:1], 0] += 1
-            sums[order[:up], 1] += 1
-            sums[order[max(0, n - down):], 2] += 1
-            sums[order, 3] += np.arange(1, n + 1)
+            cell = np.arange(len(some))[:, None] * n + at
+            gained = np.bincount(cell.ravel(), gain.ravel(), minlength=len(some) * n).reshape(len(some), n)
+            order = np.argsort(-(points + gained), axis=1, kind="stable")  # equal points: by name
+            for column, there in enumerate((order[:, :1], order[:, :up], order[:, max(0, n - down):])):
+                sums[:, column] += np.bincount(there.ravel(), minlength=n)
+            sums[:, 3] += np.bincount(order.ravel(), np.tile(np.arange(1, n + 1), len(some)), minlength=n).astype(np.int64)
         return pd.DataFrame(sums, columns=["first", "ups", "downs", "places"]).assign(team_key=teams["team_key"].to_numpy())
 
     return run
@@ -100,8 +106,8 @@ def season_outlook(tidy: DataFrame, as_of: str | dt.date | None = None, simulati
     moves down, the mean position, and ``move``: 'up' for as many teams as move up, those with the
     highest chance, 'down' likewise for others, else 'stay'.
 
-    The remaining rows of a league season are shuffled once per ``TASK_SIMULATIONS`` simulations, so a
-    large league is spread over many tasks. The per-team totals are checkpointed when the plan is built.
+    The remaining rows of a league season are shuffled once per ``GROUP_DRAWS`` of its draws, so a large
+    league is spread over many tasks and a small one is sent once. The per-team totals are checkpointed when the plan is built.
     """
     if seasons is not None:
         tidy = tidy.join(seasons.select(*SEASON_KEYS), SEASON_KEYS, "left_semi")
@@ -123,17 +129,19 @@ def season_outlook(tidy: DataFrame, as_of: str | dt.date | None = None, simulati
     ).withColumn("team_key", F.monotonically_increasing_id()).checkpoint()
     per_season = per_team.groupBy(*SEASON_KEYS).agg(
         F.count(F.lit(1)).alias("teams"), F.sum(F.col("games_played") + F.col("games_left")).alias("team_rows"),
-        F.max("games_left").alias("most_left"), F.min("team_key").alias("season_key"))
+        F.max("games_left").alias("most_left"), F.sum("games_left").alias("all_left"), F.min("team_key").alias("season_key"))
     leagues = per_season if ladder is not None else per_season.filter(~is_cup(F.col("team_rows") / 2, F.col("teams")))
-    scope = _with_places(leagues.filter("most_left > 0"), places, ladder).select(*SEASON_KEYS, "season_key", "up", "down")
+    share = F.greatest(F.lit(1), F.least(F.lit(simulations), F.floor(GROUP_DRAWS / F.col("all_left")))).cast("int")
+    scope = (_with_places(leagues.filter("most_left > 0"), places, ladder)
+             .select(*SEASON_KEYS, "season_key", "up", "down", share.alias("share")))
     by_name = Window.partitionBy("season_key").orderBy(F.asc_nulls_last("team"))
     teams = per_team.join(scope, SEASON_KEYS).withColumn("name_rank", F.row_number().over(by_name))
 
-    numbers = ["season_key", "team_key", "name_rank", "up", "down"]
+    numbers = ["season_key", "team_key", "name_rank", "up", "down", "share"]
     fixtures = (rows.filter("left").join(teams.select(*OUTLOOK_KEYS, *numbers), OUTLOOK_KEYS)
                 .select(*numbers, F.lit(0).cast("long").alias("points"), "match_id", "home", "p_home", "p_tie"))
     standing = teams.select(*numbers, "points")
-    tasks = F.explode(F.sequence(F.lit(0), F.lit((simulations - 1) // TASK_SIMULATIONS)))
+    tasks = F.explode(F.sequence(F.lit(0), F.floor((simulations - 1) / F.col("share"))))
     counted = (fixtures.unionByName(standing, allowMissingColumns=True).withColumn("task", tasks)
                .groupBy("season_key", "task")
                .applyInPandas(_play(seed, simulations), "first long, ups long, downs long, places long, team_key long")
