@@ -1,10 +1,13 @@
 """Plan shape: no shuffle where none is needed, no Python evaluation, pruned scans."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from touchline.operators import quality, ratings, sides, team_stats
 from touchline.plans import explore_jobs, forecast_jobs, tables, team_jobs, team_rows
+from touchline.sources import match_lines
 from touchline.sources.tables import read_table
 
 
@@ -60,3 +63,24 @@ def test_latest_ratings_are_hash_aggregated(spark, small_dir):
 def test_few_repeated_fixtures_are_removed_without_shuffling_rows(spark, small_dir):
     plan = _plan(quality.dedupe_fixtures(read_table(spark, small_dir, "fixtures")))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_many_repeated_fixtures_are_removed_without_shuffling_rows(spark, small_dir, monkeypatch):
+    # A file of repeats above Spark's own limit for broadcasts.
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1")
+    try:
+        fixtures = read_table(spark, small_dir, "fixtures")
+        assert "Exchange hashpartitioning" not in _plan(quality.dedupe_fixtures(fixtures))
+        monkeypatch.setattr(quality, "MOST_SENT", -1)
+        assert "SortMergeJoin" in _plan(quality.dedupe_fixtures(fixtures))
+    finally:
+        spark.conf.set(limit, before)
+
+
+def test_the_line_parser_is_compiled(spark, small_dir, capsys):
+    # The JVM only interprets methods of over 8,000 bytes.
+    match_lines.parse_match_lines(read_table(spark, small_dir, "match_csv_lines")).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) <= 8000

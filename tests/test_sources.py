@@ -53,6 +53,16 @@ def test_quarantine_reasons(parsed):
     assert "score1" in bad[("b.csv", 7)] and "fields" in bad[("b.csv", 8)]
 
 
+def test_padded_and_quoted_fields_read_as_plain_ones(spark):
+    # Invented variants of one line; the last two have an impossible date and a number too large for its column.
+    lines = [GOOD, GOOD.replace(",", " , "), ",".join(f'"{field}"' for field in GOOD.split(",")), GOOD.replace("0.0463", "+4.63e-2"),
+             "2016-02-30" + GOOD[10:], GOOD.replace("1843", "99999999999")]
+    rows = match_lines.parse_match_lines(spark.createDataFrame(
+        [("c.csv", i, line) for i, line in enumerate(lines)], "file_name string, line_no long, line string")).orderBy("line_no").collect()
+    assert [r.reason for r in rows[:4]] == [None] * 4 and len({tuple(r[c] for c in RAW_FIXTURE_COLUMNS) for r in rows[:4]}) == 1
+    assert rows[0].prob1 == 0.0463 and "date" in rows[4].reason and "league_id" in rows[5].reason
+
+
 def test_every_data_line_accounted_once(parsed):
     kinds = {r.kind: r["count"] for r in parsed.groupBy("kind").count().collect()}
     assert kinds == {"header": 2, "blank": 1, "data": 9}

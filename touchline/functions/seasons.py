@@ -22,9 +22,10 @@ def season_label(date: Column | str,
 
     Shifting the date back by ``start_month - 1`` months moves every season
     start to 1 January, so the season year is the calendar year of the shifted
-    date: pure date arithmetic, no lookup table.
+    date. The label is then picked from the short list of all labels, which is
+    much faster than formatting it for every row.
     """
     d = F.col(date) if isinstance(date, str) else date
     y = F.year(F.add_months(d, -(start_month - 1)))
-    label = F.format_string("%d-%02d", y, (y + 1) % 100)
-    return F.when((y >= first_year) & (y <= last_year), label)
+    labels = F.array(*[F.lit(f"{year}-{(year + 1) % 100:02d}") for year in range(first_year, last_year + 1)])
+    return F.get(labels, y - first_year)

@@ -10,14 +10,21 @@ from touchline.operators.quality import dedupe_fixtures
 from touchline.schema import RAW_FIXTURE_COLUMNS
 
 FIXTURE_KEYS = ["league_id", "season", "team1", "team2", "meeting"]
+# Rows of one fixture agree in its keys, so only the other columns can differ.
+COMPARED_COLUMNS = [c for c in RAW_FIXTURE_COLUMNS if c not in FIXTURE_KEYS]
 
 
 def _numbered(fixtures: DataFrame, side: str) -> DataFrame:
-    """Each fixture once, with its season and the number of the meeting in it, and all columns as ``side``."""
-    pair = Window.partitionBy("league_id", "season", "team1", "team2").orderBy(F.asc_nulls_last("date"))
+    """Each fixture once, with its season and the number of the meeting in it, and the compared columns as ``side``.
+
+    ``_pair`` is a hash of the keys that comes before them, so that sorting seldom has to compare names.
+    """
+    clubs = FIXTURE_KEYS[:-1]
+    pair = Window.partitionBy("_pair", *clubs).orderBy(F.asc_nulls_last("date"))
     return (dedupe_fixtures(fixtures).withColumn("season", season_label("date"))
+            .withColumn("_pair", F.xxhash64(*clubs))
             .withColumn("meeting", F.row_number().over(pair))
-            .select(*FIXTURE_KEYS, F.struct(*RAW_FIXTURE_COLUMNS).alias(side)))
+            .select("_pair", *FIXTURE_KEYS, F.struct(*COMPARED_COLUMNS).alias(side)))
 
 
 def download_changes(stored: DataFrame, downloaded: DataFrame) -> DataFrame:
@@ -29,12 +36,11 @@ def download_changes(stored: DataFrame, downloaded: DataFrame) -> DataFrame:
     aggregation, which keeps rows with nulls together.
     """
     both = (_numbered(stored, "old").unionByName(_numbered(downloaded, "new"), allowMissingColumns=True)
-            .groupBy(*FIXTURE_KEYS).agg(F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new")))
+            .groupBy("_pair", *FIXTURE_KEYS).agg(F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new")))
     differing = F.array_compact(F.array(*[
-        F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in RAW_FIXTURE_COLUMNS]))
+        F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in COMPARED_COLUMNS]))
     change = F.when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "gone").otherwise("changed")
     none = F.array().cast("array<string>")
-    return (both.select(*FIXTURE_KEYS, change.alias("change"),
-                        F.when(change == "changed", differing).otherwise(none).alias("changed_columns"),
-                        F.col("old.date").alias("old_date"), F.col("new.date").alias("new_date"))
-            .where((F.col("change") != "changed") | (F.size("changed_columns") > 0)))
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *FIXTURE_KEYS, change.alias("change"), F.when(change == "changed", differing).otherwise(none).alias("changed_columns"),
+        F.col("old.date").alias("old_date"), F.col("new.date").alias("new_date"))

@@ -10,6 +10,8 @@ from touchline.sources.workspace import run_dir
 
 # Columns that identify one fixture; rows equal in all of them are copies.
 FIXTURE_IDENTITY = ["date", "league_id", "team1", "team2"]
+# Repeated fixtures that are sent to every executor at most, about 150 MB.
+MOST_SENT = 1_000_000
 
 
 def first_copies(fixtures: DataFrame) -> DataFrame:
@@ -25,16 +27,19 @@ def dedupe_fixtures(fixtures: DataFrame) -> DataFrame:
     """One row per fixture: the copy with the smallest ``match_id``.
 
     Only fixtures that are repeated, usually few, are looked up again. They
-    are stored first, so that Spark knows their size and broadcasts them if
-    it is small; then no full row is shuffled.
+    are stored first and counted. Up to ``MOST_SENT`` are broadcast, so that no
+    full row is shuffled.
     """
     spark = fixtures.sparkSession
     path = run_dir(spark, "repeated-fixtures")
     repeated = (fixtures.groupBy(*FIXTURE_IDENTITY).agg(F.min("match_id").alias("_first"), F.count("*").alias("_copies"))
                 .where("_copies > 1").select(*[F.col(c).alias(f"_{c}") for c in FIXTURE_IDENTITY], "_first"))
     repeated.write.parquet(path)
+    stored = spark.read.schema(repeated.schema).parquet(path)
+    if stored.count() <= MOST_SENT:
+        stored = F.broadcast(stored)
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FIXTURE_IDENTITY]
-    return (fixtures.join(spark.read.schema(repeated.schema).parquet(path), same, "left")
+    return (fixtures.join(stored, same, "left")
             .where("_first is null or match_id = _first").select(*FIXTURE_COLUMNS))
 
 

@@ -28,6 +28,11 @@ _DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _NULL_TOKENS = ("", "NA")
 _SCORES = ("score1", "score2")
 
+# What nearly every line looks like: unquoted fields that can be read as they are. Only its date can still be wrong.
+_PLAIN_FIELDS = {"string": '[^",]*+', "date": "(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|NA)?+", "int": "(?:[0-9]{1,9}+|NA)?+",
+                 "double": "(?:[0-9]++(?:[.][0-9]*+)?+|NA)?+"}
+_PLAIN_LINE = "^" + ",".join(_PLAIN_FIELDS[f.dataType.simpleString()] for f in RAW_FIXTURE_SCHEMA) + r"\z"
+
 
 def _unquote(field: Column) -> Column:
     """Trim spaces, remove enclosing double quotes (undoubling inner ones) and
@@ -39,22 +44,27 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted, F.trim(F.replace(inner, F.lit('""'), F.lit('"')))).otherwise(t)
 
 
-def _field_checks(name: str, text: Column) -> tuple[Column, Column, str]:
-    """(value, ok, problem) for one field's text, which is non-null here."""
-    dtype = RAW_FIXTURE_SCHEMA[name].dataType.simpleString()
-    if dtype == "date":
-        value = F.try_to_date(text, "yyyy-MM-dd")
-        return value, text.rlike(_DATE_TEXT) & value.isNotNull(), "not a YYYY-MM-DD date"
-    if dtype == "int":
-        value = text.try_cast("int")
-        ok = text.rlike(_INT_TEXT) & value.isNotNull()
-        if name in _SCORES:
-            return value, ok & (value >= 0), "not a non-negative whole number"
-        return value, ok, "not a whole number"
-    if dtype == "double":
-        value = text.try_cast("double")
-        return value, text.rlike(_DECIMAL_TEXT) & value.isNotNull(), "not a decimal number"
-    return text, F.lit(True), ""
+def _present(text: Column) -> Column:
+    return text.isNotNull() & ~text.isin(*_NULL_TOKENS)
+
+
+def _problem(text: Column, position: Column) -> Column:
+    """A note on what is wrong with the field at ``position``, null if nothing is."""
+    number = text.try_cast("int")
+    is_int = text.rlike(_INT_TEXT) & number.isNotNull()
+    is_date = text.rlike(_DATE_TEXT) & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
+    is_double = text.rlike(_DECIMAL_TEXT) & text.try_cast("double").isNotNull()
+
+    def among(names: list[str]) -> Column:
+        return position.isin([RAW_FIXTURE_COLUMNS.index(c) for c in names])
+
+    typed = {t: [f.name for f in RAW_FIXTURE_SCHEMA if f.dataType.simpleString() == t] for t in ("date", "int", "double")}
+    problem = (F.when(among(typed["double"]) & ~is_double, "not a decimal number")
+               .when(among(_SCORES) & ~(is_int & (number >= 0)), "not a non-negative whole number")
+               .when(among(typed["int"]) & ~is_int, "not a whole number")
+               .when(among(typed["date"]) & ~is_date, "not a YYYY-MM-DD date"))
+    name = F.get(F.array(*map(F.lit, RAW_FIXTURE_COLUMNS)), position)
+    return F.when(_present(text), F.concat(name, F.lit(": "), problem, F.lit(": "), text))
 
 
 def parse_match_lines(lines: DataFrame) -> DataFrame:
@@ -67,12 +77,12 @@ def parse_match_lines(lines: DataFrame) -> DataFrame:
     or NA after trimming) or parseable for its column; scores must not be
     negative.
 
-    The work is staged in projections (split, unquote, check, decide) that
-    each reference the previous stage's columns, so every field is unquoted
-    and parsed once and each stage stays small enough for code generation.
+    One pattern recognises plain lines, whose fields need no unquoting and no checks of their own. Fields of
+    other lines are handled as an array, with one expression for all of them: generated code that spells out
+    every check of every field is too long for the JVM to compile, and runs many times slower.
     """
     base = ["file_name", "line_no", "line"]
-    text = F.regexp_replace(F.col("line"), "^\ufeff", "")
+    text = F.when(F.startswith("line", F.lit("\ufeff")), F.substr("line", F.lit(2))).otherwise(F.col("line"))
     kind = (F.when(F.trim(text) == "", F.lit("blank"))
             .when(text == HEADER, F.lit("header"))
             .otherwise(F.lit("data")))
@@ -80,30 +90,30 @@ def parse_match_lines(lines: DataFrame) -> DataFrame:
     # quote-aware pattern gives it too, in a fraction of the time.
     fields = F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)) \
         .otherwise(F.split(text, _FIELD_SEPARATOR, -1))
-    split = lines.select(*base, kind.alias("kind"), fields.alias("_f"))
-    texts = split.select(*base, "kind", F.size("_f").alias("_n"),
-                         *[_unquote(F.get(F.col("_f"), i)).alias(f"_t{i}") for i in range(N_FIELDS)])
-
-    checks = []
-    notes = [(F.col("_n") != N_FIELDS,
-              F.format_string("expected %d fields, found %d", F.lit(N_FIELDS), F.col("_n")))]
-    for i, name in enumerate(RAW_FIXTURE_COLUMNS):
-        raw = F.col(f"_t{i}")
-        present = raw.isNotNull() & ~raw.isin(*_NULL_TOKENS)
-        value, ok, problem = _field_checks(name, raw)
-        checks += [F.when(present, value).alias(f"_v{i}"), (present & ~ok).alias(f"_b{i}")]
-        notes.append((F.col(f"_b{i}"), F.concat(F.lit(f"{name}: {problem}: "), raw)))
-    checked = texts.select(*base, "kind", "_n", *[f"_t{i}" for i in range(N_FIELDS)], *checks)
-
-    reason = F.lit(None).cast("string")
-    for bad, note in reversed(notes):
-        reason = F.when(bad, note).otherwise(reason)
-    decided = checked.select(*base, "kind", F.when(F.col("kind") == "data", reason).alias("reason"),
-                             *[f"_v{i}" for i in range(N_FIELDS)])
+    split = lines.select(*base, kind.alias("kind"), fields.alias("_f"), text.rlike(_PLAIN_LINE).alias("_plain"))
+    texts = split.select(*base, "kind", "_plain", F.when(F.col("_plain"), F.col("_f"))
+                         .otherwise(F.transform("_f", _unquote)).alias("_t"))
+    day = F.get("_t", F.lit(RAW_FIXTURE_COLUMNS.index("date")))
+    dated = texts.select("*", F.when(_present(day), F.try_to_date(day, "yyyy-MM-dd")).alias("_day"),
+                         _present(day).alias("_has_day"))
+
+    reason = (F.when((F.col("kind") != "data") | (F.col("_plain") & (F.col("_day").isNotNull() | ~F.col("_has_day"))), None)
+              .when(F.size("_t") != N_FIELDS,
+                    F.format_string("expected %d fields, found %d", F.lit(N_FIELDS), F.size("_t")))
+              .otherwise(F.get(F.filter(F.transform("_t", _problem), lambda note: note.isNotNull()), F.lit(0))))
+    decided = dated.select(*base, "kind", reason.cast("string").alias("reason"), "_t", "_day")
     valid = (F.col("kind") == "data") & F.col("reason").isNull()
-    typed = [F.when(valid, F.col(f"_v{i}")).cast(RAW_FIXTURE_SCHEMA[c].dataType).alias(c)
-             for i, c in enumerate(RAW_FIXTURE_COLUMNS)]
-    return decided.select(*base, "kind", "reason", *typed)
+    kept = decided.select(*base, "kind", "reason", F.when(valid, F.col("_t")).alias("_t"), F.when(valid, F.col("_day")).alias("_day"))
+
+    def value(i: int, dtype: str) -> Column:
+        if dtype == "date":
+            return F.col("_day")
+        field = F.get("_t", F.lit(i))
+        field = F.trim(field) if dtype == "string" else field
+        return F.when(_present(field), field.try_cast(dtype))
+
+    return kept.select(*base, "kind", "reason", *[
+        value(i, f.dataType.simpleString()).alias(f.name) for i, f in enumerate(RAW_FIXTURE_SCHEMA)])
 
 
 def _block_offsets(sizes: DataFrame, file_col: str) -> DataFrame:
