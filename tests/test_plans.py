@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.operators import quality, ratings, sides, team_stats
-from touchline.plans import explore_jobs, forecast_jobs, tables, team_jobs, team_rows
+from touchline.plans import explore_jobs, forecast_jobs, report_jobs, tables, team_jobs, team_rows
 from touchline.sources import match_lines
 from touchline.sources.tables import read_table
 
@@ -84,3 +84,10 @@ def test_the_line_parser_is_compiled(spark, small_dir, capsys):
     match_lines.parse_match_lines(read_table(spark, small_dir, "match_csv_lines")).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert sizes and max(map(int, sizes)) <= 8000
+
+
+def test_pre_match_tasks_sort_once_and_group_after_the_shuffle(spark, small_dir):
+    plan = _plan(report_jobs.pre_match_table(spark, small_dir))
+    assert plan.count("Sort [team#") == 1
+    grouping, below = plan.split("partial_max", 1)[1].split("\n", 2)[:2]
+    assert "Exchange hashpartitioning(match_id" in below

@@ -46,10 +46,12 @@ def _before(rows, match):
         for r in rows:
             if (r.league, r.season) == (match.league, match.season) and r.score is not None and r.date < match.date:
                 table[r.team] = [x + y for x, y in zip(table[r.team], (1, r.match_points, r.diff_score or 0))]
-        order = sorted(table, key=lambda t: (-table[t][1], -table[t][2], t))
+        order = sorted(table, key=lambda t: (-table[t][1], -table[t][2], t is None, t or ""))
         games, points = table[team][:2] if team in order else (0, 0)
-        return (games, points, order.index(team) + 1 if team in order else None,
-                sum(r.match_points for r in own[-5:]) if own else None, (match.date - own[-1].date).days if own else None)
+        # Where the last match is repeated, the best form after one of its rows counts.
+        ends = [i + 1 for i, r in enumerate(own) if r.match_id == own[-1].match_id]
+        form = max((sum(r.match_points for r in own[max(0, end - 5):end]) for end in ends), default=None)
+        return (games, points, order.index(team) + 1 if team in order else None, form, (match.date - own[-1].date).days if own else None)
 
     met = [r for r in rows if (r.team, r.opp_team) == (match.team1, match.team2) and r.date < match.date
            and r.score is not None and r.opp_score is not None]
@@ -59,12 +61,14 @@ def _before(rows, match):
 
 def test_pre_match_facts_match_looking_back_from_each_fixture(spark, small_dir):
     some = read_table(spark, small_dir, "fixtures").where("league_id % 5 = 0 or league = 'Barclays Premier League'")
-    for fixtures in (some, fixture_frame(spark, EDGE_ROWS)):
+    edge = fixture_frame(spark, EDGE_ROWS)
+    unnamed = edge.withColumn("team2", F.when(F.col("team2") != "Birch", F.col("team2")))
+    for fixtures in (some, edge, unnamed.unionByName(unnamed)):  # the last has a club without a name, and every fixture twice
         fixtures = fixtures.cache()
         rows = sides.tidy_team_matches(fixtures).collect()
         matches = sides.with_season(fixtures).collect()
         found = previews.pre_match_table(fixtures, sides.tidy_team_matches(fixtures)).collect()
-        assert sorted(map(tuple, found)) == sorted(_before(rows, m) for m in matches)
+        assert sorted(map(tuple, found), key=str) == sorted((_before(rows, m) for m in matches), key=str)
 
 
 def test_a_past_table_is_the_same_in_parts(spark, small_dir, monkeypatch):

pre_match_table: hold each match once and group after the shuffle

Symptom: With little memory a task, pre_match_table spills while it sorts team rows and league seasons, because one task holds two sorts and a table of every match at the same time.
Evidence: On 2.0 million fixtures in 5 shuffle partitions with a 2 GB heap for 6 tasks it spilled 1,694 MB (159 MB on disk); the sorts and groups of the largest task added up to 352 MB.
Fix: The home row stands for both clubs of a match in the league tables, form and rest share one sort, pairs of clubs carry two names instead of four, and facts are shuffled by match before they are grouped instead of being grouped twice.
Effect: at 1 GB of input CPU 1961 -> 1458 s, shuffle 6.11 -> 5.43 GB, spill 0.06 -> 0.00 GB, read 0.71 -> 0.64 GB, longest task 59 -> 63 s, peak JVM execution memory of a task 1342 -> 403 MB; at 6 GB of input CPU 8799 -> 7942 s, shuffle 37.18 -> 32.89 GB, spill 0.22 -> 0.00 GB, read 4.29 -> 3.82 GB, longest task 41 -> 57 s, peak JVM execution memory of a task 1208 -> 537 MB; with hot keys, at 1 GB of input CPU 1781 -> 1833 s, shuffle 6.05 -> 5.39 GB, spill 0.07 -> 0.00 GB, read 0.71 -> 0.63 GB, longest task 54 -> 76 s, peak JVM execution memory of a task 1342 -> 403 MB.

@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.results import match_points, match_result
+
 _SEASON = ["league", "season"]
 
 #: Totals (one per team and match day) of a league season held in memory at once.
@@ -38,21 +40,37 @@ def _places(rows: pd.DataFrame) -> pd.DataFrame:
         place = np.empty_like(order)
         np.put_along_axis(place, order, np.arange(1, teams + 1)[None], axis=1)
         known[:, some] = games[at, who], points[at, who], np.where(games[at, who] > 0, place[at, who], 0)
-    return pd.DataFrame((known * dated).T, columns=["games", "points", "position"]).assign(
-        match_id=rows["match_id"].to_numpy(), home=rows["home"].to_numpy())
+    games, points, position = known * dated
+    return pd.DataFrame({"games": games, "points": points, "position": position,
+                         "match_id": rows["match_id"].to_numpy(), "home": rows["home"].to_numpy()})
+
+
+def _places_of_both(matches: pd.DataFrame) -> pd.DataFrame:
+    """``_places`` for both clubs of each match of one league season."""
+    def both(home: str, away: str) -> np.ndarray:
+        return np.concatenate([matches[home].to_numpy(), matches[away].to_numpy()])
+
+    goal_diff = matches["goal_diff"].to_numpy()
+    return _places(pd.DataFrame({
+        "match_id": both("match_id", "match_id"), "home": np.repeat([1, 0], len(matches)), "team": both("team", "opp_team"),
+        "day": both("day", "day"), "games": both("home_games", "away_games"), "points": both("home_points", "away_points"),
+        "goal_diff": np.concatenate([goal_diff, -goal_diff])}))
 
 
 def places_before(tidy: DataFrame) -> DataFrame:
     """Games, points and table position that the team of each row had before that day in its league season.
     Positions go by points, goal difference and name.
 
-    Each league season's rows are shuffled once to one task, which keeps running totals of its teams; no
-    table of a past day is stored."""
-    played = F.col("score").isNotNull()
-    rows = tidy.select(*_SEASON, "match_id", "home", "team", F.unix_date("date").alias("day"), played.cast("int").alias("games"),
-                       *[F.when(played & F.col(c).isNotNull(), F.col(c)).otherwise(0).cast("int").alias(name)
-                         for c, name in (("match_points", "points"), ("diff_score", "goal_diff"))])
-    return (rows.groupBy(*_SEASON).applyInPandas(_places, "games long, points long, position int, match_id long, home int")
+    Each league season's matches are shuffled once to one task, which keeps running totals of its teams; no
+    table of a past day is stored. The home side's row stands for both teams, as it has both scores."""
+    goals = F.col("diff_score")
+    points = {"home": F.col("match_points"), "away": match_points(match_result(-goals))}
+    played = {"home": F.col("score").isNotNull(), "away": F.col("opp_score").isNotNull()}
+    matches = tidy.where("home = 1").select(
+        *_SEASON, "match_id", "team", "opp_team", F.unix_date("date").alias("day"), F.coalesce(goals, F.lit(0)).alias("goal_diff"),
+        *[played[side].cast("int").alias(f"{side}_games") for side in played],
+        *[F.coalesce(points[side], F.lit(0)).alias(f"{side}_points") for side in points])
+    return (matches.groupBy(*_SEASON).applyInPandas(_places_of_both, "games long, points long, position int, match_id long, home int")
             .withColumn("position", F.nullif("position", F.lit(0))))
 
 
@@ -65,26 +83,37 @@ def pre_match_table(fixtures: DataFrame, tidy: DataFrame, form_matches: int = 5)
     and names and dates are added last.
     """
     day, played = F.unix_date("date"), F.col("score").isNotNull()
-    last_rows = Window.partitionBy("team", played).orderBy("day", "match_id").rowsBetween(1 - form_matches, 0)
+    # Both windows need a team's rows in the same order, so they are sorted once. Form is what the team's running
+    # total gained since the match that many played ones ago.
+    so_far = Window.partitionBy("team").orderBy("day", "match_id").rowsBetween(Window.unboundedPreceding, 0)
+    before_form = F.expr(f"lag(if(score is not null, total, null), {form_matches}, 0L) ignore nulls "
+                         "over (partition by team order by day, match_id)")
     earlier = Window.partitionBy("team").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
     latest = F.max(F.when(played, F.struct("day", "match_id", "form"))).over(earlier)
-    # Rows that are together by team serve both windows.
-    sides = (tidy.select("match_id", "home", "team", "score", "match_points", day.alias("day")).repartition("team")
-             .withColumn("form", F.sum("match_points").over(last_rows)).withColumn("latest", latest)
+    sides = (tidy.select("match_id", "home", "team", "score", "match_points", day.alias("day"))
+             .withColumn("total", F.coalesce(F.sum("match_points").over(so_far), F.lit(0)))
+             .withColumn("form", F.col("total") - before_form).withColumn("latest", latest)
              .select("match_id", "home", F.col("latest.form").alias("form_points"), (F.col("day") - F.col("latest.day")).alias("rest_days")))
 
     first = F.least("team1", "team2")
-    both = F.col("score1").isNotNull() & F.col("score2").isNotNull()
-    first_won = F.when(F.col("team1") == first, F.col("score1") > F.col("score2")).otherwise(F.col("score2") > F.col("score1"))
-    met = Window.partitionBy(first, F.greatest("team1", "team2")).orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
-    wins = [F.count(F.when(both & won, 1)).over(met) for won in (first_won, ~first_won & (F.col("score1") != F.col("score2")))]
-    meetings = fixtures.select("match_id", F.count(F.when(both, 1)).over(met).alias("meetings"),
-                               F.when(F.col("team1") == first, wins[0]).otherwise(wins[1]).alias("team1_wins"))
+    lead = F.col("score1") - F.col("score2")  # null unless both scores are known
+    pairs = fixtures.select("match_id", day.alias("day"), first.alias("first"), F.greatest("team1", "team2").alias("second"),
+                            (F.col("team1") == first).alias("first_home"),
+                            F.when(F.col("team1") == first, lead).otherwise(-lead).alias("first_lead"))
+    met = Window.partitionBy("first", "second").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    wins = [F.count(F.when(won, 1)).over(met) for won in (F.col("first_lead") > 0, F.col("first_lead") < 0)]
+    meetings = pairs.select("match_id", F.count("first_lead").over(met).alias("meetings"),
+                            F.when(F.col("first_home"), wins[0]).otherwise(wins[1]).alias("team1_wins"))
 
     facts = ["games", "points", "position", "form_points", "rest_days"]
+    # Rows of one match come from different tasks. They are shuffled first, as grouping them before that would
+    # merge little and hold every match in memory.
     known = (places_before(tidy).unionByName(sides, allowMissingColumns=True).unionByName(meetings, allowMissingColumns=True)
-             .groupBy("match_id").agg(
+             .repartition("match_id").groupBy("match_id").agg(
                  *[F.max(F.when(F.col("home") == home, F.col(name))).alias(f"{side}_{name}")
                    for side, home in (("home", 1), ("away", 0)) for name in facts],
                  F.max("meetings").alias("meetings"), F.max("team1_wins").alias("team1_wins")))
-    return fixtures.select("match_id", "date", "league", "team1", "team2").join(known, "match_id")
+    # The grouped side comes first: its groups are freed before the fixtures are sorted.
+    names = ["date", "league", "team1", "team2"]
+    return (known.join(fixtures.select("match_id", *names), "match_id")
+            .select("match_id", *names, *[c for c in known.columns if c != "match_id"]))
