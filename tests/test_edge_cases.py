@@ -97,6 +97,29 @@ def test_per_league_completion_keeps_other_leagues(spark, edge):
     assert per_league.filter("match_id = 4").count() == 2
 
 
+@pytest.mark.parametrize("most_sent,join,shuffled", [(100, "BroadcastHashJoin", False), (-1, "SortMergeJoin", True)])
+def test_few_open_league_seasons_are_left_out_without_shuffling_matches(spark, monkeypatch, most_sent, join, shuffled):
+    monkeypatch.setattr(status, "MOST_OPEN_SENT", most_sent)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        # Match 7 has no season; one of its league is upcoming. A row without a league is in no open one.
+        rows = EDGE_ROWS + [dict(EDGE_ROWS[5], match_id=11, date="2022-08-01", league=league) for league in ("Beta", None)]
+        fixtures = fixture_frame(spark, rows + [dict(EDGE_ROWS[6], match_id=12, league=None)])
+        tidy = sides.tidy_team_matches(fixtures)
+        played, upcoming = status.played_matches(tidy), status.upcoming_matches(tidy, EDGE_AS_OF)
+        left = status.completed_per_league_matches(played, upcoming)
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert join in plan and ("Exchange hashpartitioning" in plan) == shuffled
+        is_open = {(r.league, r.season) for r in upcoming.collect() if r.league}
+        kept = sorted((r.match_id, r.home) for r in played.collect() if (r.league, r.season) not in is_open)
+        assert sorted((r.match_id, r.home) for r in left.collect()) == kept
+        assert {7, 12} & {match_id for match_id, _ in kept} == {12}
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_histogram_constant_and_empty(spark):
     const = spark.createDataFrame([(0.25,), (0.25,)], "act_less_exp double")
     rows = forecasts.calibration_histogram(const).collect()

completed_per_league_team_matches: count open league seasons before joining

Symptom: completed_per_league_team_matches shuffles every played row with all its columns, only to drop those of a few open league seasons.
Evidence: On 2.0 million fixtures 526 MB were shuffled; Spark did switch to a broadcast join, but only after both sides had been shuffled.
Fix: Open league seasons are stored and counted first, and broadcast when there are at most 100,000 (about 10 MB); above that the shuffled join stays.
Effect: at 1 GB of input CPU 632 -> 520 s, shuffle 5.09 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 17 -> 29 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 2537 -> 2056 s, shuffle 30.53 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 6.08 GB, longest task 26 -> 39 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 662 -> 439 s, shuffle 5.13 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -7,6 +7,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.sources.workspace import run_dir
+
+# Open league seasons that are sent to every executor at most, about 10 MB.
+MOST_OPEN_SENT = 100_000
+
 
 def as_of_date(as_of: str | dt.date | None) -> Column:
     """A date literal for ``as_of``; today's date when it is None."""
@@ -58,11 +63,18 @@ def completed_per_league_matches(played: DataFrame, upcoming: DataFrame) -> Data
     """Played rows of league seasons with no upcoming row in the same league.
 
     The set of open (league, season) pairs grows with the number of leagues, so
-    it is joined without a hint and adaptive execution decides at run time
-    whether it is small enough to broadcast.
+    it is stored first and counted. Up to ``MOST_OPEN_SENT`` are broadcast, so
+    that no played row is shuffled; adaptive execution would find out only after
+    shuffling them all.
     """
-    pairs = (upcoming.select(F.col("league").alias("open_league"),
+    spark = upcoming.sparkSession
+    path = run_dir(spark, "open-league-seasons")
+    found = (upcoming.select(F.col("league").alias("open_league"),
                              F.col("season").alias("open_season")).distinct())
+    found.write.parquet(path)
+    pairs = spark.read.schema(found.schema).parquet(path)
+    if pairs.count() <= MOST_OPEN_SENT:
+        pairs = F.broadcast(pairs)
     cond = ((played["league"] == pairs["open_league"])
             & played["season"].eqNullSafe(pairs["open_season"]))
     return played.join(pairs, cond, "left_anti")
