@@ -89,6 +89,17 @@ def test_read_match_files_numbers_lines(spark, scratch):
         assert r.line == f"{os.path.basename(r.file_name)}-{r.line_no}"
 
 
+def test_reading_match_files_shuffles_no_lines(spark, scratch):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if the files were large
+    try:
+        plan = match_lines.read_match_files(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_snapshot_rerun_replaces_only_its_date(spark, scratch):
     root = os.path.join(scratch, "snap")
     fx = fixture_frame(spark, EDGE_ROWS)

@@ -209,7 +209,8 @@ def read_match_files(spark: SparkSession, path: str) -> DataFrame:
     split are consecutive in ``monotonically_increasing_id``, so a line's
     number is its distance from the first id of its split plus the line count
     of the file's earlier splits. Only the small table of split sizes is
-    aggregated.
+    aggregated. It is broadcast: it has one row per file split, which Spark's
+    driver lists anyway to plan the read.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -222,7 +223,7 @@ def read_match_files(spark: SparkSession, path: str) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("file_name", "_start", "_first",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    joined = raw.join(splits, ["file_name", "_start"], "inner")
+    joined = raw.join(F.broadcast(splits), ["file_name", "_start"], "inner")
     return joined.select("file_name",
                          (F.col("_off") + F.col("_id") - F.col("_first") + 1).cast("long").alias("line_no"),
                          "line")
